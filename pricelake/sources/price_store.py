@@ -130,14 +130,34 @@ class MonthPartitionedTable:
         updates: DataFrame,
         months_per_commit: int | None = None,
         stop_after_commits: int | None = None,
+        only_changed: bool = False,
     ) -> list[str]:
-        """Upsert one row per key; returns the months rewritten (none for no input)."""
-        updates = month_of(updates.select(*[f.name for f in self.schema.fields]), self.date_col)
+        """Upsert one row per key; returns the months rewritten (none for no input).
+
+        With ``only_changed`` the updates equal to the stored rows are dropped first,
+        so only months whose content changes are rewritten and a rerun is a no-op.
+        """
+        names = [f.name for f in self.schema.fields]
+        updates = month_of(updates.select(*names), self.date_col)
         # One value per calendar month touched: bounded by the calendar, not the data.
         months = sorted(r[0] for r in updates.select(MONTH).distinct().collect())
         if not months:
             return []
         current = self.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
+        if only_changed:
+            values = [c for c in names if c not in self.key]
+            stored = current.select(*self.key, *[F.col(c).alias(f"_old_{c}") for c in values])
+            same = F.lit(True)
+            for c in values:
+                same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+            unchanged = updates.join(stored, self.key).filter(same).select(*self.key)
+            updates = updates.join(unchanged, self.key, "left_anti")
+            months = sorted(r[0] for r in updates.select(MONTH).distinct().collect())
+            if not months:
+                return []
+            current = current.filter(
+                F.date_format(F.col(self.date_col), "yyyy-MM").isin(months)
+            )
         merged = upsert(current, updates.drop(MONTH), self.key)
         self.replace_months(merged, months, months_per_commit, stop_after_commits)
         return months
