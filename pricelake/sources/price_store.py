@@ -13,9 +13,9 @@ time is assumed; replacement is atomic per month, not across months.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +48,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class MonthPartitionedTable:
-    """A Parquet table partitioned by the month of a date column."""
+    """A Parquet table partitioned by the month of a date column.
+
+    ``partition`` may name another partition value (a Column over the row); the
+    partition column is still called ``snapshot_month`` in storage.
+    """
 
     def __init__(
         self,
@@ -57,14 +61,19 @@ class MonthPartitionedTable:
         schema: T.StructType = PRICE_HISTORY.schema,
         key: Sequence[str] = PRICE_HISTORY.key,
         date_col: str = "snapshot_date",
+        partition: Callable[[], Column] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.date_col = date_col
+        self.partition = partition or (lambda: F.date_format(F.col(date_col), "yyyy-MM"))
         self.commits = 0
 
+    def with_part(self, df: DataFrame) -> DataFrame:
+        return df.select(*[f.name for f in self.schema.fields]).withColumn(MONTH, self.partition())
+
     @property
     def stored_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(MONTH, T.StringType())])
@@ -78,7 +87,7 @@ class MonthPartitionedTable:
             return
         rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
         (
-            month_of(rows.select(*[f.name for f in self.schema.fields]), self.date_col)
+            self.with_part(rows)
             .write.mode("errorifexists")
             .partitionBy(MONTH)
             .parquet(self.path)
@@ -102,10 +111,9 @@ class MonthPartitionedTable:
         if not months:
             return
         stage = work_dir(self.spark, "stage")
-        month_of(rows.select(*[f.name for f in self.schema.fields]), self.date_col).write.partitionBy(
-            MONTH
-        ).parquet(stage)
+        self.with_part(rows).write.partitionBy(MONTH).parquet(stage)
         staged = self.spark.read.schema(self.stored_schema).parquet(stage)
+        present = {r[0] for r in staged.select(MONTH).distinct().collect()}
         ordered = sorted(months)
         step = months_per_commit or len(ordered)
         done = 0
@@ -121,6 +129,12 @@ class MonthPartitionedTable:
                 .partitionBy(MONTH)
                 .parquet(self.path)
             )
+            for emptied in [m for m in chunk if m not in present]:
+                # Every row of this partition went away: dynamic overwrite only
+                # replaces partitions present in the data, so overwrite it empty.
+                self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
+                    f"{self.path}/{MONTH}={emptied}"
+                )
             done += 1
             self.commits += 1
         delete_path(self.spark, stage)
@@ -138,7 +152,7 @@ class MonthPartitionedTable:
         so only months whose content changes are rewritten and a rerun is a no-op.
         """
         names = [f.name for f in self.schema.fields]
-        updates = month_of(updates.select(*names), self.date_col)
+        updates = self.with_part(updates)
         # One value per calendar month touched: bounded by the calendar, not the data.
         months = sorted(r[0] for r in updates.select(MONTH).distinct().collect())
         if not months:
@@ -155,9 +169,27 @@ class MonthPartitionedTable:
             months = sorted(r[0] for r in updates.select(MONTH).distinct().collect())
             if not months:
                 return []
-            current = current.filter(
-                F.date_format(F.col(self.date_col), "yyyy-MM").isin(months)
-            )
+            current = current.filter(self.partition().isin(months))
         merged = upsert(current, updates.drop(MONTH), self.key)
         self.replace_months(merged, months, months_per_commit, stop_after_commits)
         return months
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, extra_parts: Sequence[str] = ()) -> list[str]:
+        """Replace every stored row of the given groups (e.g. runs or series) by ``rows``.
+
+        ``groups`` holds the grouping columns; ``rows`` the new rows of exactly those
+        groups. Only partitions holding old or new rows of the groups (plus
+        ``extra_parts``) are rewritten. Returns those partitions.
+        """
+        cols = groups.columns
+        old = self.read_with_month().join(groups, cols, "left_semi").select(MONTH)
+        new = self.with_part(rows)
+        parts = sorted(
+            set(r[0] for r in old.unionByName(new.select(MONTH)).distinct().collect()) | set(extra_parts)
+        )
+        if not parts:
+            return []
+        kept = self.read_with_month().filter(F.col(MONTH).isin(parts)).join(groups, cols, "left_anti")
+        content = kept.drop(MONTH).unionByName(rows.select(*[f.name for f in self.schema.fields]))
+        self.replace_months(content, parts)
+        return parts
