@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.session import work_dir
+from pricelake.sources.price_store import MonthPartitionedTable
 from pricelake.sources.tables import Tables
 
 PRINTING_COLUMNS = [
@@ -77,14 +79,54 @@ def denormalized_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return denormalize(t.price_history, t.card_printing, t.card)
 
 
-def publish_table(df: DataFrame, path: str) -> None:
-    """Replace the published wide table in full (partitioned by snapshot month)."""
-    (
-        df.withColumn("snapshot_month", F.date_format("snapshot_date", "yyyy-MM"))
-        .write.mode("overwrite")
-        .partitionBy("snapshot_month")
-        .parquet(path)
-    )
+WIDE_KEY = ["tcgplayer_id", "foiling", "condition", "snapshot_date", "card_printing_unique_id"]
+
+
+def wide_table(spark: SparkSession, path: str, like: DataFrame) -> MonthPartitionedTable:
+    """The published wide table, partitioned by snapshot month."""
+    return MonthPartitionedTable(spark, path, like.schema, WIDE_KEY)
+
+
+def publish(spark: SparkSession, path: str, prices: DataFrame, printings: DataFrame, cards: DataFrame) -> None:
+    """Replace the published wide table in full."""
+    rows = denormalize(prices, printings, cards)
+    table = wide_table(spark, path, rows)
+    table.with_part(rows).write.mode("overwrite").partitionBy("snapshot_month").parquet(path)
+
+
+def refresh_months(
+    table: MonthPartitionedTable,
+    prices: DataFrame,
+    printings: DataFrame,
+    cards: DataFrame,
+    months: list[str],
+) -> None:
+    """Rebuild only ``months`` of the published wide table from the current prices.
+
+    Printings and cards are unchanged, so a month of the wide table depends only on
+    the same month of the price table; rebuilding the months whose prices changed
+    ends equal to a full rebuild.
+    """
+    if not months:
+        return
+    in_months = F.date_format("snapshot_date", "yyyy-MM").isin(months)
+    table.replace_months(denormalize(prices.filter(in_months), printings, cards), months)
+
+
+def incremental_denormalized_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load saved replies into price history, then refresh the published wide table
+    only in the months whose prices changed; returns the refreshed wide table."""
+    from pricelake.plans.replies import load_replies_into
+
+    t = Tables(spark, base_dir)
+    root = work_dir(spark, "wide-refresh")
+    history = MonthPartitionedTable(spark, f"{root}/price_history")
+    history.create(t.price_history)
+    publish(spark, f"{root}/wide", history.read(), t.card_printing, t.card)
+    wide = wide_table(spark, f"{root}/wide", denormalize(history.read(), t.card_printing, t.card))
+    months = load_replies_into(history, t.price_replies, only_changed=True)
+    refresh_months(wide, history.read(), t.card_printing, t.card, months)
+    return wide.read()
 
 
 DENORMALIZED_PRICES_SQL = """

@@ -180,14 +180,16 @@ def load_replies_into(
     mode: str = "skip",
     months_per_commit: int | None = None,
     stop_after_commits: int | None = None,
+    only_changed: bool = False,
 ) -> list[str]:
     """Upsert the winning points of saved replies into a month-partitioned store.
 
-    Returns the months rewritten; no valid points writes nothing.
+    Returns the months rewritten; no valid points writes nothing. With
+    ``only_changed`` months whose rows would not change are left alone.
     """
     points = prefix_points(replies)
     check_points(points, mode)
-    return store.upsert(point_updates(points), months_per_commit, stop_after_commits)
+    return store.upsert(point_updates(points), months_per_commit, stop_after_commits, only_changed)
 
 
 def successful_reply_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
