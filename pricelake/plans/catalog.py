@@ -19,11 +19,7 @@ from pricelake.schemas import CARD, CARD_PRINTING, TableSpec
 from pricelake.sources.tables import Tables
 
 LINE = ["file_name", "line_no"]
-CARD_NUMBERS = ("pitch",)
-CARD_LISTS = ("types",)
 PRINTING_NUMBERS = ("image_rotation_degrees", "tcgplayer_id")
-PRINTING_LISTS = ("art_variations",)
-PRINTING_WORDS = ("expansion_slot",)
 
 
 def _violations(checks: list[tuple[str, Column]]) -> Column:
@@ -353,3 +349,62 @@ SELECT file_name, line_no, {_tok('card_unique_id')} AS card_unique_id FROM print
 WHERE {_tok('card_unique_id')} IS NOT NULL
   AND {_tok('card_unique_id')} NOT IN (SELECT unique_id FROM k WHERE unique_id IS NOT NULL)
 """
+
+
+def _table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    return spark.read.schema(spec.schema).parquet(path)
+
+
+def create_catalog_tables(spark: SparkSession, root: str) -> None:
+    """Create the card and printing tables under ``root`` when absent; a rerun keeps data."""
+    from pricelake.sources.price_store import path_exists
+
+    for spec in (CARD, CARD_PRINTING):
+        path = f"{root}/{spec.name}"
+        if not path_exists(spark, path):
+            spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
+
+
+def _load_entity(
+    classified: DataFrame, spec: TableSpec, table_path: str, quarantine_path: str | None, mode: str
+) -> int:
+    if mode not in ("fail", "skip"):
+        raise ValueError(f"unknown mode {mode!r}")
+    bad = classified.filter(F.col("status") == "invalid")
+    if mode == "fail" and bad.limit(1).count() > 0:
+        raise ValueError(f"invalid {spec.name} rows present; nothing written (mode fail)")
+    if quarantine_path:
+        quarantine(classified).write.mode("append").parquet(quarantine_path)
+    new = classified.filter(F.col("status") == "inserted").select(*spec.columns)
+    new.write.mode("append").parquet(table_path)
+    return classified.filter(F.col("status") == "inserted").count()
+
+
+def load_catalog_files(
+    spark: SparkSession,
+    root: str,
+    card_rows: DataFrame,
+    printing_rows: DataFrame,
+    mode: str = "fail",
+    quarantine_root: str | None = None,
+) -> dict[str, int]:
+    """Load delivered card rows, then printing rows, into the tables under ``root``.
+
+    Insert-if-absent: only new keys are appended, so a rerun adds nothing. Printing
+    rows are checked against the card table as it stands after the card load. In
+    mode ``fail`` an invalid row stops the entity's load before anything is written;
+    in mode ``skip`` invalid rows go to ``quarantine_root`` with their reason.
+    """
+    create_catalog_tables(spark, root)
+    card_path, printing_path = f"{root}/{CARD.name}", f"{root}/{CARD_PRINTING.name}"
+    q = (lambda name: f"{quarantine_root}/{name}") if quarantine_root else (lambda name: None)
+    cards_classified = classify(typed_card_rows(card_rows), _table(spark, card_path, CARD))
+    added_cards = _load_entity(cards_classified, CARD, card_path, q(CARD.name), mode)
+    cards = _table(spark, card_path, CARD)
+    printings_classified = classified_printings(
+        _table(spark, printing_path, CARD_PRINTING), printing_rows, cards
+    )
+    added_printings = _load_entity(
+        printings_classified, CARD_PRINTING, printing_path, q(CARD_PRINTING.name), mode
+    )
+    return {CARD.name: added_cards, CARD_PRINTING.name: added_printings}
