@@ -164,9 +164,18 @@ def load_report(
 
 def conflicts(card_rows: DataFrame, stored_cards: DataFrame) -> DataFrame:
     """Delivered card rows of stored keys whose typed values differ from the stored card."""
-    compared = [c for c in CARD.columns if c != "unique_id"]
-    stored = stored_cards.select("unique_id", *[F.col(c).alias(f"_s_{c}") for c in compared])
-    joined = typed_card_rows(card_rows).join(stored, "unique_id")
+    return _differences(typed_card_rows(card_rows), stored_cards, CARD)
+
+
+def printing_differences(printing_rows: DataFrame, stored_printings: DataFrame) -> DataFrame:
+    """Delivered printing rows of stored keys whose typed values differ from the stored printing."""
+    return _differences(typed_printing_rows(printing_rows), stored_printings, CARD_PRINTING)
+
+
+def _differences(typed: DataFrame, stored_rows: DataFrame, spec: TableSpec) -> DataFrame:
+    compared = [c for c in spec.columns if c != "unique_id"]
+    stored = stored_rows.select("unique_id", *[F.col(c).alias(f"_s_{c}") for c in compared])
+    joined = typed.join(stored, "unique_id")
     differing = F.array_compact(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_s_{c}")), F.lit(c)) for c in compared])
     )
@@ -243,6 +252,12 @@ def unknown_card_keys(printing_rows: DataFrame, cards: DataFrame, card_rows: Dat
     return refs.join(known, refs["card_unique_id"] == known["unique_id"], "left_anti")
 
 
+def printing_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered corrections of stored printings that insert-if-absent never applies."""
+    t = Tables(spark, base_dir)
+    return printing_differences(t.printing_file_rows, t.card_printing)
+
+
 def parse_card_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every delivered card row typed, with the rules it breaks."""
     return typed_card_rows(Tables(spark, base_dir).card_file_rows)

@@ -124,6 +124,12 @@ def null_id_items(items: DataFrame) -> DataFrame:
     return items.filter(F.col("tcgplayer_id").isNull())
 
 
+def null_id_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Worklist pairs whose product id is NULL: reported, never requested."""
+    t = Tables(spark, base_dir)
+    return null_id_items(worklist(t.card_printing, t.price_history))
+
+
 def request_batches(
     items: DataFrame, n: int = 10, labels: dict[str, str] = FINISH_LABELS
 ) -> DataFrame:
