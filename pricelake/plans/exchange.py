@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.text import number
 from pricelake.functions.values import to_price
 from pricelake.operators.keyed import last_per_key
-from pricelake.operators.merge import upsert
+from pricelake.operators.merge import upsert_touched_months
 from pricelake.schemas import CARD, CARD_PRINTING, PRICE_HISTORY, PRICE_KEY, TABLES
 from pricelake.session import work_dir
 from pricelake.sources.exchange import csv_fields, export_csv, load_csv, write_table
@@ -71,7 +71,7 @@ def upsert_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price history after upserting the accepted exported price rows."""
     t = Tables(spark, base_dir)
     updates = export_updates(parse_price_lines(t.price_export_lines))
-    return upsert(t.price_history.select(*PRICE_HISTORY.columns), updates, PRICE_KEY)
+    return upsert_touched_months(t.price_history.select(*PRICE_HISTORY.columns), updates, PRICE_KEY)
 
 
 def append_accepted(parsed: DataFrame, warehouse_path: str) -> None:

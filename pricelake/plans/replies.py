@@ -22,7 +22,7 @@ from pricelake.functions.finishes import label_finish
 from pricelake.functions.text import number
 from pricelake.functions.values import epoch_to_date, to_price
 from pricelake.operators.keyed import last_per_key
-from pricelake.operators.merge import upsert
+from pricelake.operators.merge import upsert_touched_months
 from pricelake.schemas import PRICE_HISTORY, PRICE_KEY
 from pricelake.sources.price_store import LoadInterrupted, MonthPartitionedTable
 from pricelake.session import work_dir
@@ -161,7 +161,7 @@ def reply_updates(replies: DataFrame) -> DataFrame:
 
 def history_after_replies(history: DataFrame, replies: DataFrame) -> DataFrame:
     """Price history after upserting the winning points of the replies."""
-    return upsert(history.select(*PRICE_HISTORY.columns), reply_updates(replies), PRICE_KEY)
+    return upsert_touched_months(history.select(*PRICE_HISTORY.columns), reply_updates(replies), PRICE_KEY)
 
 
 def check_points(points: DataFrame, mode: str) -> DataFrame:
@@ -199,9 +199,12 @@ def successful_reply_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_price_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every successful saved reply flattened to one row per price point."""
-    calls = distinct_calls(Tables(spark, base_dir).price_replies, ["status", "body"]).filter(
+    # Copies saved twice are identical, so filtering before the de-duplication keeps
+    # the same calls and shuffles only the successful ones.
+    successful = Tables(spark, base_dir).price_replies.filter(
         (F.col("status") == OK) & F.col("body").isNotNull()
     )
+    calls = distinct_calls(successful, ["status", "body"])
     return flatten_points(calls).select(*FLAT_COLUMNS)
 
 

@@ -113,17 +113,29 @@ def reply_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 
 class ReplyLog:
-    """Reply rows received so far, one folder per epoch (a retry rewrites it)."""
+    """Reply rows received so far, one folder per epoch (a retry rewrites it), each
+    split into run buckets so a micro-batch reads back only the buckets of the runs
+    it touches."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root}/log"
 
-    def append(self, batch: DataFrame, epoch: int) -> None:
-        batch.select(*REPLY_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
+    def append(self, batch: DataFrame, epoch: int) -> list[int]:
+        rows = batch.select(*REPLY_COLUMNS).withColumn("run_bucket", F.pmod(F.col("run_id"), F.lit(RUN_BUCKETS)))
+        rows.write.mode("overwrite").partitionBy("run_bucket").parquet(f"{self.path}/epoch={epoch}")
+        # At most RUN_BUCKETS values.
+        return [r[0] for r in rows.select("run_bucket").distinct().collect()]
 
-    def read(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(self.path).select(*REPLY_COLUMNS)
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        schema = T.StructType(
+            REPLY_SCHEMA.fields
+            + [T.StructField("epoch", T.LongType()), T.StructField("run_bucket", T.IntegerType())]
+        )
+        log = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+        if buckets is not None:
+            log = log.filter(F.col("run_bucket").isin(buckets))
+        return log.select(*REPLY_COLUMNS)
 
 
 class ReplyLoadState:
@@ -159,9 +171,9 @@ class ReplyLoadState:
         return self.spark.read.schema(KEYS_SCHEMA).option("basePath", folder).parquet(folder).select(*PRICE_KEY).distinct()
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self.log.append(batch, epoch)
+        buckets = self.log.append(batch, epoch)
         touched = batch.select("run_id").distinct()
-        calls = self.log.read().join(touched, "run_id", "left_semi")
+        calls = self.log.read(buckets).join(touched, "run_id", "left_semi")
         points = prefix_points(calls)
         valid = points.filter(F.col("valid")).select(*POINT_SCHEMA.names)
         invalid = points.filter(~F.col("valid")).select(*QUARANTINE_SCHEMA.names)
@@ -203,9 +215,9 @@ class RunMonitorState:
         self.summary.create()
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self.log.append(batch, epoch)
+        buckets = self.log.append(batch, epoch)
         touched = batch.select("run_id").distinct()
-        calls = self.log.read().join(touched, "run_id", "left_semi")
+        calls = self.log.read(buckets).join(touched, "run_id", "left_semi")
         self.summary.replace_groups(touched, runs_summary(calls).select(*SUMMARY_SCHEMA.names))
 
 
