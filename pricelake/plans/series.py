@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.values import month_start
+from pricelake.operators.quality import check_primary_key
 from pricelake.schemas import PAIR_KEY, PRICE_KEY, SERIES_KEY
 from pricelake.sources.tables import Tables
 
@@ -157,15 +158,7 @@ def stale(prices: DataFrame, days: int = 30) -> DataFrame:
 
 
 def key_violations(prices: DataFrame) -> DataFrame:
-    any_null = None
-    for k in PRICE_KEY:
-        cond = F.col(k).isNull()
-        any_null = cond if any_null is None else any_null | cond
-    return (
-        prices.groupBy(*PRICE_KEY)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .filter((F.col("rows") > 1) | any_null)
-    )
+    return check_primary_key(prices, PRICE_KEY)
 
 
 def distinct_priced_per_month(prices: DataFrame, rsd: float = 0.01) -> DataFrame:

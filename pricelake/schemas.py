@@ -153,3 +153,12 @@ TABLES = {t.name: t for t in (CARD, CARD_PRINTING, PRICE_HISTORY)}
 PRICE_KEY = list(PRICE_HISTORY.key)
 SERIES_KEY = ["tcgplayer_id", "foiling", "condition"]
 PAIR_KEY = ["tcgplayer_id", "foiling"]
+
+
+def spec_for(entity: str) -> TableSpec:
+    """The description of a catalog entity ('card' or 'card_printing'); an unknown
+    entity is an error rather than a silent no-op."""
+    catalog = {CARD.name: CARD, CARD_PRINTING.name: CARD_PRINTING}
+    if entity not in catalog:
+        raise ValueError(f"unknown catalog entity {entity!r}; expected one of {sorted(catalog)}")
+    return catalog[entity]
