@@ -96,6 +96,9 @@ SUMMARY_SCHEMA = T.StructType(
         T.StructField("last_fetched_at", T.TimestampType()),
     ]
 )
+RUN_MONTHS_SCHEMA = T.StructType(
+    [T.StructField("run_id", T.LongType()), T.StructField("month", T.StringType())]
+)
 RUN_BUCKETS = 64
 KEYS_SCHEMA = T.StructType([f for f in PRICE_HISTORY.schema.fields if f.name in PRICE_KEY])
 
@@ -155,11 +158,17 @@ class ReplyLoadState:
         self.quarantine = MonthPartitionedTable(
             spark, f"{root}/quarantine", QUARANTINE_SCHEMA, POINT_POSITION, partition=_run_bucket
         )
+        # Which months hold points of which run, so a micro-batch reads only the
+        # months of the runs it touches instead of the whole points table.
+        self.run_months = MonthPartitionedTable(
+            spark, f"{root}/run_months", RUN_MONTHS_SCHEMA, ["run_id", "month"], partition=_run_bucket
+        )
 
     def create(self) -> None:
         """Create the state tables when absent (a restart keeps them)."""
         self.history.create(self.base)
         self.points.create()
+        self.run_months.create()
         self.quarantine.create()
         self.moves.create(change_events(self.base, self.threshold).select(*MOVES_SCHEMA.names))
 
@@ -178,13 +187,39 @@ class ReplyLoadState:
         valid = points.filter(F.col("valid")).select(*POINT_SCHEMA.names)
         invalid = points.filter(~F.col("valid")).select(*QUARANTINE_SCHEMA.names)
 
-        old_keys = self.points.read().join(touched, "run_id", "left_semi").select(*PRICE_KEY)
-        keys = self._pending_keys(epoch, old_keys.unionByName(valid.select(*PRICE_KEY)).distinct())
+        old_months = [
+            r[0]
+            for r in self.run_months.read_with_month()
+            .filter(F.col(MONTH).isin([str(b) for b in buckets]))
+            .join(touched, "run_id", "left_semi")
+            .select("month")
+            .distinct()
+            .collect()
+        ]
+        old_points = (
+            self.points.read_with_month()
+            .filter(F.col(MONTH).isin(old_months))
+            .drop(MONTH)
+            .join(touched, "run_id", "left_semi")
+        )
+        keys = self._pending_keys(
+            epoch, old_points.select(*PRICE_KEY).unionByName(valid.select(*PRICE_KEY)).distinct()
+        )
         months = sorted(
             r[0] for r in keys.select(F.date_format("snapshot_date", "yyyy-MM")).distinct().collect()
         )
 
-        self.points.replace_groups(touched, valid, extra_parts=months)
+        kept = (
+            self.points.read_with_month()
+            .filter(F.col(MONTH).isin(months))
+            .drop(MONTH)
+            .join(touched, "run_id", "left_anti")
+        )
+        self.points.replace_months(kept.unionByName(valid), months)
+        self.run_months.replace_groups(
+            touched,
+            valid.select("run_id", F.date_format("snapshot_date", "yyyy-MM").alias("month")).distinct(),
+        )
         self.quarantine.replace_groups(touched, invalid)
 
         in_months = F.date_format("snapshot_date", "yyyy-MM").isin(months)
