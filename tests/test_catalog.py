@@ -175,3 +175,42 @@ def test_printing_rules(spark):
     assert got["p1"].violations == ["edition", "expansion_slot", "tcgplayer_id"]
     assert got["p2"].violations == ["expansion_slot"] and got["p2"].tcgplayer_id is None
     assert got["p3"].expansion_slot is False
+
+
+TRUE_WORDS = {"true", "t", "yes", "y", "on", "1"}
+FALSE_WORDS = {"false", "f", "no", "n", "off", "0"}
+
+
+def python_printing_violations(row):
+    bad = set()
+    uid = _tok(row["unique_id"])
+    if uid is None:
+        bad.add("unique_id")
+    for c, n in CARD_PRINTING.limits.items():
+        v = _tok(row[c])
+        if v is not None and _len(v) > n:
+            bad.add(c)
+    slot = _tok(row["expansion_slot"])
+    word = None if slot is None else slot.strip(" ").lower()
+    if word not in TRUE_WORDS | FALSE_WORDS:
+        bad.add("expansion_slot")
+    for c in ("image_rotation_degrees", "tcgplayer_id"):
+        v = _tok(row[c])
+        if v is not None:
+            try:
+                float(v)
+            except ValueError:
+                bad.add(c)
+    return sorted(bad)
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_printing_violations_match_python(spark, request, which):
+    base = request.getfixturevalue(which)
+    rows = pd.read_parquet(f"{base}/printing_file_rows.parquet")
+    want = {(r["file_name"], r["line_no"]): python_printing_violations(r) for _, r in rows.iterrows()}
+    got = {
+        (r.file_name, r.line_no): list(r.violations)
+        for r in catalog.parse_printing_rows(spark, base).collect()
+    }
+    assert got == want

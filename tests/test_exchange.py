@@ -110,3 +110,53 @@ def test_export_upsert_rewrites_only_changed_months_and_rerun_is_noop(spark, sma
     assert _rows(store.read().select(*PRICE_HISTORY.columns)) == expected
     assert exchange.upsert_export_into(store, t.price_export_lines) == []
     assert store.read().groupBy(*PRICE_KEY).count().filter("count > 1").count() == 0
+
+
+def python_price_line(line):
+    import csv
+    import datetime as dt
+    from decimal import ROUND_HALF_UP, InvalidOperation
+
+    try:
+        fields = next(csv.reader([line], quotechar='"', doublequote=True, strict=True, quoting=csv.QUOTE_NOTNULL))
+    except csv.Error:
+        return None
+    if len(fields) != 5:
+        return None
+    tid, foil, cond, day, price = fields
+    try:
+        tid = float(tid)
+    except (TypeError, ValueError):
+        return None
+    if foil is None or len(foil) > 1 or cond is None or len(cond) > 32:
+        return None
+    try:
+        if day is None or len(day) != 10 or day[4] != "-" or day[7] != "-":
+            return None
+        day = dt.date.fromisoformat(day)
+    except ValueError:
+        return None
+    if price is not None:
+        try:
+            price = Decimal(price.strip()).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        if abs(price) >= Decimal("100000000"):
+            return None
+    return (tid, foil, cond, day, price)
+
+
+def test_price_lines_match_python_csv(spark, odd):
+    import pandas as pd
+
+    lines = pd.read_parquet(f"{odd}/price_export_lines.parquet")
+    want = {
+        (r.file_name, r.line_no): python_price_line(r.line) for r in lines.itertuples() if r.line_no > 1
+    }
+    got = {
+        (r.file_name, r.line_no): (
+            (r.tcgplayer_id, r.foiling, r.condition, r.snapshot_date, r.price) if r.accepted else None
+        )
+        for r in exchange.load_price_export(spark, odd).collect()
+    }
+    assert got == want
