@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,10 +26,6 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(updates.select(*target.columns))
 
 
-def _next_month(d: _dt.date) -> _dt.date:
-    return _dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
-
-
 def upsert_touched_months(
     target: DataFrame, updates: DataFrame, keys: Sequence[str], date_col: str = "snapshot_date"
 ) -> DataFrame:
@@ -38,18 +33,12 @@ def upsert_touched_months(
     in the join; rows of other months pass through without a shuffle.
 
     The date column must be part of the key, so a key never moves between months.
-    The month predicates are plain date ranges, which reach the Parquet scan.
+    The touched months are one row per calendar month, so broadcasting them is
+    bounded by the calendar, not by the data.
     """
-    # One row per calendar month touched: bounded by the calendar, not the data.
-    months = [r[0] for r in updates.select(F.trunc(date_col, "month")).distinct().collect()]
-    if not months:
-        return target
-    if any(m is None for m in months):
-        return upsert(target, updates, keys)
-    d = F.col(date_col)
-    touched = None
-    for m in months:
-        cond = (d >= F.lit(m)) & (d < F.lit(_next_month(m)))
-        touched = cond if touched is None else touched | cond
-    untouched = target.filter(d.isNull() | ~touched)
-    return untouched.unionByName(upsert(target.filter(touched), updates, keys))
+    month = F.trunc(F.col(date_col), "month")
+    months = F.broadcast(updates.select(month.alias("_month")).distinct())
+    tagged = target.withColumn("_month", month)
+    touched = tagged.join(months, "_month", "left_semi").drop("_month")
+    untouched = tagged.join(months, "_month", "left_anti").drop("_month")
+    return untouched.unionByName(upsert(touched, updates, keys))

@@ -156,7 +156,10 @@ def point_updates(points: DataFrame) -> DataFrame:
 
 
 def reply_updates(replies: DataFrame) -> DataFrame:
-    return point_updates(prefix_points(replies))
+    """The winning point per key, checkpointed: the upsert reads it several times
+    (touched months, keys to replace, rows to add), and each read would otherwise
+    parse every reply body again."""
+    return point_updates(prefix_points(replies)).checkpoint()
 
 
 def history_after_replies(history: DataFrame, replies: DataFrame) -> DataFrame:
@@ -189,7 +192,8 @@ def load_replies_into(
     """
     points = prefix_points(replies)
     check_points(points, mode)
-    return store.upsert(point_updates(points), months_per_commit, stop_after_commits, only_changed)
+    updates = point_updates(points).checkpoint()
+    return store.upsert(updates, months_per_commit, stop_after_commits, only_changed)
 
 
 def successful_reply_prefix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -183,7 +183,8 @@ class ReplyLoadState:
         buckets = self.log.append(batch, epoch)
         touched = batch.select("run_id").distinct()
         calls = self.log.read(buckets).join(touched, "run_id", "left_semi")
-        points = prefix_points(calls)
+        # Parsed once per micro-batch: the points feed several writes below.
+        points = prefix_points(calls).checkpoint()
         valid = points.filter(F.col("valid")).select(*POINT_SCHEMA.names)
         invalid = points.filter(~F.col("valid")).select(*QUARANTINE_SCHEMA.names)
 
