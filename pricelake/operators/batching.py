@@ -37,6 +37,9 @@ def global_index(
     """
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Read twice below (range bounds, then numbering): materialize the input once
+    # instead of recomputing its whole plan.
+    df = df.checkpoint()
     bounds = sorted(set(df.approxQuantile(lead, [i / n for i in range(1, n)], 0.001))) if n > 1 else []
     ranged = df.withColumn("_range", _range_of(F.col(lead), bounds)).repartition(n, "_range")
     numbered = ranged.withColumn(
