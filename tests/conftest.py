@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from pricelake.session import build_session  # noqa: E402
-
 
 def data_dir(sf: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
@@ -16,6 +14,8 @@ def data_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from pricelake.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(master="local[4]", shuffle_partitions=8, checkpoint_dir=scratch)
     yield session
