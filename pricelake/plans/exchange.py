@@ -79,6 +79,28 @@ def append_accepted(parsed: DataFrame, warehouse_path: str) -> None:
     write_table(parsed.filter(F.col("accepted")).select(*PRICE_HISTORY.columns), warehouse_path, "append")
 
 
+def load_export_lines(
+    spark: SparkSession, lines: DataFrame, warehouse_path: str, rejects_path: str
+) -> dict[str, int]:
+    """Load exported price lines without stopping at bad ones: accepted rows are
+    appended to the warehouse table, rejected lines are kept with their reason.
+
+    The lines are parsed once (checkpointed) so both writes and the counts read the
+    same parse; accepted plus rejected equals the data lines.
+    """
+    parsed = parse_price_lines(lines).checkpoint()
+    append_accepted(parsed, warehouse_path)
+    rejected = parsed.filter(~F.col("accepted")).join(
+        lines.select("file_name", "line_no", "line"), ["file_name", "line_no"]
+    )
+    rejected.select("file_name", "line_no", "line", "reason").write.mode("append").parquet(rejects_path)
+    counts = parsed.agg(
+        F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("rejected"),
+    ).first()
+    return {"accepted": counts["accepted"], "rejected": counts["rejected"]}
+
+
 def upsert_export_into(store: MonthPartitionedTable, lines: DataFrame) -> list[str]:
     """Upsert accepted exported rows into a month-partitioned price table,
     rewriting only the months whose rows change."""

@@ -160,3 +160,15 @@ def test_price_lines_match_python_csv(spark, odd):
         for r in exchange.load_price_export(spark, odd).collect()
     }
     assert got == want
+
+
+def test_export_lines_load_accounts_for_every_line(spark, small):
+    t = Tables(spark, small)
+    root = work_dir(spark, "test-export-load")
+    counts = exchange.load_export_lines(spark, t.price_export_lines, f"{root}/prices", f"{root}/rejects")
+    data_lines = t.price_export_lines.filter("line_no > 1").count()
+    assert counts["accepted"] + counts["rejected"] == data_lines
+    assert spark.read.parquet(f"{root}/prices").count() == counts["accepted"]
+    rejects = spark.read.parquet(f"{root}/rejects")
+    assert rejects.count() == counts["rejected"]
+    assert rejects.filter("reason IS NULL").count() == 0
