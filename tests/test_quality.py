@@ -55,3 +55,17 @@ def test_unknown_entity_is_an_error():
     assert spec_for("card").name == "card"
     with pytest.raises(ValueError):
         spec_for("cards")
+
+
+def test_register_table_keeps_existing_data(spark):
+    import tempfile
+
+    from pricelake.schemas import PRICE_HISTORY
+    from pricelake.sources.tables import register_table
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/prices"
+    table = register_table(spark, PRICE_HISTORY, path, "prices_registered")
+    assert table.columns == PRICE_HISTORY.columns and table.count() == 0
+    spark.sql("INSERT INTO prices_registered VALUES (1.0, 'S', 'Near Mint', DATE'2024-01-01', 1.50)")
+    again = register_table(spark, PRICE_HISTORY, path, "prices_registered")
+    assert again.count() == 1
