@@ -78,3 +78,30 @@ def test_utc_day_boundaries(spark):
 
     got = [r[0] for r in t.select(epoch_to_date(F.col("t")).cast("string")).collect()]
     assert got == ["2023-12-31", "2024-01-01", None]
+
+
+edges = st.lists(st.tuples(st.integers(0, 14), st.integers(0, 14)), max_size=20)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(links=edges)
+def test_components_match_union_find(spark, links):
+    from pricelake.operators.components import connected_components
+
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        parent[find(f"n{a:02d}")] = find(f"n{b:02d}")
+    groups = {}
+    for node in {f"n{a:02d}" for pair in links for a in pair}:
+        groups.setdefault(find(node), []).append(node)
+    want = {n: min(g) for g in groups.values() for n in g}
+    df = spark.createDataFrame([(f"n{a:02d}", f"n{b:02d}") for a, b in links], "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {n: c for n, c in want.items() if any(n in (f"n{a:02d}", f"n{b:02d}") and a != b for a, b in links)}
