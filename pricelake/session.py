@@ -12,6 +12,8 @@ def build_session(
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
     app_name: str = "pricelake",
+    max_partition_bytes: str = "128m",
+    advisory_partition_bytes: str = "128m",
 ) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
@@ -19,11 +21,19 @@ def build_session(
     sizes, coalesces small shuffle partitions and splits skewed ones. The Spark UI
     stays off. ``checkpoint_dir`` is only applied when the cluster has not set
     ``spark.checkpoint.dir`` already.
+
+    Sizing: scans are split at ``max_partition_bytes`` and AQE aims shuffle
+    partitions at ``advisory_partition_bytes``; ``shuffle_partitions`` is the
+    upper bound AQE coalesces from, so on a large cluster set it from the largest
+    stage's shuffle size divided by the advisory size (a 2 TB shuffle at 128 MB
+    gives about 16,000 partitions).
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

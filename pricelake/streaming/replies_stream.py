@@ -103,8 +103,8 @@ RUN_BUCKETS = 64
 KEYS_SCHEMA = T.StructType([f for f in PRICE_HISTORY.schema.fields if f.name in PRICE_KEY])
 
 
-def _run_bucket():
-    return F.pmod(F.col("run_id"), F.lit(RUN_BUCKETS)).cast("string")
+def _run_bucket(buckets: int = RUN_BUCKETS):
+    return lambda: F.pmod(F.col("run_id"), F.lit(buckets)).cast("string")
 
 
 def reply_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -120,14 +120,17 @@ class ReplyLog:
     split into run buckets so a micro-batch reads back only the buckets of the runs
     it touches."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run_buckets: int = RUN_BUCKETS):
         self.spark = spark
         self.path = f"{root}/log"
+        self.run_buckets = run_buckets
 
     def append(self, batch: DataFrame, epoch: int) -> list[int]:
-        rows = batch.select(*REPLY_COLUMNS).withColumn("run_bucket", F.pmod(F.col("run_id"), F.lit(RUN_BUCKETS)))
+        rows = batch.select(*REPLY_COLUMNS).withColumn(
+            "run_bucket", F.pmod(F.col("run_id"), F.lit(self.run_buckets))
+        )
         rows.write.mode("overwrite").partitionBy("run_bucket").parquet(f"{self.path}/epoch={epoch}")
-        # At most RUN_BUCKETS values.
+        # At most run_buckets values.
         return [r[0] for r in rows.select("run_bucket").distinct().collect()]
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
@@ -144,24 +147,31 @@ class ReplyLog:
 class ReplyLoadState:
     """Tables kept by the continuous reply load under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, base_history: DataFrame, threshold: float = 0.2):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base_history: DataFrame,
+        threshold: float = 0.2,
+        run_buckets: int = RUN_BUCKETS,
+    ):
         self.spark = spark
         self.root = root
         self.base = base_history.select(*PRICE_HISTORY.columns)
         self.threshold = threshold
-        self.log = ReplyLog(spark, root)
+        self.log = ReplyLog(spark, root, run_buckets)
         self.points = MonthPartitionedTable(spark, f"{root}/points", POINT_SCHEMA, PRICE_KEY + POINT_ORDER)
         self.history = MonthPartitionedTable(spark, f"{root}/history")
         self.moves = MonthPartitionedTable(
             spark, f"{root}/moves", MOVES_SCHEMA, SERIES_KEY + ["snapshot_date"]
         )
         self.quarantine = MonthPartitionedTable(
-            spark, f"{root}/quarantine", QUARANTINE_SCHEMA, POINT_POSITION, partition=_run_bucket
+            spark, f"{root}/quarantine", QUARANTINE_SCHEMA, POINT_POSITION, partition=_run_bucket(run_buckets)
         )
         # Which months hold points of which run, so a micro-batch reads only the
         # months of the runs it touches instead of the whole points table.
         self.run_months = MonthPartitionedTable(
-            spark, f"{root}/run_months", RUN_MONTHS_SCHEMA, ["run_id", "month"], partition=_run_bucket
+            spark, f"{root}/run_months", RUN_MONTHS_SCHEMA, ["run_id", "month"], partition=_run_bucket(run_buckets)
         )
 
     def create(self) -> None:
@@ -240,11 +250,11 @@ class ReplyLoadState:
 class RunMonitorState:
     """Per-run call summary kept by the continuous run monitor under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run_buckets: int = RUN_BUCKETS):
         self.spark = spark
-        self.log = ReplyLog(spark, root)
+        self.log = ReplyLog(spark, root, run_buckets)
         self.summary = MonthPartitionedTable(
-            spark, f"{root}/summary", SUMMARY_SCHEMA, ["run_id"], partition=_run_bucket
+            spark, f"{root}/summary", SUMMARY_SCHEMA, ["run_id"], partition=_run_bucket(run_buckets)
         )
 
     def create(self) -> None:
