@@ -7,6 +7,10 @@ task; parallelism comes from many files). Every value is read as text; typing an
 missing-value tokens are handled by the catalog jobs. The result has the file-row
 layout: ``file_name``, ``line_no`` (2 = first data record) and one text column per
 mapped header.
+
+The files are read once: every record becomes an array of fields, the first record
+of each file is that file's header, and each mapped column is taken from the
+position its header has in that file.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pricelake.schemas import TableSpec
 
 TSV_OPTIONS = {
     "sep": "\t",
-    "header": "true",
+    "header": "false",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -30,52 +34,47 @@ TSV_OPTIONS = {
 }
 
 
-def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    """First line of every file, split on tabs (one small row per file)."""
-    lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("_block"),
+def read_catalog_files(
+    spark: SparkSession, paths: Sequence[str] | str, spec: TableSpec, max_columns: int = 256
+) -> DataFrame:
+    """Delivered files of one entity in the file-row layout (all text).
+
+    ``max_columns`` bounds the fields read per record; columns past it are ignored
+    (a mapped header past it is reported as missing).
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
+    records = spark.read.schema(schema).options(**TSV_OPTIONS).csv(paths).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
         F.monotonically_increasing_id().alias("_i"),
-        "value",
+        F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_fields"),
     )
-    firsts = (
-        lines.filter(F.col("_block") == 0)
-        .groupBy("path")
-        .agg(F.min_by("value", "_i").alias("header"))
-        .collect()
+    # Records of one file are read in order by a single task, so the generated id
+    # increases along the file; record 1 is the header line.
+    numbered = records.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("file_name").orderBy("_i"))
     )
-    return {r["path"]: r["header"].split("\t") for r in firsts}
-
-
-def read_catalog_files(spark: SparkSession, paths: Sequence[str] | str, spec: TableSpec) -> DataFrame:
-    """Delivered files of one entity in the file-row layout (all text)."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for path, header in file_headers(spark, paths).items():
-        layouts.setdefault(tuple(header), []).append(path)
-    parts = []
-    for header, files in layouts.items():
-        missing = [h for h in spec.headers if h not in header]
-        if missing:
-            raise ValueError(f"catalog files {files[:3]} lack mapped columns {missing}")
-        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
-        raw = spark.read.schema(schema).options(**TSV_OPTIONS).csv(files)
-        position = {h: i for i, h in enumerate(header)}
-        parts.append(
-            raw.select(
-                F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-                F.monotonically_increasing_id().alias("_i"),
-                *[F.col(f"_c{position[h]}").alias(name) for h, name in spec.headers.items()],
-            )
+    headers = numbered.filter(F.col("_n") == 1).select(
+        "file_name",
+        *[
+            F.array_position(F.col("_fields"), F.lit(h)).cast("int").alias(f"_p{j}")
+            for j, h in enumerate(spec.headers)
+        ],
+    )
+    # One row per file: check that every mapped header is present.
+    missing = headers.filter(
+        F.array_contains(F.array(*[F.col(f"_p{j}") for j in range(len(spec.headers))]), 0)
+    ).select("file_name").limit(5).collect()
+    if missing:
+        raise ValueError(
+            f"catalog files {[r[0] for r in missing]} lack mapped columns of {list(spec.headers)}"
         )
-    if not parts:
-        raise ValueError("no catalog files to read")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    # Records of one file are read in order by a single task, so the generated id
-    # increases along the file.
-    line = F.row_number().over(Window.partitionBy("file_name").orderBy("_i")) + 1
-    return rows.withColumn("line_no", line.cast("bigint")).select(
-        "file_name", "line_no", *spec.headers.values()
+    rows = numbered.filter(F.col("_n") > 1).join(headers, "file_name")
+    return rows.select(
+        "file_name",
+        F.col("_n").cast("bigint").alias("line_no"),
+        *[
+            F.element_at(F.col("_fields"), F.col(f"_p{j}")).alias(name)
+            for j, name in enumerate(spec.headers.values())
+        ],
     )
