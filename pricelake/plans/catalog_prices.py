@@ -82,14 +82,15 @@ def movers(prices: DataFrame, printings: DataFrame, k: int = 10, days: int = 30)
         F.max_by(F.col("price"), F.col("snapshot_date")).alias("end_price"),
         F.max_by(F.col("price"), start_day).alias("start_price"),
     )
+    # Ranked on the exact decimal ratio, so equal moves tie exactly and fall back to
+    # the id and finish order; reported as a double.
     changes = ends.filter(
         F.col("start_price").isNotNull() & (F.col("start_price") != 0)
-    ).withColumn(
-        "change",
-        F.col("end_price").cast("double") / F.col("start_price").cast("double") - F.lit(1.0),
+    ).withColumn("_exact", F.col("end_price") / F.col("start_price") - F.lit(1)).withColumn(
+        "change", F.col("_exact").cast("double")
     )
     w = Window.partitionBy("set_id").orderBy(
-        F.col("change").desc(), F.col("tcgplayer_id").asc(), F.col("foiling").asc()
+        F.col("_exact").desc(), F.col("tcgplayer_id").asc(), F.col("foiling").asc()
     )
     return (
         changes.join(set_membership(printings), PAIR_KEY)

@@ -8,6 +8,8 @@ shuffle. Everything else is a partially aggregated group-by.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,11 +53,15 @@ def change_events(prices: DataFrame, threshold: float = 0.2) -> DataFrame:
         F.lag(F.col("price")).over(w).alias("prev_price"),
         F.col("price"),
     )
-    change = F.col("price").cast("double") / F.col("prev_price").cast("double") - F.lit(1.0)
+    # Exact decimal arithmetic decides the threshold: a move from 1.00 to 1.20 is
+    # exactly 20%, although the same ratio in floating point is 0.19999999999999996.
+    exact = F.col("price") / F.col("prev_price") - F.lit(1)
     return (
         pairs.filter(F.col("prev_price").isNotNull() & (F.col("prev_price") != 0))
-        .withColumn("change", change)
-        .filter(F.abs(F.col("change")) >= F.lit(threshold))
+        .withColumn("_exact", exact)
+        .filter(F.abs(F.col("_exact")) >= F.lit(Decimal(str(threshold))))
+        .withColumn("change", F.col("_exact").cast("double"))
+        .drop("_exact")
     )
 
 
@@ -265,7 +271,7 @@ WITH p AS (
 SELECT tcgplayer_id, foiling, condition, prev_date, snapshot_date, prev_price, price,
        CAST(price AS DOUBLE) / CAST(prev_price AS DOUBLE) - 1 AS change
 FROM p WHERE prev_price IS NOT NULL AND prev_price <> 0
-  AND abs(CAST(price AS DOUBLE) / CAST(prev_price AS DOUBLE) - 1) >= 0.2
+  AND abs(price - prev_price) * 5 >= abs(prev_price)
 """
 
 PRICE_GAP_FILL_SQL = """
