@@ -336,6 +336,29 @@ def rerequested(replies: DataFrame) -> DataFrame:
     )
 
 
+def save_delays(replies: DataFrame, late_seconds: int = 86400) -> DataFrame:
+    """Per run: distinct calls, the mean and largest delay between fetching and
+    saving a call, and how many calls were saved more than ``late_seconds`` late."""
+    calls = distinct_calls(replies, ["run_id", "fetched_at", "saved_at"])
+    delay = F.unix_micros("saved_at") - F.unix_micros("fetched_at")
+    seconds = (delay / F.lit(1_000_000)).alias("_delay")
+    return (
+        calls.select("run_id", seconds)
+        .groupBy("run_id")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.avg("_delay").alias("mean_delay_seconds"),
+            F.max("_delay").alias("max_delay_seconds"),
+            F.count(F.when(F.col("_delay") > late_seconds, 1)).alias("late_calls"),
+        )
+    )
+
+
+def reply_save_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late each run's calls were saved after they were fetched."""
+    return save_delays(Tables(spark, base_dir).price_replies)
+
+
 def rerequested_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products requested again in two or more runs."""
     return rerequested(Tables(spark, base_dir).price_replies)
@@ -387,3 +410,11 @@ SELECT it.tcgplayerId AS tcgplayer_id_text, it.printing AS printing,
        count(DISTINCT run_id) AS runs, count(DISTINCT reply_id) AS calls
 FROM i GROUP BY ALL HAVING count(DISTINCT run_id) >= 2
 """
+
+REPLY_SAVE_DELAYS_SQL = f"""
+WITH {_DISTINCT_CALLS_SQL},
+d AS (SELECT run_id, (epoch_us(saved_at) - epoch_us(fetched_at)) / 1000000.0 AS delay FROM calls)
+SELECT run_id, count(*) AS calls, avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds,
+       count(*) FILTER (WHERE delay > 86400) AS late_calls
+FROM d GROUP BY run_id
+"""

@@ -119,6 +119,34 @@ def worklist_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
     return exclusion_reasons(t.card_printing, t.price_history)
 
 
+def worklist_delta(printings: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Pairs that left (``removed``) or entered (``added``) the worklist between two
+    states of price history; NULL parts compare as equal."""
+    old = worklist(printings, before).select(
+        F.col("tcgplayer_id").alias("_old_id"), F.col("foiling").alias("_old_f")
+    )
+    new = worklist(printings, after).select("tcgplayer_id", "foiling")
+    same = F.col("tcgplayer_id").eqNullSafe(F.col("_old_id")) & F.col("foiling").eqNullSafe(F.col("_old_f"))
+    joined = new.join(old, same, "full_outer")
+    return joined.select(
+        F.coalesce("tcgplayer_id", "_old_id").alias("tcgplayer_id"),
+        F.coalesce("foiling", "_old_f").alias("foiling"),
+        F.when(F.col("_old_id").isNull() & F.col("_old_f").isNull(), "added")
+        .when(F.col("tcgplayer_id").isNull() & F.col("foiling").isNull(), "removed")
+        .alias("change"),
+    ).filter(F.col("change").isNotNull())
+
+
+def worklist_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How loading the saved replies changes the worklist: pairs it removes (now
+    priced) and pairs it adds."""
+    from pricelake.plans.replies import history_after_replies
+
+    t = Tables(spark, base_dir)
+    after = history_after_replies(t.price_history, t.price_replies)
+    return worklist_delta(t.card_printing, t.price_history, after)
+
+
 def null_id_items(items: DataFrame) -> DataFrame:
     """Worklist rows that cannot be requested because their product id is NULL."""
     return items.filter(F.col("tcgplayer_id").isNull())

@@ -30,10 +30,6 @@ class LoadInterrupted(RuntimeError):
     """Raised when a load is deliberately stopped part-way (``stop_after_commits``)."""
 
 
-def month_of(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
-    return df.withColumn(MONTH, F.date_format(F.col(date_col), "yyyy-MM"))
-
-
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created (through the Hadoop file system API)."""
     jvm = spark.sparkContext._jvm

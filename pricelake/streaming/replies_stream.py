@@ -34,7 +34,7 @@ from pricelake.operators.merge import upsert
 from pricelake.plans.replies import POINT_ORDER, POINT_POSITION, prefix_points, runs_summary
 from pricelake.plans.series import change_events
 from pricelake.schemas import PRICE_HISTORY, PRICE_KEY, SERIES_KEY
-from pricelake.sources.price_store import MONTH, MonthPartitionedTable, delete_path, path_exists
+from pricelake.sources.price_store import MONTH, MonthPartitionedTable, delete_path
 
 REPLY_SCHEMA = T.StructType(
     [
@@ -293,6 +293,3 @@ def start_run_monitor(
     """Start the continuous per-run summary of the reply log."""
     return _start(stream, state, checkpoint, available_now)
 
-
-def state_exists(spark: SparkSession, root: str) -> bool:
-    return path_exists(spark, root)
