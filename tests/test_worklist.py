@@ -141,3 +141,12 @@ def test_fetch_stops_at_first_failure_and_retries_rate_limits(spark):
     always_limited = spark.createDataFrame([(0, "[x]")], "batch_no bigint, request string")
     rows = fetch_batches(always_limited, lambda b: (429, None), retries=2, sleep=lambda s: None).collect()
     assert [(r.status, r.attempts) for r in rows] == [(429, 3)]
+
+
+def test_worklist_delta_between_empty_and_stored_history(spark):
+    empty = _history(spark).filter(F.lit(False))
+    got = sorted(
+        ((r.tcgplayer_id, r.foiling, r.change) for r in worklist.worklist_delta(_printings(spark), empty, _history(spark)).collect()),
+        key=lambda x: key(x) + (x[2],),
+    )
+    assert got == [(101.0, "S", "removed"), (None, "S", "removed")]
