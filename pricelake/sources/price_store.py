@@ -170,19 +170,29 @@ class MonthPartitionedTable:
         self.replace_months(merged, months, months_per_commit, stop_after_commits)
         return months
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, extra_parts: Sequence[str] = ()) -> list[str]:
+    def replace_groups(
+        self,
+        groups: DataFrame,
+        rows: DataFrame,
+        extra_parts: Sequence[str] = (),
+        parts: Sequence[str] | None = None,
+    ) -> list[str]:
         """Replace every stored row of the given groups (e.g. runs or series) by ``rows``.
 
         ``groups`` holds the grouping columns; ``rows`` the new rows of exactly those
         groups. Only partitions holding old or new rows of the groups (plus
-        ``extra_parts``) are rewritten. Returns those partitions.
+        ``extra_parts``) are rewritten. When the caller knows those partitions (a
+        table partitioned by the group itself), ``parts`` names them and no scan is
+        needed to find them. Returns the partitions rewritten.
         """
         cols = groups.columns
-        old = self.read_with_month().join(groups, cols, "left_semi").select(MONTH)
-        new = self.with_part(rows)
-        parts = sorted(
-            set(r[0] for r in old.unionByName(new.select(MONTH)).distinct().collect()) | set(extra_parts)
-        )
+        if parts is None:
+            old = self.read_with_month().join(groups, cols, "left_semi").select(MONTH)
+            new = self.with_part(rows)
+            found = {r[0] for r in old.unionByName(new.select(MONTH)).distinct().collect()}
+        else:
+            found = set(parts)
+        parts = sorted(found | set(extra_parts))
         if not parts:
             return []
         kept = self.read_with_month().filter(F.col(MONTH).isin(parts)).join(groups, cols, "left_anti")

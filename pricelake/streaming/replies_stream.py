@@ -133,6 +133,12 @@ class ReplyLog:
         # At most run_buckets values.
         return [r[0] for r in rows.select("run_bucket").distinct().collect()]
 
+    def epoch(self, epoch: int) -> DataFrame:
+        """The rows received in one epoch, read back from the log."""
+        folder = f"{self.path}/epoch={epoch}"
+        schema = T.StructType(REPLY_SCHEMA.fields + [T.StructField("run_bucket", T.IntegerType())])
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(folder).select(*REPLY_COLUMNS)
+
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         schema = T.StructType(
             REPLY_SCHEMA.fields
@@ -191,7 +197,8 @@ class ReplyLoadState:
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         buckets = self.log.append(batch, epoch)
-        touched = batch.select("run_id").distinct()
+        bucket_parts = [str(b) for b in buckets]
+        touched = self.log.epoch(epoch).select("run_id").distinct()
         calls = self.log.read(buckets).join(touched, "run_id", "left_semi")
         # Parsed once per micro-batch: the points feed several writes below.
         points = prefix_points(calls).checkpoint()
@@ -201,7 +208,7 @@ class ReplyLoadState:
         old_months = [
             r[0]
             for r in self.run_months.read_with_month()
-            .filter(F.col(MONTH).isin([str(b) for b in buckets]))
+            .filter(F.col(MONTH).isin(bucket_parts))
             .join(touched, "run_id", "left_semi")
             .select("month")
             .distinct()
@@ -230,8 +237,9 @@ class ReplyLoadState:
         self.run_months.replace_groups(
             touched,
             valid.select("run_id", F.date_format("snapshot_date", "yyyy-MM").alias("month")).distinct(),
+            parts=bucket_parts,
         )
-        self.quarantine.replace_groups(touched, invalid)
+        self.quarantine.replace_groups(touched, invalid, parts=bucket_parts)
 
         in_months = F.date_format("snapshot_date", "yyyy-MM").isin(months)
         all_points = self.points.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
@@ -262,9 +270,11 @@ class RunMonitorState:
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         buckets = self.log.append(batch, epoch)
-        touched = batch.select("run_id").distinct()
+        touched = self.log.epoch(epoch).select("run_id").distinct()
         calls = self.log.read(buckets).join(touched, "run_id", "left_semi")
-        self.summary.replace_groups(touched, runs_summary(calls).select(*SUMMARY_SCHEMA.names))
+        self.summary.replace_groups(
+            touched, runs_summary(calls).select(*SUMMARY_SCHEMA.names), parts=[str(b) for b in buckets]
+        )
 
 
 def _start(stream: DataFrame, state, checkpoint: str, available_now: bool) -> StreamingQuery:
