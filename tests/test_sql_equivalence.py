@@ -11,6 +11,8 @@ from pricelake.plans import catalog, catalog_prices, denormalized, replies, seri
 CASES = {
     "denormalized_prices": (denormalized.denormalized_prices, denormalized.DENORMALIZED_PRICES_SQL),
     "best_finish_printings": (worklist.best_finish_printings, worklist.BEST_FINISH_PRINTINGS_SQL),
+    "worklist_exclusions": (worklist.worklist_exclusions, worklist.WORKLIST_EXCLUSIONS_SQL),
+    "reply_save_delays": (replies.reply_save_delays, replies.REPLY_SAVE_DELAYS_SQL),
     "latest_price_per_series": (series.latest_price_per_series, series.LATEST_PRICE_PER_SERIES_SQL),
     "price_change_events": (series.price_change_events, series.PRICE_CHANGE_EVENTS_SQL),
     "price_gap_fill": (series.price_gap_fill, series.PRICE_GAP_FILL_SQL),
