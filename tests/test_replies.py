@@ -72,6 +72,8 @@ def python_points(path, prefix=True):
                             point_pos=p_pos,
                             order=(c.run_started_at, c.run_id, c.batch_no, i, v_pos, p_pos),
                             tcgplayer_id=tid,
+                            id_text=id_text,
+                            printing=v.get("printing"),
                             foiling=foil,
                             condition=v.get("condition"),
                             snapshot_date=day,
@@ -208,3 +210,54 @@ def test_no_input_writes_nothing(spark, small):
     store = MonthPartitionedTable(spark, work_dir(spark, "empty") + "/price_history")
     store.create(t.price_history)
     assert replies.load_replies_into(store, t.price_replies.filter(F.lit(False))) == []
+
+
+def test_unanswered_requests_match_python(spark, odd):
+    path = f"{odd}/price_replies.parquet"
+    points = [p for p in python_points(path) if p["reason"] is None]
+    by_label = {(p["reply_id"], p["id_text"], p["printing"]) for p in points}
+    by_id = {(p["reply_id"], p["id_text"]) for p in points}
+    calls = pd.read_parquet(path).drop_duplicates("reply_id")
+    failed = calls[calls.status != 200].groupby("run_id").batch_no.min()
+    want = set()
+    for c in calls.itertuples():
+        cut = failed.get(c.run_id)
+        if cut is not None and c.batch_no >= cut:
+            continue
+        for i, item in enumerate(json.loads(c.request)):
+            label = item.get("printing")
+            ok = (c.reply_id, item["tcgplayerId"], label) in by_label if label is not None else (
+                (c.reply_id, item["tcgplayerId"]) in by_id
+            )
+            if not ok:
+                want.add((c.reply_id, i, item["tcgplayerId"], label))
+    got = {tuple(r) for r in replies.unanswered_requests(spark, odd).collect()}
+    assert got == want
+
+
+def test_same_day_conflicts_match_python(spark, odd):
+    points = sorted(
+        (p for p in python_points(f"{odd}/price_replies.parquet") if p["reason"] is None), key=lambda p: p["order"]
+    )
+    groups = {}
+    for p in points:
+        groups.setdefault((p["tcgplayer_id"], p["foiling"], p["condition"], p["snapshot_date"]), []).append(p["price"])
+    want = {k: (len(v), v[-1]) for k, v in groups.items() if len(v) >= 2}
+    got = {
+        (r.tcgplayer_id, r.foiling, r.condition, r.snapshot_date): (r.points, r.kept_price)
+        for r in replies.same_day_conflicts(spark, odd).collect()
+    }
+    assert got == want
+
+
+def test_known_at_uses_only_replies_saved_by_then(spark, small, tmp_path):
+    at = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+    rows = pd.read_parquet(f"{small}/price_replies.parquet")
+    early = rows[rows.saved_at <= pd.Timestamp(at)]
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    early.to_parquet(folder / "price_replies.parquet")
+    pd.read_parquet(f"{small}/price_history.parquet").to_parquet(folder / "price_history.parquet")
+    want = python_load(str(folder))
+    got = spark_table(replies.price_as_known_at(spark, small, at))
+    assert got == want
