@@ -193,6 +193,27 @@ def foil_ratios(prices: DataFrame, foils=("R", "C")) -> DataFrame:
     )
 
 
+def gaps(prices: DataFrame, min_days: int = 2) -> DataFrame:
+    """Runs of at least ``min_days`` calendar days without a priced snapshot between
+    two priced snapshots of a series: the days a targeted backfill should request."""
+    w = _series_window()
+    spans = priced(prices).select(
+        *SERIES_KEY, F.lag(F.col("snapshot_date")).over(w).alias("_prev"), F.col("snapshot_date")
+    )
+    missing = F.datediff(F.col("snapshot_date"), F.col("_prev")) - F.lit(1)
+    return spans.filter(F.col("_prev").isNotNull() & (missing >= min_days)).select(
+        *SERIES_KEY,
+        F.date_add(F.col("_prev"), 1).alias("gap_start"),
+        F.date_sub(F.col("snapshot_date"), 1).alias("gap_end"),
+        missing.cast("int").alias("days"),
+    )
+
+
+def price_gaps(spark: SparkSession, base_dir: str, min_days: int = 2) -> DataFrame:
+    """Gaps of ``min_days`` or more unpriced days inside each price series."""
+    return gaps(_history(spark, base_dir), min_days)
+
+
 def _history(spark: SparkSession, base_dir: str) -> DataFrame:
     return Tables(spark, base_dir).price_history
 
@@ -343,3 +364,13 @@ FROM price_history f JOIN price_history s
 WHERE s.foiling = 'S' AND s.price IS NOT NULL AND s.price <> 0
   AND f.foiling IN ('R', 'C') AND f.price IS NOT NULL
 """
+
+PRICE_GAPS_SQL = """
+WITH p AS (
+  SELECT tcgplayer_id, foiling, condition, snapshot_date,
+         lag(snapshot_date) OVER (PARTITION BY tcgplayer_id, foiling, condition ORDER BY snapshot_date) AS prev
+  FROM price_history WHERE price IS NOT NULL)
+SELECT tcgplayer_id, foiling, condition, CAST(prev + 1 AS DATE) AS gap_start, CAST(snapshot_date - 1 AS DATE) AS gap_end,
+       CAST(snapshot_date - prev - 1 AS INTEGER) AS days
+FROM p WHERE prev IS NOT NULL AND snapshot_date - prev - 1 >= 2
+"""

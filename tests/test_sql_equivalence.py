@@ -16,6 +16,7 @@ CASES = {
     "latest_price_per_series": (series.latest_price_per_series, series.LATEST_PRICE_PER_SERIES_SQL),
     "price_change_events": (series.price_change_events, series.PRICE_CHANGE_EVENTS_SQL),
     "price_gap_fill": (series.price_gap_fill, series.PRICE_GAP_FILL_SQL),
+    "price_gaps": (series.price_gaps, series.PRICE_GAPS_SQL),
     "monthly_price_summary": (series.monthly_price_summary, series.MONTHLY_PRICE_SUMMARY_SQL),
     "series_volatility": (series.series_volatility, series.SERIES_VOLATILITY_SQL),
     "rolling_week_average": (series.rolling_week_average, series.ROLLING_WEEK_AVERAGE_SQL),
