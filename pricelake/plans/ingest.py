@@ -37,12 +37,15 @@ def fetch_replies(
     batch_size: int = 10,
     concurrency: int = 4,
     run_id: int | None = None,
+    items: DataFrame | None = None,
 ) -> DataFrame:
-    """Call the service for the current worklist and append every reply to
-    ``reply_log``; returns the saved replies of this run (read back from storage)."""
+    """Call the service for the current worklist (or the given ``items``) and append
+    every reply to ``reply_log``; returns the saved replies of this run (read back
+    from storage)."""
     started = _dt.datetime.now(_dt.timezone.utc)
     run = run_id if run_id is not None else int(started.timestamp() * 1000)
-    batches = request_batches(worklist(printings, prices), batch_size)
+    todo = items if items is not None else worklist(printings, prices)
+    batches = request_batches(todo, batch_size)
     fetched = fetch_batches(batches, transport, concurrency)
     as_saved_replies(fetched, run, started).write.mode("append").partitionBy("run_id").parquet(reply_log)
     return spark.read.parquet(reply_log).filter(f"run_id = {run}")
@@ -64,14 +67,15 @@ def ingest_prices(
     Worklist rows with a NULL product id are reported (to ``null_id_report`` when
     given) before any call; they cannot be requested.
     """
-    items = worklist(printings, history.read())
+    # The worklist needs a pass over the whole price history; compute it once.
+    items = worklist(printings, history.read()).checkpoint()
     null_ids = null_id_items(items)
     if null_id_report:
         null_ids.write.mode("overwrite").parquet(null_id_report)
     skipped = null_ids.count()
     run = int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1000)
     saved = fetch_replies(
-        spark, printings, history.read(), transport, reply_log, batch_size, concurrency, run
+        spark, printings, history.read(), transport, reply_log, batch_size, concurrency, run, items
     )
     months = load_replies_into(history, saved, mode)
     return IngestResult(run_id=run, calls=saved.count(), months=months, null_id_items=skipped)
