@@ -214,6 +214,26 @@ def price_gaps(spark: SparkSession, base_dir: str, min_days: int = 2) -> DataFra
     return gaps(_history(spark, base_dir), min_days)
 
 
+def condition_ratios(prices: DataFrame, reference: str = "Near Mint") -> DataFrame:
+    """Price of every other condition relative to the reference condition of the
+    same product, finish and day (reference price non-null and non-zero)."""
+    key = ["tcgplayer_id", "foiling", "snapshot_date"]
+    ref = prices.filter(
+        (F.col("condition") == reference) & F.col("price").isNotNull() & (F.col("price") != 0)
+    ).select(*key, F.col("price").alias("_ref"))
+    other = prices.filter((F.col("condition") != reference) & F.col("price").isNotNull())
+    return other.join(ref, key).select(
+        *key,
+        "condition",
+        (F.col("price").cast("double") / F.col("_ref").cast("double")).alias("ratio"),
+    )
+
+
+def condition_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each condition's price relative to Near Mint, per product, finish and day."""
+    return condition_ratios(_history(spark, base_dir))
+
+
 def _history(spark: SparkSession, base_dir: str) -> DataFrame:
     return Tables(spark, base_dir).price_history
 
@@ -374,3 +394,12 @@ SELECT tcgplayer_id, foiling, condition, CAST(prev + 1 AS DATE) AS gap_start, CA
        CAST(snapshot_date - prev - 1 AS INTEGER) AS days
 FROM p WHERE prev IS NOT NULL AND snapshot_date - prev - 1 >= 2
 """
+
+CONDITION_SPREAD_SQL = """
+SELECT o.tcgplayer_id, o.foiling, o.snapshot_date, o.condition,
+       CAST(o.price AS DOUBLE) / CAST(n.price AS DOUBLE) AS ratio
+FROM price_history o JOIN price_history n
+  ON o.tcgplayer_id = n.tcgplayer_id AND o.foiling = n.foiling AND o.snapshot_date = n.snapshot_date
+WHERE n.condition = 'Near Mint' AND n.price IS NOT NULL AND n.price <> 0
+  AND o.condition <> 'Near Mint' AND o.price IS NOT NULL
+"""

@@ -17,6 +17,7 @@ CASES = {
     "price_change_events": (series.price_change_events, series.PRICE_CHANGE_EVENTS_SQL),
     "price_gap_fill": (series.price_gap_fill, series.PRICE_GAP_FILL_SQL),
     "price_gaps": (series.price_gaps, series.PRICE_GAPS_SQL),
+    "condition_spread": (series.condition_spread, series.CONDITION_SPREAD_SQL),
     "monthly_price_summary": (series.monthly_price_summary, series.MONTHLY_PRICE_SUMMARY_SQL),
     "series_volatility": (series.series_volatility, series.SERIES_VOLATILITY_SQL),
     "rolling_week_average": (series.rolling_week_average, series.ROLLING_WEEK_AVERAGE_SQL),
