@@ -385,6 +385,10 @@ def _load_entity(
 ) -> int:
     if mode not in ("fail", "skip"):
         raise ValueError(f"unknown mode {mode!r}")
+    # Classified once, before anything is written: the check, the quarantine, the
+    # appended rows and the count all read this copy, and the table being appended
+    # to is no longer read by the plan.
+    classified = classified.checkpoint()
     bad = classified.filter(F.col("status") == "invalid")
     if mode == "fail" and bad.limit(1).count() > 0:
         raise ValueError(f"invalid {spec.name} rows present; nothing written (mode fail)")
