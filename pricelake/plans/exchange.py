@@ -70,7 +70,8 @@ def load_price_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price history after upserting the accepted exported price rows."""
     t = Tables(spark, base_dir)
-    updates = export_updates(parse_price_lines(t.price_export_lines))
+    # Read three times by the upsert (touched months, keys, rows): parse once.
+    updates = export_updates(parse_price_lines(t.price_export_lines)).checkpoint()
     return upsert_touched_months(t.price_history.select(*PRICE_HISTORY.columns), updates, PRICE_KEY)
 
 
