@@ -53,8 +53,16 @@ def change_events(prices: DataFrame, threshold: float = 0.2) -> DataFrame:
         F.lag(F.col("price")).over(w).alias("prev_price"),
         F.col("price"),
     )
-    # Exact decimal arithmetic decides the threshold: a move from 1.00 to 1.20 is
-    # exactly 20%, although the same ratio in floating point is 0.19999999999999996.
+    return moves_from_pairs(pairs, threshold)
+
+
+def moves_from_pairs(pairs: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Keep consecutive (prev_price, price) pairs whose relative change reaches the
+    threshold, and add ``change``.
+
+    Exact decimal arithmetic decides the threshold: a move from 1.00 to 1.20 is
+    exactly 20%, although the same ratio in floating point is 0.19999999999999996.
+    """
     exact = F.col("price") / F.col("prev_price") - F.lit(1)
     return (
         pairs.filter(F.col("prev_price").isNotNull() & (F.col("prev_price") != 0))
@@ -65,6 +73,22 @@ def change_events(prices: DataFrame, threshold: float = 0.2) -> DataFrame:
     )
 
 
+def month_edges(prices: DataFrame) -> DataFrame:
+    """Per series and calendar month with a priced row: the first and last priced
+    snapshot of the month and their prices."""
+    return (
+        priced(prices)
+        .groupBy(*SERIES_KEY, F.date_format("snapshot_date", "yyyy-MM").alias("_month"))
+        .agg(
+            F.min("snapshot_date").alias("first_date"),
+            F.min_by("price", "snapshot_date").alias("first_price"),
+            F.max("snapshot_date").alias("last_date"),
+            F.max_by("price", "snapshot_date").alias("last_price"),
+        )
+        .drop("_month")
+    )
+
+
 def gap_fill(prices: DataFrame) -> DataFrame:
     """One row per calendar day between a series' first and last priced day.
 

@@ -32,7 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake.operators.keyed import last_per_key
 from pricelake.operators.merge import upsert
 from pricelake.plans.replies import POINT_ORDER, POINT_POSITION, prefix_points, runs_summary
-from pricelake.plans.series import change_events
+from pricelake.plans.series import change_events, month_edges, moves_from_pairs, priced
+from pyspark.sql import Window
 from pricelake.schemas import PRICE_HISTORY, PRICE_KEY, SERIES_KEY
 from pricelake.sources.price_store import MONTH, MonthPartitionedTable, delete_path
 
@@ -96,6 +97,17 @@ SUMMARY_SCHEMA = T.StructType(
         T.StructField("last_fetched_at", T.TimestampType()),
     ]
 )
+EDGES_SCHEMA = T.StructType(
+    [
+        T.StructField("tcgplayer_id", T.DoubleType()),
+        T.StructField("foiling", T.StringType()),
+        T.StructField("condition", T.StringType()),
+        T.StructField("first_date", T.DateType()),
+        T.StructField("first_price", T.DecimalType(10, 2)),
+        T.StructField("last_date", T.DateType()),
+        T.StructField("last_price", T.DecimalType(10, 2)),
+    ]
+)
 RUN_MONTHS_SCHEMA = T.StructType(
     [T.StructField("run_id", T.LongType()), T.StructField("month", T.StringType())]
 )
@@ -174,6 +186,12 @@ class ReplyLoadState:
         self.quarantine = MonthPartitionedTable(
             spark, f"{root}/quarantine", QUARANTINE_SCHEMA, POINT_POSITION, partition=_run_bucket(run_buckets)
         )
+        # First and last priced snapshot per series and month: lets a micro-batch
+        # find the neighbours of the months it rewrites without reading the rest
+        # of the price history.
+        self.edges = MonthPartitionedTable(
+            spark, f"{root}/edges", EDGES_SCHEMA, SERIES_KEY + ["first_date"], date_col="first_date"
+        )
         # Which months hold points of which run, so a micro-batch reads only the
         # months of the runs it touches instead of the whole points table.
         self.run_months = MonthPartitionedTable(
@@ -187,6 +205,7 @@ class ReplyLoadState:
         self.run_months.create()
         self.quarantine.create()
         self.moves.create(change_events(self.base, self.threshold).select(*MOVES_SCHEMA.names))
+        self.edges.create(month_edges(self.base))
 
     def _pending_keys(self, epoch: int, keys: DataFrame) -> DataFrame:
         """Save the affected keys of ``epoch`` before any table changes; a retried
@@ -246,11 +265,82 @@ class ReplyLoadState:
         winners = last_per_key(all_points, PRICE_KEY, POINT_ORDER).select(*PRICE_KEY, "price")
         self.history.replace_months(upsert(self.base.filter(in_months), winners, PRICE_KEY), months)
 
-        series = keys.select(*SERIES_KEY).distinct()
-        moved = change_events(self.history.read().join(series, SERIES_KEY, "left_semi"), self.threshold)
-        self.moves.replace_groups(series, moved.select(*MOVES_SCHEMA.names))
+        self._update_moves(keys.select(*SERIES_KEY).distinct(), months)
         delete_path(self.spark, f"{self.root}/pending/epoch={epoch}")
 
+    def _update_moves(self, series: DataFrame, months: list[str]) -> None:
+        """Recompute the moves that the rewritten ``months`` can change, reading only
+        those months of the history plus the per-month edge index.
+
+        A move inside the months links a priced row to the previous priced row,
+        which is either inside the months or the last priced row of an earlier
+        month (from the index). Outside the months, only the first priced row after
+        a rewritten run of months can get a new predecessor.
+        """
+        if not months:
+            return
+        rewritten = self.history.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
+        self.edges.replace_months(month_edges(rewritten), months)
+        month = F.date_format("first_date", "yyyy-MM")
+        edges = self.edges.read().join(series, SERIES_KEY, "left_semi").withColumn("month", month)
+
+        own = priced(rewritten).join(series, SERIES_KEY, "left_semi").select(
+            *SERIES_KEY, "snapshot_date", "price", F.lit(True).alias("_own")
+        )
+        anchors = edges.filter(~F.col("month").isin(months)).select(
+            *SERIES_KEY,
+            F.col("last_date").alias("snapshot_date"),
+            F.col("last_price").alias("price"),
+            F.lit(False).alias("_own"),
+        )
+        w = Window.partitionBy(*SERIES_KEY).orderBy("snapshot_date")
+        linked = own.unionByName(anchors).select(
+            *SERIES_KEY,
+            F.lag("snapshot_date").over(w).alias("prev_date"),
+            "snapshot_date",
+            F.lag("price").over(w).alias("prev_price"),
+            "price",
+            "_own",
+        )
+        inside = moves_from_pairs(linked.filter(F.col("_own")).drop("_own"), self.threshold)
+        self.moves.replace_groups(series, inside.select(*MOVES_SCHEMA.names), parts=months)
+
+        by_month = Window.partitionBy(*SERIES_KEY).orderBy("month")
+        rewritten_months = F.array(*[F.lit(m) for m in months])
+        steps = edges.select(
+            *SERIES_KEY,
+            "month",
+            "first_date",
+            "first_price",
+            F.lag("month").over(by_month).alias("_prev_month"),
+            F.lag("last_date").over(by_month).alias("prev_date"),
+            F.lag("last_price").over(by_month).alias("prev_price"),
+        )
+        crosses = F.exists(
+            rewritten_months,
+            lambda m: (m < F.col("month")) & (F.col("_prev_month").isNull() | (m >= F.col("_prev_month"))),
+        )
+        tails = steps.filter(~F.col("month").isin(months) & crosses).checkpoint()
+        # At most one row per series and rewritten month; the months are calendar values.
+        tail_months = [r[0] for r in tails.select("month").distinct().collect()]
+        if not tail_months:
+            return
+        tail_moves = moves_from_pairs(
+            tails.select(
+                *SERIES_KEY,
+                "prev_date",
+                F.col("first_date").alias("snapshot_date"),
+                "prev_price",
+                F.col("first_price").alias("price"),
+            ),
+            self.threshold,
+        )
+        self.moves.replace_groups(
+            tails.select(*SERIES_KEY, F.col("first_date").alias("snapshot_date")),
+            tail_moves.select(*MOVES_SCHEMA.names),
+            parts=tail_months,
+        )
+
     def invalid_points(self) -> DataFrame:
         return self.quarantine.read().drop("run_id")
 

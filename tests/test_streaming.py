@@ -67,3 +67,21 @@ def test_run_monitor_counts_copies_once(spark, small):
     q.awaitTermination()
     want = replies.reply_runs_summary(spark, small)
     assert _table(state.summary.read().select(*want.columns)) == _table(want)
+
+
+def test_reply_stream_in_shuffled_order_equals_batch(spark, small):
+    t = Tables(spark, small)
+    root = work_dir(spark, "test-stream-shuffled")
+    landing = f"{root}/landing"
+    # Arbitrary arrival order: calls of a run can land after later calls, and a
+    # failed call after the calls it cuts.
+    slotted = t.price_replies.withColumn("_slot", F.pmod(F.xxhash64("reply_id"), F.lit(6)))
+    for i in range(6):
+        slotted.filter(F.col("_slot") == i).select(*REPLY_COLUMNS).coalesce(1).write.mode("append").parquet(landing)
+    state = ReplyLoadState(spark, f"{root}/state", t.price_history)
+    q = start_reply_load(reply_stream(spark, landing, 1), state, f"{root}/checkpoint", available_now=True)
+    q.awaitTermination()
+    final = replies.load_price_replies(spark, small)
+    assert _table(state.history.read()) == _table(final)
+    moves = series.change_events(final).select(*state.moves.read().columns)
+    assert _table(state.moves.read()) == _table(moves)
