@@ -180,6 +180,9 @@ class ReplyLoadState:
         self.log = ReplyLog(spark, root, run_buckets)
         self.points = MonthPartitionedTable(spark, f"{root}/points", POINT_SCHEMA, PRICE_KEY + POINT_ORDER)
         self.history = MonthPartitionedTable(spark, f"{root}/history")
+        # The stored history before any reply, partitioned by month so a micro-batch
+        # reads back only the months it rebuilds (a retracted point restores it).
+        self.base_months = MonthPartitionedTable(spark, f"{root}/base")
         self.moves = MonthPartitionedTable(
             spark, f"{root}/moves", MOVES_SCHEMA, SERIES_KEY + ["snapshot_date"]
         )
@@ -200,6 +203,7 @@ class ReplyLoadState:
 
     def create(self) -> None:
         """Create the state tables when absent (a restart keeps them)."""
+        self.base_months.create(self.base)
         self.history.create(self.base)
         self.points.create()
         self.run_months.create()
@@ -260,10 +264,10 @@ class ReplyLoadState:
         )
         self.quarantine.replace_groups(touched, invalid, parts=bucket_parts)
 
-        in_months = F.date_format("snapshot_date", "yyyy-MM").isin(months)
         all_points = self.points.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
         winners = last_per_key(all_points, PRICE_KEY, POINT_ORDER).select(*PRICE_KEY, "price")
-        self.history.replace_months(upsert(self.base.filter(in_months), winners, PRICE_KEY), months)
+        base = self.base_months.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
+        self.history.replace_months(upsert(base, winners, PRICE_KEY), months)
 
         self._update_moves(keys.select(*SERIES_KEY).distinct(), months)
         delete_path(self.spark, f"{self.root}/pending/epoch={epoch}")
