@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.session import work_dir
-from pricelake.sources.price_store import MonthPartitionedTable
+from pricelake.sources.price_store import MONTH, MonthPartitionedTable
 from pricelake.sources.tables import Tables
 
 PRINTING_COLUMNS = [
@@ -101,7 +101,8 @@ def refresh_months(
     cards: DataFrame,
     months: list[str],
 ) -> None:
-    """Rebuild only ``months`` of the published wide table from the current prices.
+    """Rebuild only ``months`` of the published wide table from the current prices
+    (pass the prices of those months, read with partition pruning).
 
     Printings and cards are unchanged, so a month of the wide table depends only on
     the same month of the price table; rebuilding the months whose prices changed
@@ -125,7 +126,8 @@ def incremental_denormalized_refresh(spark: SparkSession, base_dir: str) -> Data
     publish(spark, f"{root}/wide", history.read(), t.card_printing, t.card)
     wide = wide_table(spark, f"{root}/wide", denormalize(history.read(), t.card_printing, t.card))
     months = load_replies_into(history, t.price_replies, only_changed=True)
-    refresh_months(wide, history.read(), t.card_printing, t.card, months)
+    changed = history.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
+    refresh_months(wide, changed, t.card_printing, t.card, months)
     return wide.read()
 
 
