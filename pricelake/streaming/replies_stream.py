@@ -13,7 +13,9 @@ the same price key, so a micro-batch cannot simply be appended. Each micro-batch
 3. rebuilds the price history of the months whose keys gained or lost points, as
    the stored base history of those months upserted with the last point per key
    over all runs;
-4. recomputes price moves for the series of those keys.
+4. recomputes the price moves of those series inside those months, and the first
+   move after each rewritten run of months, from a per-series, per-month index of
+   first and last priced rows (never from the whole history).
 
 The set of affected keys is saved before anything is replaced, so an epoch that
 fails half-way redoes the same months when it is retried. After all files have
@@ -24,7 +26,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +35,6 @@ from pricelake.operators.keyed import last_per_key
 from pricelake.operators.merge import upsert
 from pricelake.plans.replies import POINT_ORDER, POINT_POSITION, prefix_points, runs_summary
 from pricelake.plans.series import change_events, month_edges, moves_from_pairs, priced
-from pyspark.sql import Window
 from pricelake.schemas import PRICE_HISTORY, PRICE_KEY, SERIES_KEY
 from pricelake.sources.price_store import MONTH, MonthPartitionedTable, delete_path
 
