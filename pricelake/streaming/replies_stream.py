@@ -212,12 +212,15 @@ class ReplyLoadState:
         self.moves.create(change_events(self.base, self.threshold).select(*MOVES_SCHEMA.names))
         self.edges.create(month_edges(self.base))
 
-    def _pending_keys(self, epoch: int, keys: DataFrame) -> DataFrame:
+    def _pending_keys(self, epoch: int, keys: DataFrame) -> tuple[DataFrame, str]:
         """Save the affected keys of ``epoch`` before any table changes; a retried
-        epoch adds what its earlier attempts saved."""
+        epoch adds what its earlier, unfinished attempts saved. Returns the keys and
+        the folder this attempt wrote."""
         folder = f"{self.root}/pending/epoch={epoch}"
-        keys.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
-        return self.spark.read.schema(KEYS_SCHEMA).option("basePath", folder).parquet(folder).select(*PRICE_KEY).distinct()
+        attempt = f"{folder}/attempt={uuid.uuid4().hex}"
+        keys.write.parquet(attempt)
+        saved = self.spark.read.schema(KEYS_SCHEMA).option("basePath", folder).parquet(folder)
+        return saved.select(*PRICE_KEY).distinct(), attempt
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         buckets = self.log.append(batch, epoch)
@@ -244,7 +247,7 @@ class ReplyLoadState:
             .drop(MONTH)
             .join(touched, "run_id", "left_semi")
         )
-        keys = self._pending_keys(
+        keys, attempt = self._pending_keys(
             epoch, old_points.select(*PRICE_KEY).unionByName(valid.select(*PRICE_KEY)).distinct()
         )
         months = sorted(
@@ -271,7 +274,7 @@ class ReplyLoadState:
         self.history.replace_months(upsert(base, winners, PRICE_KEY), months)
 
         self._update_moves(keys.select(*SERIES_KEY).distinct(), months)
-        delete_path(self.spark, f"{self.root}/pending/epoch={epoch}")
+        delete_path(self.spark, attempt)
 
     def _update_moves(self, series: DataFrame, months: list[str]) -> None:
         """Recompute the moves that the rewritten ``months`` can change, reading only
