@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[tuple[int, str]] = set()
+
 
 def build_session(
     master: str = "local[*]",
@@ -74,3 +79,38 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
             "spark.checkpoint.dir is not set; jobs need a shared folder for staged data"
         )
     return f"{base.rstrip('/')}/pricelake-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Send a Python package folder to the executors once per Spark context, as
+    ``--py-files`` would (needed for the pandas UDF and the fetch function)."""
+    sc = spark.sparkContext
+    key = (id(sc), os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    parent = os.path.dirname(os.path.abspath(package_dir))
+    name = os.path.basename(os.path.abspath(package_dir))
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-code-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(os.path.join(parent, name)):
+            for file in files:
+                if file.endswith(".py"):
+                    full = os.path.join(folder, file)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make a local session ready for the jobs.
+
+    On a cluster, ``spark.checkpoint.dir`` must name a shared folder and the
+    package is shipped with ``--py-files``; nothing is changed there. A local
+    session (``local[...]`` master, one machine) without a checkpoint folder gets a
+    scratch one, and the package is shipped from this process.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return
+    if not current_checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pricelake-checkpoints-"))
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.session import prepare
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -18,6 +20,7 @@ class Tables:
     """Lazy access to the tables of one data folder: ``Tables(spark, d).card``."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        prepare(spark)
         self.spark = spark
         self.base_dir = base_dir
 
