@@ -16,6 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Ranges are numbered by comparing with each boundary, so their count stays small;
+# each range is one window partition of about rows / MAX_RANGES rows.
+MAX_RANGES = 256
+
+
 def _range_of(c: Column, bounds: Sequence[float]) -> Column:
     expr = F.lit(0)
     for b in bounds:
@@ -36,7 +41,7 @@ def global_index(
     order of the rows.
     """
     spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = ranges or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     # Read twice below (range bounds, then numbering): materialize the input once
     # instead of recomputing its whole plan.
     df = df.checkpoint()
