@@ -105,3 +105,36 @@ def test_components_match_union_find(spark, links):
     df = spark.createDataFrame([(f"n{a:02d}", f"n{b:02d}") for a, b in links], "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {n: c for n, c in want.items() if any(n in (f"n{a:02d}", f"n{b:02d}") and a != b for a, b in links)}
+
+
+price_values = st.one_of(
+    st.none(),
+    st.decimals(min_value=-10**9, max_value=10**9, places=4, allow_nan=False, allow_infinity=False),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(price_values, st.booleans()), min_size=1, max_size=12))
+def test_point_prices_round_half_away_from_zero(spark, values):
+    import json
+    from decimal import ROUND_HALF_UP, Decimal
+
+    # Made-up reply body: each price written as a JSON number or as quoted text.
+    history = []
+    for value, as_text in values:
+        if value is None:
+            history.append('{"t": 1704067200, "p": null}')
+        else:
+            literal = format(value, "f")
+            history.append('{"t": 1704067200, "p": %s}' % (json.dumps(literal) if as_text else literal))
+    body = '{"data": [{"tcgplayerId": "1", "variants": [{"printing": "Normal", "condition": "Near Mint", "priceHistory": [%s]}]}]}' % ", ".join(history)
+    calls = spark.createDataFrame([(1, body)], "reply_id bigint, body string")
+    got = [r.price for r in replies.flatten_points(calls).orderBy("point_pos").collect()]
+    want = []
+    for value, _ in values:
+        if value is None:
+            want.append(None)
+            continue
+        rounded = Decimal(value).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        want.append(rounded if abs(rounded) < Decimal("100000000") else None)
+    assert got == want
