@@ -145,7 +145,8 @@ def load_report(
 ) -> DataFrame:
     """Per delivered file: rows, invalid, inserted, existing, repeated."""
     cards_status = classify(typed_card_rows(card_rows), stored_cards)
-    cards = cards_after_load(stored_cards, card_rows)
+    new_cards = cards_status.filter(F.col("status") == "inserted").select(*CARD.columns)
+    cards = insert_if_absent(stored_cards, new_cards, CARD.key)
     printing_status = classified_printings(stored_printings, printing_rows, cards)
 
     def per_file(df: DataFrame, table: str) -> DataFrame:
