@@ -32,3 +32,15 @@ def test_incremental_refresh_equals_full_rebuild(spark, small):
     assert got.columns == full.columns
     assert _rows(got) == _rows(full)
     assert got.filter(F.col("price").isNull()).count() == full.filter(F.col("price").isNull()).count()
+
+
+def test_second_load_changes_no_month(spark, small):
+    from pricelake.session import work_dir
+    from pricelake.sources.price_store import MonthPartitionedTable
+
+    t = Tables(spark, small)
+    store = MonthPartitionedTable(spark, work_dir(spark, "test-only-changed") + "/price_history")
+    store.create(t.price_history)
+    first = replies.load_replies_into(store, t.price_replies, only_changed=True)
+    assert first
+    assert replies.load_replies_into(store, t.price_replies, only_changed=True) == []
