@@ -107,6 +107,33 @@ def movers(prices: DataFrame, printings: DataFrame, k: int = 10, days: int = 30)
     )
 
 
+def release_curve(prices: DataFrame, printings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per set and day since the set's first priced Near Mint snapshot: priced pairs,
+    approximate median and mean Near Mint price of the set's pairs that day."""
+    rows = (
+        near_mint_priced(prices)
+        .select(*PAIR_KEY, "snapshot_date", "price")
+        .join(set_membership(printings), PAIR_KEY)
+    )
+    first = rows.groupBy("set_id").agg(F.min("snapshot_date").alias("_first"))
+    return (
+        rows.join(first, "set_id")
+        .withColumn("age_days", F.datediff("snapshot_date", "_first").cast("int"))
+        .groupBy("set_id", "age_days")
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.percentile_approx("price", 0.5, accuracy).cast("decimal(10,2)").alias("median_price"),
+            F.avg(F.col("price").cast("double")).alias("mean_price"),
+        )
+    )
+
+
+def set_release_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each set's Near Mint prices move with the days since its first priced day."""
+    t = Tables(spark, base_dir)
+    return release_curve(t.price_history, t.card_printing)
+
+
 def card_ranges(cards: DataFrame, printings: DataFrame, prices: DataFrame) -> DataFrame:
     card_pairs = (
         _has_pair(printings.filter(F.col("card_unique_id").isNotNull()))

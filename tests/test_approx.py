@@ -48,3 +48,27 @@ def test_distinct_pairs_within_five_percent(spark, medium):
     assert set(got) == set(exact)
     for month, count in exact.items():
         assert abs(got[month] - count) <= 0.05 * count
+
+
+CURVE_SQL = """
+WITH m AS (SELECT DISTINCT set_id, tcgplayer_id, foiling FROM card_printing
+           WHERE set_id IS NOT NULL AND tcgplayer_id IS NOT NULL AND foiling IS NOT NULL),
+r AS (SELECT m.set_id, p.snapshot_date, p.price FROM price_history p JOIN m USING (tcgplayer_id, foiling)
+      WHERE p.condition = 'Near Mint' AND p.price IS NOT NULL),
+f AS (SELECT set_id, min(snapshot_date) AS d0 FROM r GROUP BY set_id)
+SELECT r.set_id, CAST(r.snapshot_date - f.d0 AS INTEGER), list(r.price ORDER BY r.price)
+FROM r JOIN f USING (set_id) GROUP BY 1, 2
+"""
+
+
+def test_release_curve_counts_and_median_rank(spark, medium):
+    exact = {(s, a): prices for s, a, prices in _duck(medium).execute(CURVE_SQL).fetchall()}
+    got = {(r.set_id, r.age_days): r for r in catalog_prices.set_release_curve(spark, medium).collect()}
+    assert set(got) == set(exact)
+    for k, prices in exact.items():
+        r = got[k]
+        n = len(prices)
+        assert r.pairs == n
+        target = math.ceil(0.5 * n)
+        ranks = [i + 1 for i, p in enumerate(prices) if p == r.median_price]
+        assert ranks and min(abs(x - target) for x in ranks) <= max(1, 0.01 * n)
