@@ -121,7 +121,10 @@ class WordEncoder:
             token = self._last_token(at)
             out.append(self.merges.ids[token])
             at -= len(token)
-        self.last = {k - end: token for k, token in self.last.items() if k >= end}
+        if end < len(self.held):
+            self.last = {k - end: token for k, token in self.last.items() if k >= end}
+        else:
+            self.last = {0: self.last[end]}
         self.held = self.held[end:]
         return out[::-1]
 
@@ -157,19 +160,33 @@ class Encoder:
         names = sorted(merges.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
 
+    def _word(self, word: str) -> bytes:
+        piece = word.encode()
+        if piece in self.merges.ids and self.merges.fits(b"", piece):
+            return array("i", (self.merges.ids[piece],)).tobytes()
+        encoder = WordEncoder(self.merges)
+        if len(piece) <= self.merges.lookahead:
+            return array("i", encoder.finish(piece)).tobytes()
+        return array("i", encoder.feed(piece) + encoder.finish()).tobytes()
+
     def _words(self, text: str) -> bytes:
-        ids = array("i")
-        for word in WORDS.finditer(text):
-            piece = word.group().encode()
-            if piece in self.merges.ids and self.merges.fits(b"", piece):
-                ids.append(self.merges.ids[piece])
-                continue
-            encoder = WordEncoder(self.merges)
-            if len(piece) > self.merges.lookahead:
-                ids.extend(encoder.feed(piece))
-                piece = b""
-            ids.extend(encoder.finish(piece))
-        return ids.tobytes()
+        out = []
+        for word in WORDS.findall(text):
+            key = word[1:] if word[0] == " " else ""
+            ids = self.known.get(key) if key else None
+            if ids is None:
+                ids = self._word(word)
+                if key:
+                    self._remember(key, ids)
+            out.append(ids)
+        return b"".join(out)
+
+    def _remember(self, key: str, ids: bytes) -> None:
+        """Keep the encoding of a space and ``key``."""
+        if len(key) < 64:
+            if len(self.known) >= REMEMBERED_WORDS:
+                self.known.clear()
+            self.known[key] = ids
 
     def _plain(self, text: str) -> bytes:
         """Encode a text without special tokens.
@@ -183,11 +200,8 @@ class Encoder:
         found = list(map(self.known.get, rest))
         for i, ids in enumerate(found):
             if ids is None:
-                found[i] = ids = self._words(" " + rest[i])
-                if len(self.known) >= REMEMBERED_WORDS:
-                    self.known.clear()
-                if len(rest[i]) < 64:
-                    self.known[rest[i]] = ids
+                found[i] = self._words(" " + rest[i])
+                self._remember(rest[i], found[i])
         return self._words(first) + b"".join(found)
 
     def encode(self, text: str) -> np.ndarray:
