@@ -105,6 +105,10 @@ class PageTree(HTMLParser):
         if self.in_link:
             self.linked[self.run] += len(data)
 
+    def kind(self, i: int) -> str:
+        """The tag, and whether the element lies directly in the page."""
+        return self.tag[i] if self.parent[i] > 0 else "top " + self.tag[i]
+
     def signs(self, i: int) -> Iterable[str]:
         """What speaks for or against element ``i``."""
         if self.text[i] is None:
@@ -116,7 +120,7 @@ class PageTree(HTMLParser):
 
 
 class ArticleModel:
-    """Counted on labelled pages: signs by label, and labels by tag and the parent's label."""
+    """Counted on labelled pages: signs by label, and labels by kind of element and the parent's label."""
 
     def __init__(self, pages: Iterable[str]):
         signs, steps, labels = (Counter(), Counter()), Counter(), Counter()
@@ -126,7 +130,7 @@ class ArticleModel:
             for i in range(1, len(page.parent)):
                 mark, above = page.mark[i], label[page.parent[i]]
                 label.append(above if mark is None else int(mark == "yes"))
-                steps[page.tag[i], above, label[i]] += 1
+                steps[page.kind(i), above, label[i]] += 1
                 steps["", above, label[i]] += 1
                 labels[label[i]] += 1
                 signs[label[i]].update(page.signs(i))
@@ -134,16 +138,16 @@ class ArticleModel:
             s: ((signs[1][s] + 0.1) / (labels[1] + 1)) / ((signs[0][s] + 0.1) / (labels[0] + 1)) for s in signs[0] | signs[1]
         }
 
-        def inside(tag: str, above: int) -> float:
-            return (steps[tag, above, 1] + 0.1) / (steps[tag, above, 0] + steps[tag, above, 1] + 0.2)
+        def inside(kind: str, above: int) -> float:
+            return (steps[kind, above, 1] + 0.1) / (steps[kind, above, 0] + steps[kind, above, 1] + 0.2)
 
-        # By tag ("" for unknown ones): the chance to be in the article if the parent is out or in.
-        self.inside = {tag: (inside(tag, 0), inside(tag, 1)) for tag in {t for t, _, _ in steps}}
+        # By kind ("" for unknown ones): the chance to be in the article if the parent is out or in.
+        self.inside = {kind: (inside(kind, 0), inside(kind, 1)) for kind in {k for k, _, _ in steps}}
 
     def marginals(self, page: PageTree) -> list[float]:
         """Each node's probability of being part of the article."""
         n = len(page.parent)
-        inside = [self.inside.get(tag) or self.inside[""] for tag in page.tag]
+        inside = [self.inside.get(page.kind(i)) or self.inside[""] for i in range(n)]
         odds = [1.0] * n  # evidence at and below a node, as the odds of its label
         up = [1.0] * n  # message to the parent, as odds
         for i in range(n - 1, 0, -1):

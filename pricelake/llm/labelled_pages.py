@@ -81,11 +81,11 @@ def labelled_pages(n: int = 600, seed: int = 1) -> Iterator[str]:
         blocks = [f"<h1>{_words(rng, rng.randint(3, 12))}</h1>"] + [_block(rng) for _ in range(rng.choice((1, 3, 8, 15)))]
         for _ in range(rng.choice((0, 0, 1, 2))):
             blocks.insert(rng.randint(1, len(blocks)), _aside(rng))
-        if rng.random() < 0.1:  # an article without an element of its own
+        article = f'<{tag} class="{name}" data-article="yes">{"".join(blocks)}</{tag}>'
+        around = rng.random()
+        if around < 0.1:  # an article without an element of its own
             article = "".join(re.sub(r"^<(\w+)>", r'<\1 data-article="yes">', block) for block in blocks)
-        else:
-            article = f'<{tag} class="{name}" data-article="yes">{"".join(blocks)}</{tag}>'
-        if rng.random() < 0.3:
+        elif around < 0.4:
             article = f'<div class="{rng.choice(("wrapper", "container", "page", "row"))}">{_aside(rng)}{article}{_aside(rng)}</div>'
         before, after = ("".join(_aside(rng) for _ in range(rng.randint(0, 4))) for _ in range(2))
         yield f"<html><head><title>{_words(rng, 4)}</title></head><body>{before}{article}{after}</body></html>"

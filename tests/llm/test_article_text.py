@@ -32,7 +32,7 @@ def test_marginals_equal_the_sum_over_all_labellings():
         label = [bits >> i & 1 for i in range(n)]
         weight = 1.0
         for i in range(1, n):
-            inside = model.inside[page.tag[i]][label[page.parent[i]]]
+            inside = model.inside[page.kind(i)][label[page.parent[i]]]
             weight *= inside if label[i] else 1 - inside
             for sign in page.signs(i):
                 weight *= model.odds.get(sign, 1.0) if label[i] else 1
