@@ -19,6 +19,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ WORDS = regex.compile(
 )
 UNEVEN_SPACE = regex.compile(rf" [{SPACE}]|[{SPACE}] |^ | $")
 # Encodings of words kept by each Python worker; it starts anew when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+ROWS = 1000  # texts turned into one Arrow batch
 DECODE_STEP = 8192
 
 
@@ -47,6 +49,14 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def token_bytes(tokenizer_json: str) -> dict[int, bytes]:
+    """The bytes of each token id."""
+    spec = json.loads(tokenizer_json)
+    alphabet = byte_alphabet()
+    plain = {i: bytes(alphabet[c] for c in t if c in alphabet) for t, i in spec["model"]["vocab"].items()}
+    return plain | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
 class MergeList:
     """Vocabulary and merges of a byte-level BPE tokenizer file (JSON text)."""
 
@@ -62,7 +72,6 @@ class MergeList:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.lookahead = max(map(len, self.ids))
-        self.bytes_of = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         endings: dict[bytes, set[int]] = {}
         for token in self.ids:
             if len(token) > 2:
@@ -220,15 +229,13 @@ def decode_ids(ids: list[int], bytes_of: dict[int, bytes]) -> str:
     return "".join(text) + machine.decode(b"", True)
 
 
-_LOADED: dict[int, Encoder] = {}
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for each Python worker."""
+    return Encoder(MergeList(tokenizer_json))
 
 
-def _encoder(shared) -> Encoder:
-    """One encoder for each Python worker and tokenizer."""
-    key = hash(shared.value)
-    if key not in _LOADED:
-        _LOADED[key] = Encoder(MergeList(shared.value))
-    return _LOADED[key]
+_token_bytes = lru_cache(maxsize=1)(token_bytes)
 
 
 def _mapped(df: DataFrame, col: str, out: str, kind: T.DataType, convert) -> DataFrame:
@@ -237,7 +244,7 @@ def _mapped(df: DataFrame, col: str, out: str, kind: T.DataType, convert) -> Dat
     at = df.columns.index(col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             names = batch.schema.names
             arrays = [batch.column(i) for i, name in enumerate(names) if name != out]
             yield pa.RecordBatch.from_arrays(
@@ -258,7 +265,7 @@ def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col:
         shared = df.sparkSession.sparkContext.broadcast(f.read())
 
     def convert(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared)
+        encoder = _encoder(shared.value)
         ends, parts = [0], []
         for text in texts:
             parts.append(encoder.encode(text.as_py() or ""))
@@ -275,7 +282,7 @@ def decode(df: DataFrame, tokenizer_path: str, ids_col: str = "input_ids", text_
         shared = df.sparkSession.sparkContext.broadcast(f.read())
 
     def convert(ids: pa.Array) -> pa.Array:
-        bytes_of = _encoder(shared).merges.bytes_of
+        bytes_of = _token_bytes(shared.value)
         return pa.array([None if x is None else decode_ids(x, bytes_of) for x in _lists(ids)], pa.string())
 
     return _mapped(df, ids_col, text_col, T.StringType(), convert)
