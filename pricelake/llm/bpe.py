@@ -49,6 +49,7 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=1)
 def token_bytes(tokenizer_json: str) -> dict[int, bytes]:
     """The bytes of each token id."""
     spec = json.loads(tokenizer_json)
@@ -235,9 +236,6 @@ def _encoder(tokenizer_json: str) -> Encoder:
     return Encoder(MergeList(tokenizer_json))
 
 
-_token_bytes = lru_cache(maxsize=1)(token_bytes)
-
-
 def _mapped(df: DataFrame, col: str, out: str, kind: T.DataType, convert) -> DataFrame:
     """``df`` with ``out`` (replaced if there) computed from ``col`` by Arrow batches."""
     kept = [f for f in df.schema.fields if f.name != out]
@@ -282,7 +280,7 @@ def decode(df: DataFrame, tokenizer_path: str, ids_col: str = "input_ids", text_
         shared = df.sparkSession.sparkContext.broadcast(f.read())
 
     def convert(ids: pa.Array) -> pa.Array:
-        bytes_of = _token_bytes(shared.value)
+        bytes_of = token_bytes(shared.value)
         return pa.array([None if x is None else decode_ids(x, bytes_of) for x in _lists(ids)], pa.string())
 
     return _mapped(df, ids_col, text_col, T.StringType(), convert)
