@@ -60,6 +60,10 @@ def bool_word(c: Column) -> Column:
     )
 
 
+DECIMAL_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
+
 def number(c: Column) -> Column:
-    """Double from text; NULL when the text is not a number."""
-    return c.try_cast("double")
+    """Double from text; NULL when the text is not a decimal number (``12d`` and ``0x1p3``
+    are numbers to a cast, not to people)."""
+    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))

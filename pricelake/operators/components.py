@@ -42,17 +42,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalized(moved.unionByName(own))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of ``edges``; component is the least node id."""
     e = _normalized(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # every round that changes something brings edges closer to the least node
         nxt = _small_star(_large_star(e)).checkpoint()
         if nxt.count() == e.count() and nxt.subtract(e).isEmpty():
-            e = nxt
             break
         e = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return (
         _both_directions(e)
         .groupBy("u")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,6 +14,13 @@ def new_keys_only(target: DataFrame, candidates: DataFrame, keys: Sequence[str])
     return candidates.join(target.select(*keys), list(keys), "left_anti")
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key is not among ``others``; a null key part equals a null."""
+    found = others.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys))
+    return rows.join(found, same, "left_anti")
+
+
 def insert_if_absent(target: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after appending candidates with new keys; one candidate per key expected."""
     added = new_keys_only(target, candidates, keys).select(*target.columns)
@@ -22,7 +30,7 @@ def insert_if_absent(target: DataFrame, candidates: DataFrame, keys: Sequence[st
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after an upsert: updated keys take the update row (NULLs included),
     other stored rows stay, new keys are added. ``updates`` holds one row per key."""
-    kept = target.join(updates.select(*keys), list(keys), "left_anti")
+    kept = without_keys(target, updates, keys)
     return kept.unionByName(updates.select(*target.columns))
 
 

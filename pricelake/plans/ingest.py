@@ -13,11 +13,12 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.plans.replies import load_replies_into
 from pricelake.plans.worklist import null_id_items, request_batches, worklist
 from pricelake.sources.price_service import Transport, as_saved_replies, fetch_batches
-from pricelake.sources.price_store import MonthPartitionedTable
+from pricelake.sources.price_store import MonthPartitionedTable, path_exists
 
 
 @dataclass
@@ -47,8 +48,12 @@ def fetch_replies(
     todo = items if items is not None else worklist(printings, prices)
     batches = request_batches(todo, batch_size)
     fetched = fetch_batches(batches, transport, concurrency)
-    as_saved_replies(fetched, run, started).write.mode("append").partitionBy("run_id").parquet(reply_log)
-    return spark.read.parquet(reply_log).filter(f"run_id = {run}")
+    schema = as_saved_replies(fetched, run, started).schema
+    log = spark.read.schema(schema)  # a log without rows has no schema of its own
+    last = log.parquet(reply_log).agg(F.max("reply_id")).first()[0] if path_exists(spark, reply_log) else None
+    replies = as_saved_replies(fetched, run, started, -1 if last is None else last)
+    replies.write.mode("append").partitionBy("run_id").parquet(reply_log)
+    return log.parquet(reply_log).filter(F.col("run_id") == run)
 
 
 def ingest_prices(

@@ -229,7 +229,7 @@ def price_as_known_at(
 ) -> DataFrame:
     """Price history as it stood at ``at``: stored table plus replies saved by then."""
     t = Tables(spark, base_dir)
-    cutoff = F.timestamp_seconds(F.lit(int(at.timestamp())))
+    cutoff = F.timestamp_micros(F.lit(round(at.timestamp() * 1_000_000)))
     return history_after_replies(t.price_history, t.price_replies.filter(F.col("saved_at") <= cutoff))
 
 

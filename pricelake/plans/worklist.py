@@ -123,16 +123,15 @@ def worklist_delta(printings: DataFrame, before: DataFrame, after: DataFrame) ->
     """Pairs that left (``removed``) or entered (``added``) the worklist between two
     states of price history; NULL parts compare as equal."""
     old = worklist(printings, before).select(
-        F.col("tcgplayer_id").alias("_old_id"), F.col("foiling").alias("_old_f")
+        F.col("tcgplayer_id").alias("_old_id"), F.col("foiling").alias("_old_f"), F.lit(True).alias("_was")
     )
-    new = worklist(printings, after).select("tcgplayer_id", "foiling")
+    new = worklist(printings, after).select("tcgplayer_id", "foiling", F.lit(True).alias("_is"))
     same = F.col("tcgplayer_id").eqNullSafe(F.col("_old_id")) & F.col("foiling").eqNullSafe(F.col("_old_f"))
     joined = new.join(old, same, "full_outer")
     return joined.select(
         F.coalesce("tcgplayer_id", "_old_id").alias("tcgplayer_id"),
         F.coalesce("foiling", "_old_f").alias("foiling"),
-        F.when(F.col("_old_id").isNull() & F.col("_old_f").isNull(), "added")
-        .when(F.col("tcgplayer_id").isNull() & F.col("foiling").isNull(), "removed")
+        F.when(F.col("_was").isNull(), "added").when(F.col("_is").isNull(), "removed")
         .alias("change"),
     ).filter(F.col("change").isNotNull())
 

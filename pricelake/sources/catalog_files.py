@@ -35,27 +35,29 @@ TSV_OPTIONS = {
 
 
 def read_catalog_files(
-    spark: SparkSession, paths: Sequence[str] | str, spec: TableSpec, max_columns: int = 256
+    spark: SparkSession, paths: Sequence[str] | str, spec: TableSpec
 ) -> DataFrame:
     """Delivered files of one entity in the file-row layout (all text).
 
-    ``max_columns`` bounds the fields read per record; columns past it are ignored
-    (a mapped header past it is reported as missing).
+    Files are told apart by their full path; ``file_name`` is the last part of it.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    # No record is wider than the widest line; a first pass over the text finds it.
+    widest = spark.read.text(paths).agg(F.max(F.size(F.split("value", "\t")))).first()[0]
+    max_columns = max(widest or 0, len(spec.headers))
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
     records = spark.read.schema(schema).options(**TSV_OPTIONS).csv(paths).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_i"),
         F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_fields"),
     )
     # Records of one file are read in order by a single task, so the generated id
     # increases along the file; record 1 is the header line.
     numbered = records.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("file_name").orderBy("_i"))
+        "_n", F.row_number().over(Window.partitionBy("_path").orderBy("_i"))
     )
     headers = numbered.filter(F.col("_n") == 1).select(
-        "file_name",
+        "_path",
         *[
             F.array_position(F.col("_fields"), F.lit(h)).cast("int").alias(f"_p{j}")
             for j, h in enumerate(spec.headers)
@@ -64,14 +66,14 @@ def read_catalog_files(
     # One row per file: check that every mapped header is present.
     missing = headers.filter(
         F.array_contains(F.array(*[F.col(f"_p{j}") for j in range(len(spec.headers))]), 0)
-    ).select("file_name").limit(5).collect()
+    ).select("_path").limit(5).collect()
     if missing:
         raise ValueError(
             f"catalog files {[r[0] for r in missing]} lack mapped columns of {list(spec.headers)}"
         )
-    rows = numbered.filter(F.col("_n") > 1).join(headers, "file_name")
+    rows = numbered.filter(F.col("_n") > 1).join(headers, "_path")
     return rows.select(
-        "file_name",
+        F.element_at(F.split("_path", "/"), -1).alias("file_name"),
         F.col("_n").cast("bigint").alias("line_no"),
         *[
             F.element_at(F.col("_fields"), F.col(f"_p{j}")).alias(name)

@@ -117,9 +117,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 # A CSV field: double-quoted with doubled quotes inside, or plain text without
-# commas or quotes. Each match starts with the comma that precedes the field.
-_FIELD = '"(?:[^"]|"")*"|[^,"]*'
-_ROW = f"^(,({_FIELD}))+$"
+# commas or quotes. Each match starts with the comma that precedes the field. The
+# possessive quantifiers never back up, so a field of any length needs no deep stack.
+_FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
+_ROW = f"^(?:,(?:{_FIELD}))++$"
 
 
 def csv_fields(line: Column) -> Column:

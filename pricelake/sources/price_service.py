@@ -112,11 +112,13 @@ def fetch_batches(
     )
 
 
-def as_saved_replies(fetched: DataFrame, run_id: int, run_started_at: _dt.datetime) -> DataFrame:
-    """Fetched calls in the saved-reply layout (one ``reply_id`` per call of the run)."""
+def as_saved_replies(
+    fetched: DataFrame, run_id: int, run_started_at: _dt.datetime, last_reply_id: int = 0
+) -> DataFrame:
+    """Fetched calls in the saved-reply layout; their ids follow ``last_reply_id``."""
     started = F.timestamp_seconds(F.lit(run_started_at.timestamp()))
     return fetched.select(
-        (F.lit(run_id).cast("bigint") * F.lit(1_000_000) + F.col("batch_no")).alias("reply_id"),
+        (F.lit(last_reply_id + 1).cast("bigint") + F.col("batch_no")).alias("reply_id"),
         F.lit(run_id).cast("bigint").alias("run_id"),
         started.alias("run_started_at"),
         "batch_no",

@@ -75,7 +75,11 @@ class MonthPartitionedTable:
         return T.StructType(self.schema.fields + [T.StructField(MONTH, T.StringType())])
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether the table was created in full: a write that was cut off leaves a folder
+        without a success marker and without rows."""
+        if not path_exists(self.spark, self.path):
+            return False
+        return path_exists(self.spark, f"{self.path}/_SUCCESS") or not self.read_with_month().isEmpty()
 
     def create(self, initial: DataFrame | None = None) -> None:
         """Create the table when absent; an existing table keeps its data."""
@@ -84,7 +88,7 @@ class MonthPartitionedTable:
         rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
         (
             self.with_part(rows)
-            .write.mode("errorifexists")
+            .write.mode("append")
             .partitionBy(MONTH)
             .parquet(self.path)
         )
@@ -156,12 +160,11 @@ class MonthPartitionedTable:
         current = self.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
         if only_changed:
             values = [c for c in names if c not in self.key]
-            stored = current.select(*self.key, *[F.col(c).alias(f"_old_{c}") for c in values])
+            stored = current.select(*[F.col(c).alias(f"_old_{c}") for c in names])
             same = F.lit(True)
-            for c in values:
+            for c in [*self.key, *values]:
                 same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-            unchanged = updates.join(stored, self.key).filter(same).select(*self.key)
-            updates = updates.join(unchanged, self.key, "left_anti")
+            updates = updates.join(stored, same, "left_anti")
             months = sorted(r[0] for r in updates.select(MONTH).distinct().collect())
             if not months:
                 return []

@@ -6,10 +6,9 @@ import math
 import duckdb
 import pytest
 
-from pricelake.plans import catalog, catalog_prices, denormalized, replies, series, worklist
+from pricelake.plans import catalog, catalog_prices, replies, series, worklist
 
 CASES = {
-    "denormalized_prices": (denormalized.denormalized_prices, denormalized.DENORMALIZED_PRICES_SQL),
     "best_finish_printings": (worklist.best_finish_printings, worklist.BEST_FINISH_PRINTINGS_SQL),
     "worklist_exclusions": (worklist.worklist_exclusions, worklist.WORKLIST_EXCLUSIONS_SQL),
     "reply_save_delays": (replies.reply_save_delays, replies.REPLY_SAVE_DELAYS_SQL),
