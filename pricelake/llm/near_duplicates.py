@@ -31,15 +31,15 @@ from pricelake.operators.components import connected_components
 from pricelake.sources.tables import Tables
 
 MISSED = 1e-4
+ROWS = 8  # minima that must agree; fewer fill buckets with texts that only share a passage
 TILE = 512  # nodes compared at once
 COLUMNS = 4096  # shingles counted at once
 SLACK = 4.5  # standard errors below the threshold at which a signature still counts
 
 
 def banding(percent: int) -> tuple[int, int]:
-    """(bands, rows): minima by band so that about a quarter of the pairs at ``percent`` agree in each."""
-    rows = max(1, round(math.log(0.27) / math.log(percent / 100)))
-    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** rows)), rows
+    """(bands, rows): as many bands of ROWS minima as the share of missed pairs allows."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** ROWS)), ROWS
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
