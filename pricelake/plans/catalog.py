@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.text import bool_word, null_tokens, number, split_list, text_length
 from pricelake.operators.merge import insert_if_absent
 from pricelake.schemas import CARD, CARD_PRINTING, TableSpec
+from pricelake.sources.price_store import append_new, path_exists
 from pricelake.sources.tables import Tables
 
 LINE = ["file_name", "line_no"]
@@ -373,8 +374,6 @@ def _table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 
 def create_catalog_tables(spark: SparkSession, root: str) -> None:
     """Create the card and printing tables under ``root`` when absent; a rerun keeps data."""
-    from pricelake.sources.price_store import path_exists
-
     for spec in (CARD, CARD_PRINTING):
         path = f"{root}/{spec.name}"
         if not path_exists(spark, path):
@@ -394,7 +393,8 @@ def _load_entity(
     if mode == "fail" and bad.limit(1).count() > 0:
         raise ValueError(f"invalid {spec.name} rows present; nothing written (mode fail)")
     if quarantine_path:
-        quarantine(classified).write.mode("append").parquet(quarantine_path)
+        rejected = quarantine(classified)
+        append_new(rejected, quarantine_path, rejected.columns)
     new = classified.filter(F.col("status") == "inserted").select(*spec.columns)
     new.write.mode("append").parquet(table_path)
     return classified.filter(F.col("status") == "inserted").count()

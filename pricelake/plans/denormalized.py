@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.session import work_dir
-from pricelake.sources.price_store import MONTH, MonthPartitionedTable
+from pricelake.sources.price_store import MONTH, MonthLog, MonthPartitionedTable
 from pricelake.sources.tables import Tables
 
 PRINTING_COLUMNS = [
@@ -114,6 +114,24 @@ def refresh_months(
     table.replace_months(denormalize(prices.filter(in_months), printings, cards), months)
 
 
+def refresh_changed(
+    table: MonthPartitionedTable,
+    history: MonthPartitionedTable,
+    printings: DataFrame,
+    cards: DataFrame,
+    changes: MonthLog,
+) -> list[str]:
+    """Rebuild the months of the wide table that ``changes`` holds as pending; returns them.
+
+    Months replaced by a load that was stopped later are among them.
+    """
+    months = changes.pending()
+    prices = history.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
+    refresh_months(table, prices, printings, cards, months)
+    changes.note(months, refreshed=True)
+    return months
+
+
 def incremental_denormalized_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load saved replies into price history, then refresh the published wide table
     only in the months whose prices changed; returns the refreshed wide table."""
@@ -125,7 +143,7 @@ def incremental_denormalized_refresh(spark: SparkSession, base_dir: str) -> Data
     history.create(t.price_history)
     publish(spark, f"{root}/wide", history.read(), t.card_printing, t.card)
     wide = wide_table(spark, f"{root}/wide", denormalize(history.read(), t.card_printing, t.card))
-    months = load_replies_into(history, t.price_replies, only_changed=True)
-    changed = history.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
-    refresh_months(wide, changed, t.card_printing, t.card, months)
+    changes = MonthLog(spark, f"{root}/changed_months")
+    load_replies_into(history, t.price_replies, only_changed=True, changes=changes)
+    refresh_changed(wide, history, t.card_printing, t.card, changes)
     return wide.read()

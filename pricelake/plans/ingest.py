@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricelake.plans.replies import load_replies_into
 from pricelake.plans.worklist import null_id_items, request_batches, worklist
 from pricelake.sources.price_service import Transport, as_saved_replies, fetch_batches
-from pricelake.sources.price_store import MonthPartitionedTable, path_exists
+from pricelake.sources.price_store import MonthPartitionedTable, append_new, path_exists
 
 
 @dataclass
@@ -66,21 +66,23 @@ def ingest_prices(
     concurrency: int = 4,
     mode: str = "fail",
     null_id_report: str | None = None,
+    quarantine: str | None = None,
 ) -> IngestResult:
     """Backfill one year of Near Mint prices for the worklist into ``history``.
 
     Worklist rows with a NULL product id are reported (to ``null_id_report`` when
-    given) before any call; they cannot be requested.
+    given) before any call; they cannot be requested. Invalid points of the replies go to
+    ``quarantine``.
     """
     # The worklist needs a pass over the whole price history; compute it once.
     items = worklist(printings, history.read()).checkpoint()
     null_ids = null_id_items(items)
     if null_id_report:
-        null_ids.write.mode("overwrite").parquet(null_id_report)
+        append_new(null_ids, null_id_report, null_ids.columns)
     skipped = null_ids.count()
     run = int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1000)
     saved = fetch_replies(
         spark, printings, history.read(), transport, reply_log, batch_size, concurrency, run, items
     )
-    months = load_replies_into(history, saved, mode)
+    months = load_replies_into(history, saved, mode, quarantine=quarantine)
     return IngestResult(run_id=run, calls=saved.count(), months=months, null_id_items=skipped)

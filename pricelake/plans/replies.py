@@ -24,7 +24,7 @@ from pricelake.functions.values import epoch_to_date, to_price
 from pricelake.operators.keyed import last_per_key
 from pricelake.operators.merge import upsert_touched_months
 from pricelake.schemas import PRICE_HISTORY, PRICE_KEY
-from pricelake.sources.price_store import LoadInterrupted, MonthPartitionedTable
+from pricelake.sources.price_store import LoadInterrupted, MonthLog, MonthPartitionedTable, append_new
 from pricelake.session import work_dir
 from pricelake.sources.tables import Tables
 
@@ -63,6 +63,17 @@ def with_cut(calls: DataFrame) -> DataFrame:
     return calls.join(run_cuts(calls), "run_id", "left")
 
 
+def before_cut(rows: DataFrame, replies: DataFrame) -> DataFrame:
+    """Rows (with run_id and batch_no) of calls made before their run's first failed call.
+
+    The cut is a minimum over narrow columns, so calls saved twice don't change it.
+    """
+    kept = rows.join(run_cuts(replies), "run_id", "left").filter(
+        F.col("cut").isNull() | (F.col("batch_no") < F.col("cut"))
+    )
+    return kept.select(*rows.columns)
+
+
 def successful_prefix(replies: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct calls made before their run's first failed call."""
     cols = list(columns) if columns else replies.columns
@@ -144,9 +155,18 @@ FLAT_COLUMNS = [
 
 
 def prefix_points(replies: DataFrame) -> DataFrame:
-    """Flattened points of the calls kept by the successful prefix, with order columns."""
-    calls = successful_prefix(replies, ["run_started_at", "body"])
-    return flatten_points(calls, ["run_started_at", "run_id", "batch_no"])
+    """Flattened points of the calls kept by the successful prefix, with order columns.
+
+    Bodies are flattened where they are read, so only points are shuffled. A call saved
+    twice gives its points twice; where that matters, use ``distinct_points``.
+    """
+    points = flatten_points(replies, ["run_started_at", "run_id", "batch_no"])
+    return before_cut(points, replies)
+
+
+def distinct_points(points: DataFrame) -> DataFrame:
+    """One row per point of a call, however often the call was saved."""
+    return points.dropDuplicates(POINT_POSITION)
 
 
 def point_updates(points: DataFrame) -> DataFrame:
@@ -184,16 +204,22 @@ def load_replies_into(
     months_per_commit: int | None = None,
     stop_after_commits: int | None = None,
     only_changed: bool = False,
+    quarantine: str | None = None,
+    changes: MonthLog | None = None,
 ) -> list[str]:
     """Upsert the winning points of saved replies into a month-partitioned store.
 
     Returns the months rewritten; no valid points writes nothing. With
-    ``only_changed`` months whose rows would not change are left alone.
+    ``only_changed`` months whose rows would not change are left alone. Invalid points
+    are added with their reason to the table at ``quarantine``, once however often the
+    same replies are loaded. ``changes`` notes the months before any is replaced.
     """
     points = prefix_points(replies)
-    check_points(points, mode)
+    bad = check_points(points, mode)
+    if quarantine:
+        append_new(distinct_points(bad).select(*POINT_POSITION, "reason"), quarantine, POINT_POSITION)
     updates = point_updates(points).checkpoint()
-    return store.upsert(updates, months_per_commit, stop_after_commits, only_changed)
+    return store.upsert(updates, months_per_commit, stop_after_commits, only_changed, changes)
 
 
 def successful_reply_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,19 +229,16 @@ def successful_reply_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_price_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every successful saved reply flattened to one row per price point."""
-    # Copies saved twice are identical, so filtering before the de-duplication keeps
-    # the same calls and shuffles only the successful ones.
     successful = Tables(spark, base_dir).price_replies.filter(
         (F.col("status") == OK) & F.col("body").isNotNull()
     )
-    calls = distinct_calls(successful, ["status", "body"])
-    return flatten_points(calls).select(*FLAT_COLUMNS)
+    return distinct_points(flatten_points(successful).select(*FLAT_COLUMNS))
 
 
 def reply_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid points of the successful prefix, with the first rule each breaks."""
     points = prefix_points(Tables(spark, base_dir).price_replies)
-    return points.filter(~F.col("valid")).select(*POINT_POSITION, "reason")
+    return distinct_points(points.filter(~F.col("valid")).select(*POINT_POSITION, "reason"))
 
 
 def load_price_replies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,7 +258,8 @@ def price_as_known_at(
 
 def same_day_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price keys that received several valid points, with the price that wins."""
-    points = prefix_points(Tables(spark, base_dir).price_replies).filter(F.col("valid"))
+    valid = prefix_points(Tables(spark, base_dir).price_replies).filter(F.col("valid"))
+    points = distinct_points(valid.select(*PRICE_KEY, "price", *POINT_ORDER, "reply_id"))
     return (
         points.groupBy(*PRICE_KEY)
         .agg(
@@ -248,12 +272,12 @@ def same_day_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_items(calls: DataFrame) -> DataFrame:
     """Elements of each call's request array, with their 0-based position."""
+    carried = [c for c in ("reply_id", "run_id", "batch_no") if c in calls.columns]
     return calls.select(
-        "reply_id",
-        *[c for c in calls.columns if c in ("run_id",)],
+        *carried,
         F.posexplode(F.from_json("request", REQUEST_SCHEMA)).alias("item_pos", "_i"),
     ).select(
-        *[c for c in ("reply_id", "run_id") if c in calls.columns],
+        *carried,
         "item_pos",
         F.col("_i.tcgplayerId").alias("tcgplayer_id_text"),
         F.col("_i.printing").alias("printing"),
@@ -261,29 +285,22 @@ def request_items(calls: DataFrame) -> DataFrame:
 
 
 def unanswered(replies: DataFrame) -> DataFrame:
-    calls = successful_prefix(replies, ["request", "body"])
-    items = request_items(calls)
+    """Requested items of kept calls without a valid point of their product and, where the
+    item names one, their printing."""
+    items = before_cut(request_items(replies), replies).dropDuplicates(["reply_id", "item_pos"])
+    # A valid printing is one of a few labels, so the sets stay small.
     answered = (
-        flatten_points(calls)
+        flatten_points(replies)
         .filter(F.col("valid"))
-        .select("reply_id", F.col("id_text").alias("_id"), F.col("printing").alias("_printing"))
-        .distinct()
-    )
-    by_label = items.filter(F.col("printing").isNotNull()).join(
-        answered,
-        (items["reply_id"] == answered["reply_id"])
-        & (items["tcgplayer_id_text"] == answered["_id"])
-        & (items["printing"] == answered["_printing"]),
-        "left_anti",
+        .groupBy("reply_id", F.col("id_text").alias("tcgplayer_id_text"))
+        .agg(F.collect_set("printing").alias("_printings"))
     )
-    any_label = answered.select("reply_id", "_id").distinct()
-    unlabeled = items.filter(F.col("printing").isNull()).join(
-        any_label,
-        (items["reply_id"] == any_label["reply_id"]) & (items["tcgplayer_id_text"] == any_label["_id"]),
-        "left_anti",
+    missing = F.col("_printings").isNull() | ~F.array_contains("_printings", F.col("printing"))
+    return (
+        items.join(answered, ["reply_id", "tcgplayer_id_text"], "left")
+        .filter(missing)
+        .select("reply_id", "item_pos", "tcgplayer_id_text", "printing")
     )
-    cols = ["reply_id", "item_pos", "tcgplayer_id_text", "printing"]
-    return by_label.select(*cols).unionByName(unlabeled.select(*cols))
 
 
 def unanswered_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -379,7 +396,7 @@ def resume_price_load(
         )
     except LoadInterrupted:
         pass
-    load_replies_into(store, t.price_replies, "skip", months_per_commit)
+    load_replies_into(store, t.price_replies, "skip", months_per_commit, only_changed=True)
     return store.read()
 
 

@@ -13,13 +13,14 @@ time is assumed; replacement is atomic per month, not across months.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelake.operators.merge import upsert
+from pricelake.operators.merge import upsert, without_keys
 from pricelake.schemas import PRICE_HISTORY
 from pricelake.session import work_dir
 
@@ -43,6 +44,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Append ``rows`` to the Parquet table at ``path``, but for keys it already holds."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        rows = without_keys(rows, spark.read.schema(rows.schema).parquet(path), key)
+    rows.write.mode("append").parquet(path)
+
+
+class MonthLog:
+    """Months that changed in one table and still have to be refreshed in another.
+
+    Months are noted before they are replaced. If a load stops part-way, its next run finds
+    the replaced months unchanged, but they are still pending here.
+    """
+
+    SCHEMA = "month string, at long, refreshed boolean"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def note(self, months: Sequence[str], refreshed: bool = False) -> None:
+        """Add ``months`` as changed, or as refreshed since."""
+        if months:
+            rows = [(m, time.time_ns(), refreshed) for m in months]
+            self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+    def pending(self) -> list[str]:
+        """Months whose last note is a change; at most one value per calendar month."""
+        if not path_exists(self.spark, self.path):
+            return []
+        last = self.spark.read.schema(self.SCHEMA).parquet(self.path).groupBy("month").agg(F.max_by("refreshed", "at").alias("done"))
+        return sorted(r["month"] for r in last.filter("NOT done").collect())
+
+
 class MonthPartitionedTable:
     """A Parquet table partitioned by the month of a date column.
 
@@ -145,11 +181,13 @@ class MonthPartitionedTable:
         months_per_commit: int | None = None,
         stop_after_commits: int | None = None,
         only_changed: bool = False,
+        changes: MonthLog | None = None,
     ) -> list[str]:
         """Upsert one row per key; returns the months rewritten (none for no input).
 
         With ``only_changed`` the updates equal to the stored rows are dropped first,
         so only months whose content changes are rewritten and a rerun is a no-op.
+        ``changes`` notes the months before the first of them is replaced.
         """
         names = [f.name for f in self.schema.fields]
         updates = self.with_part(updates)
@@ -170,6 +208,8 @@ class MonthPartitionedTable:
                 return []
             current = current.filter(self.partition().isin(months))
         merged = upsert(current, updates.drop(MONTH), self.key)
+        if changes:
+            changes.note(months)
         self.replace_months(merged, months, months_per_commit, stop_after_commits)
         return months
 

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.keyed import last_per_key
 from pricelake.operators.merge import upsert
-from pricelake.plans.replies import POINT_ORDER, POINT_POSITION, prefix_points, runs_summary
+from pricelake.plans.replies import POINT_ORDER, POINT_POSITION, distinct_points, prefix_points, runs_summary
 from pricelake.plans.series import change_events, month_edges, moves_from_pairs, priced
 from pricelake.schemas import PRICE_HISTORY, PRICE_KEY, SERIES_KEY
 from pricelake.sources.price_store import MONTH, MonthPartitionedTable, delete_path
@@ -228,7 +228,7 @@ class ReplyLoadState:
         touched = self.log.epoch(epoch).select("run_id").distinct()
         calls = self.log.read(buckets).join(touched, "run_id", "left_semi")
         # Parsed once per micro-batch: the points feed several writes below.
-        points = prefix_points(calls).checkpoint()
+        points = distinct_points(prefix_points(calls)).checkpoint()
         valid = points.filter(F.col("valid")).select(*POINT_SCHEMA.names)
         invalid = points.filter(~F.col("valid")).select(*QUARANTINE_SCHEMA.names)
 

@@ -153,7 +153,11 @@ def test_catalog_load_is_rerunnable_and_fail_mode_writes_nothing(spark, small):
     first = catalog.load_catalog_files(
         spark, root, t.card_file_rows, t.printing_file_rows, mode="skip", quarantine_root=root + "/q"
     )
-    again = catalog.load_catalog_files(spark, root, t.card_file_rows, t.printing_file_rows, mode="skip")
+    rejected = spark.read.parquet(root + "/q/card").count()
+    again = catalog.load_catalog_files(
+        spark, root, t.card_file_rows, t.printing_file_rows, mode="skip", quarantine_root=root + "/q"
+    )
+    assert spark.read.parquet(root + "/q/card").count() == rejected > 0
     assert first["card"] > 0 and again == {"card": 0, "card_printing": 0}
     assert spark.read.parquet(f"{root}/card").count() == first["card"]
     assert spark.read.parquet(root + "/q/card").filter(F.col("reason").isNull()).count() == 0

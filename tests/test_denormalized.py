@@ -1,5 +1,6 @@
 """The wide price table: fan-out, dropped rows and the incremental refresh."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelake.plans import denormalized, replies
@@ -44,3 +45,24 @@ def test_second_load_changes_no_month(spark, small):
     first = replies.load_replies_into(store, t.price_replies, only_changed=True)
     assert first
     assert replies.load_replies_into(store, t.price_replies, only_changed=True) == []
+
+
+def test_stopped_load_still_refreshes_every_changed_month(spark, small):
+    from pricelake.session import work_dir
+    from pricelake.sources.price_store import LoadInterrupted, MonthLog, MonthPartitionedTable
+
+    t = Tables(spark, small)
+    root = work_dir(spark, "test-stopped-load")
+    history = MonthPartitionedTable(spark, f"{root}/price_history")
+    history.create(t.price_history)
+    denormalized.publish(spark, f"{root}/wide", history.read(), t.card_printing, t.card)
+    full = denormalized.denormalize(replies.load_price_replies(spark, small), t.card_printing, t.card)
+    wide = denormalized.wide_table(spark, f"{root}/wide", full)
+    changes = MonthLog(spark, f"{root}/changes")
+    with pytest.raises(LoadInterrupted):
+        replies.load_replies_into(history, t.price_replies, "skip", 2, 1, only_changed=True, changes=changes)
+    left = replies.load_replies_into(history, t.price_replies, only_changed=True, changes=changes)
+    refreshed = denormalized.refresh_changed(wide, history, t.card_printing, t.card, changes)
+    assert len(refreshed) == len(left) + 2
+    assert _rows(wide.read()) == _rows(full)
+    assert changes.pending() == []

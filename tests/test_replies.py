@@ -261,3 +261,25 @@ def test_known_at_uses_only_replies_saved_by_then(spark, small, tmp_path):
     want = python_load(str(folder))
     got = spark_table(replies.price_as_known_at(spark, small, at))
     assert got == want
+
+
+def test_invalid_points_are_set_aside_once(spark, small):
+    from pricelake.sources.tables import Tables
+
+    t = Tables(spark, small)
+    root = work_dir(spark, "test-quarantine")
+    store = MonthPartitionedTable(spark, root + "/price_history")
+    store.create(t.price_history)
+    for _ in range(2):
+        replies.load_replies_into(store, t.price_replies, only_changed=True, quarantine=root + "/bad")
+    bad = sorted(map(tuple, spark.read.parquet(root + "/bad").collect()))
+    assert bad and bad == sorted(map(tuple, replies.reply_quarantine(spark, small).collect()))
+
+
+def test_reply_bodies_are_not_shuffled(spark, small):
+    from pricelake.sources.tables import Tables
+
+    plan = replies.point_updates(replies.prefix_points(Tables(spark, small).price_replies))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    above_scans = text.split("Generate")[0]
+    assert "from_json" not in above_scans and "body" not in above_scans
