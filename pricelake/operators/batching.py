@@ -1,11 +1,8 @@
 """Exact, gap-free row numbering in a global order without a single-partition window.
 
-Rows are cut into ordered ranges of the leading order column (boundaries from
-approximate quantiles, so only a bounded number of values reach the driver). Each
-range is numbered by a window clustered on the range, which the hash
-repartitioning on the range already satisfies, and gets the row count of all
-earlier ranges as its offset. Rows with an equal leading value always share a range.
-The plan is deterministic, so a lost executor recomputes the same numbers.
+Rows are dealt into sorted ranges of the whole order, so equal leading values can fill
+several ranges and each range stays as small as any shuffle partition. A row's number is
+its place in its range plus the row count of the ranges before.
 """
 
 from __future__ import annotations
@@ -15,56 +12,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PLACE_BITS = 33  # of ``monotonically_increasing_id``: the place in the partition
 
-# Ranges are numbered by comparing with each boundary, so their count stays small;
-# each range is one window partition of about rows / MAX_RANGES rows.
-MAX_RANGES = 256
 
+def global_index(df: DataFrame, order: Sequence[Column], index_col: str = "index") -> DataFrame:
+    """Add ``index_col``: the 0-based position of each row in ``order``, a total order of the rows.
 
-def _range_of(c: Column, bounds: Sequence[float]) -> Column:
-    expr = F.lit(0)
-    for b in bounds:
-        expr = expr + F.when(c > F.lit(b), 1).otherwise(0)
-    return expr
-
-
-def global_index(
-    df: DataFrame,
-    lead: str,
-    order: Sequence[Column],
-    ranges: int | None = None,
-    index_col: str = "index",
-) -> DataFrame:
-    """Add ``index_col``: the 0-based position of each row in ``order``.
-
-    ``lead`` is the first (numeric, non-null) order column; ``order`` must be a total
-    order of the rows.
+    Range boundaries come from a first look at the rows, so they are checkpointed before;
+    the sorted ranges are too, which keeps the numbers if an executor is lost.
     """
-    spark = df.sparkSession
-    n = ranges or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-    # Read twice below (range bounds, then numbering): materialize the input once
-    # instead of recomputing its whole plan.
-    df = df.checkpoint()
-    bounds = sorted(set(df.approxQuantile(lead, [i / n for i in range(1, n)], 0.001))) if n > 1 else []
-    ranged = df.withColumn("_range", _range_of(F.col(lead), bounds)).repartition(n, "_range")
-    numbered = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    ranged = df.checkpoint().repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    place = F.monotonically_increasing_id()
+    placed = ranged.withColumn("_place", place).select(
+        *df.columns,
+        F.shiftright("_place", PLACE_BITS).alias("_range"),
+        F.col("_place").bitwiseAND((1 << PLACE_BITS) - 1).alias("_place"),
+    )
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy("_range")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     )
-    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_range", "_offset")
-    # One row per range: bounded by ``ranges``, safe to broadcast.
+    # One row per partition, so the window and the broadcast stay small.
     return (
-        numbered.join(F.broadcast(offsets), "_range")
-        .withColumn(index_col, (F.col("_local") + F.col("_offset")).cast("bigint"))
-        .drop("_range", "_local", "_offset")
+        placed.join(F.broadcast(offsets), "_range")
+        .withColumn(index_col, F.col("_place") + F.col("_offset"))
+        .drop("_range", "_place", "_offset")
     )
 
 

@@ -10,7 +10,7 @@ changed (first write wins), so a rerun adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.text import bool_word, null_tokens, number, split_list, text_length
@@ -254,6 +254,33 @@ def unknown_card_keys(printing_rows: DataFrame, cards: DataFrame, card_rows: Dat
     return refs.join(known, refs["card_unique_id"] == known["unique_id"], "left_anti")
 
 
+def content_versions(stored_cards: DataFrame, card_rows: DataFrame) -> DataFrame:
+    """Every version of each card's content: the stored row first, then valid delivered rows
+    in (file_name, line_no) order. Rows that repeat the content before them start none."""
+    content = F.struct(*(c for c in CARD.columns if c != "unique_id"))
+    delivered = typed_card_rows(card_rows).filter(F.size("violations") == 0).drop("violations")
+    states = stored_cards.select(*CARD.columns).unionByName(delivered, allowMissingColumns=True)
+    in_order = Window.partitionBy("unique_id").orderBy(F.asc_nulls_first("file_name"), "line_no")
+    starts = (
+        states.withColumn("_before", F.lag(content).over(in_order))
+        .filter(~content.eqNullSafe(F.col("_before")))
+        .drop("_before")
+    )
+    return starts.select(
+        "unique_id",
+        F.row_number().over(in_order).alias("version"),
+        *(c for c in CARD.columns if c != "unique_id"),
+        *LINE,
+        F.lead(F.lit(False), 1, True).over(in_order).alias("current"),
+    )
+
+
+def card_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history of every card, with the corrections that loads never apply to stored cards."""
+    t = Tables(spark, base_dir)
+    return content_versions(t.card, t.card_file_rows)
+
+
 def printing_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered corrections of stored printings that insert-if-absent never applies."""
     t = Tables(spark, base_dir)

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.finishes import label_finish
@@ -23,6 +24,7 @@ from pricelake.functions.text import number
 from pricelake.functions.values import epoch_to_date, to_price
 from pricelake.operators.keyed import last_per_key
 from pricelake.operators.merge import upsert_touched_months
+from pricelake.plans.series import outliers
 from pricelake.schemas import PRICE_HISTORY, PRICE_KEY
 from pricelake.sources.price_store import LoadInterrupted, MonthLog, MonthPartitionedTable, append_new
 from pricelake.session import work_dir
@@ -247,6 +249,43 @@ def load_price_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     return history_after_replies(t.price_history, t.price_replies)
 
 
+def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshots far from their series' rolling median once the saved replies are loaded."""
+    return outliers(load_price_replies(spark, base_dir))
+
+
+def load_delta(history: DataFrame, replies: DataFrame) -> DataFrame:
+    """What loading ``replies`` inserts into and updates in ``history``, with the call of each change.
+
+    Points that repeat the stored price, and points that a later one overrides, are no change.
+    """
+    valid = prefix_points(replies).filter("valid").select(*PRICE_KEY, "price", "reply_id", *POINT_ORDER)
+    won = last_per_key(valid, PRICE_KEY, POINT_ORDER).select(*PRICE_KEY, F.col("price").alias("new_price"), "reply_id")
+    stored = history.select(*(F.col(c).alias(f"_{c}") for c in PRICE_KEY), F.col("price").alias("old_price"))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PRICE_KEY))
+    is_new = F.col("_snapshot_date").isNull()  # never null in the table
+    return (
+        won.join(stored, same, "left")
+        .filter(is_new | ~F.col("old_price").eqNullSafe(F.col("new_price")))
+        .select(*PRICE_KEY, F.when(is_new, "insert").otherwise("update").alias("change"), "old_price", "new_price", "reply_id")
+    )
+
+
+def apply_delta(history: DataFrame, delta: DataFrame) -> DataFrame:
+    """A copy of price history after the changes of ``load_delta``; applying them again changes nothing."""
+    updates = delta.select(*PRICE_KEY, F.col("new_price").alias("price"))
+    return upsert_touched_months(history.select(*PRICE_HISTORY.columns), updates, PRICE_KEY)
+
+
+def price_load_delta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The changes of the reply load, written to the shared folder for copies of the table to apply."""
+    t = Tables(spark, base_dir)
+    delta = load_delta(t.price_history, t.price_replies)
+    path = work_dir(spark, "price-delta")
+    delta.write.parquet(path)
+    return spark.read.schema(delta.schema).parquet(path)
+
+
 def price_as_known_at(
     spark: SparkSession, base_dir: str, at: _dt.datetime = DEFAULT_KNOWN_AT
 ) -> DataFrame:

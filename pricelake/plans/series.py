@@ -155,6 +155,26 @@ def rolling_week(prices: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def outliers(prices: DataFrame, days: int = 7, factor: int = 2) -> DataFrame:
+    """Priced snapshots more than ``factor`` times above or below the median of their
+    series within ``days`` days on either side, where that window holds 3 prices or more.
+
+    A window holds at most one price for each of its days. Limits are compared in decimals.
+    """
+    near = Window.partitionBy(*SERIES_KEY).orderBy(F.unix_date("snapshot_date")).rangeBetween(-days, days)
+    windows = priced(prices).select(
+        *SERIES_KEY, "snapshot_date", "price", F.sort_array(F.collect_list("price").over(near)).alias("_near")
+    )
+    n = F.size("_near")
+    middle = F.get("_near", F.floor((n - 1) / 2).cast("int")) + F.get("_near", F.floor(n / 2).cast("int"))
+    far = (2 * F.col("price") > factor * F.col("_twice")) | (2 * factor * F.col("price") < F.col("_twice"))
+    return (
+        windows.withColumn("_twice", middle)
+        .filter((n >= 3) & far)
+        .select(*SERIES_KEY, "snapshot_date", "price", (F.col("_twice").cast("double") / 2).alias("median"), n.alias("points"))
+    )
+
+
 def intervals(prices: DataFrame) -> DataFrame:
     """Runs of consecutive snapshots with an equal price (NULL equal to NULL)."""
     w = _series_window()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.finishes import FINISH_LABELS, finish_label, finish_rank
@@ -158,19 +158,17 @@ def null_id_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def request_batches(
-    items: DataFrame, n: int = 10, labels: dict[str, str] = FINISH_LABELS
+    items: DataFrame, n: int = 10, labels: dict[str, str] = FINISH_LABELS, first_by: Sequence[Column] = ()
 ) -> DataFrame:
     """Ordered request batches of ``n`` items as JSON request bodies.
 
-    Items are ordered by id, then finish with NULL last, numbered exactly across
-    partitions, and grouped ``n`` per batch; a batch never holds more than ``n``
+    Items are ordered by ``first_by``, id, then finish with NULL last, numbered exactly
+    across partitions, and grouped ``n`` per batch; a batch never holds more than ``n``
     items, so collecting one batch is bounded.
     """
     sendable = items.filter(F.col("tcgplayer_id").isNotNull())
     indexed = global_index(
-        sendable,
-        "tcgplayer_id",
-        [F.col("tcgplayer_id").asc(), F.col("foiling").asc_nulls_last()],
+        sendable, [*first_by, F.col("tcgplayer_id").asc(), F.col("foiling").asc_nulls_last()]
     )
     item = F.struct(
         id_to_text(F.col("tcgplayer_id")).alias("tcgplayerId"),
@@ -199,6 +197,31 @@ def price_request_batches(spark: SparkSession, base_dir: str, n: int = 10) -> Da
     return request_batches(worklist(t.card_printing, t.price_history), n)
 
 
+def aging_pairs(printings: DataFrame, prices: DataFrame, days: int = 7) -> DataFrame:
+    """Requestable pairs of the catalog that have prices, but no Near Mint snapshot of the
+    last ``days`` days of the table; ``latest`` is their last one, if any."""
+    near_mint_day = F.when(F.col("condition") == REQUEST_CONDITION, F.col("snapshot_date"))
+    latest = (
+        prices.filter(F.col("foiling").isin(list(FINISH_LABELS)))
+        .groupBy("tcgplayer_id", "foiling")
+        .agg(F.max(near_mint_day).alias("latest"))
+    )
+    newest = prices.select(F.max("snapshot_date")).scalar()
+    due = latest.filter(F.col("latest").isNull() | (F.col("latest") < F.date_sub(newest, days)))
+    return due.join(printings.select("tcgplayer_id", "foiling"), ["tcgplayer_id", "foiling"], "left_semi")
+
+
+def price_refresh_requests(spark: SparkSession, base_dir: str, days: int = 7, n: int = 10) -> DataFrame:
+    """Requests that renew aging prices, those without a Near Mint price and the oldest first.
+
+    The worklist holds only pairs that never had a price, so without these requests a
+    price stays as it was on the day of its backfill.
+    """
+    t = Tables(spark, base_dir)
+    due = aging_pairs(t.card_printing, t.price_history, days)
+    return request_batches(due, n, first_by=[F.col("latest").asc_nulls_first()])
+
+
 BEST_FINISH_PRINTINGS_SQL = """
 WITH r AS (
   SELECT unique_id, card_id, foiling,

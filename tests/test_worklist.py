@@ -100,7 +100,7 @@ def test_worklist_equals_sql_not_in(spark, request, which):
 
 def test_global_index_is_dense_and_ordered(spark):
     df = spark.range(0, 2000).select((F.col("id") % 97 * 1.0).alias("a"), F.col("id").alias("b"))
-    rows = global_index(df, "a", [F.col("a"), F.col("b")], ranges=7).collect()
+    rows = global_index(df, [F.col("a"), F.col("b")]).collect()
     ordered = sorted(rows, key=lambda r: (r.a, r.b))
     assert [r["index"] for r in ordered] == list(range(2000))
 
