@@ -60,17 +60,13 @@ def moves_from_pairs(pairs: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Keep consecutive (prev_price, price) pairs whose relative change reaches the
     threshold, and add ``change``.
 
-    Exact decimal arithmetic decides the threshold: a move from 1.00 to 1.20 is
-    exactly 20%, although the same ratio in floating point is 0.19999999999999996.
+    Decimals are compared without dividing, so the threshold is exact: a move from 1.00
+    to 1.20 is a fifth, although the same ratio in floating point is 0.19999999999999996.
     """
-    exact = F.col("price") / F.col("prev_price") - F.lit(1)
-    return (
-        pairs.filter(F.col("prev_price").isNotNull() & (F.col("prev_price") != 0))
-        .withColumn("_exact", exact)
-        .filter(F.abs(F.col("_exact")) >= F.lit(Decimal(str(threshold))))
-        .withColumn("change", F.col("_exact").cast("double"))
-        .drop("_exact")
-    )
+    size = F.abs(F.col("price") - F.col("prev_price"))
+    return pairs.filter(
+        (F.col("prev_price") != 0) & (size >= F.lit(Decimal(str(threshold))) * F.abs("prev_price"))
+    ).withColumn("change", (F.col("price") / F.col("prev_price") - 1).cast("double"))
 
 
 def month_edges(prices: DataFrame) -> DataFrame:
