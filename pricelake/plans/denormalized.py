@@ -91,7 +91,7 @@ def publish(spark: SparkSession, path: str, prices: DataFrame, printings: DataFr
     """Replace the published wide table in full."""
     rows = denormalize(prices, printings, cards)
     table = wide_table(spark, path, rows)
-    table.with_part(rows).write.mode("overwrite").partitionBy("snapshot_month").parquet(path)
+    table.arranged(rows).write.mode("overwrite").partitionBy("snapshot_month").parquet(path)
 
 
 def refresh_months(

@@ -106,6 +106,11 @@ class MonthPartitionedTable:
     def with_part(self, df: DataFrame) -> DataFrame:
         return df.select(*[f.name for f in self.schema.fields]).withColumn(MONTH, self.partition())
 
+    def arranged(self, df: DataFrame) -> DataFrame:
+        """``df`` ready to be written: rows of a month lie together, so that a month has few
+        files however many tasks write; Spark splits months above its advisory size."""
+        return self.with_part(df).hint("rebalance", F.col(MONTH))
+
     @property
     def stored_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(MONTH, T.StringType())])
@@ -123,7 +128,7 @@ class MonthPartitionedTable:
             return
         rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
         (
-            self.with_part(rows)
+            self.arranged(rows)
             .write.mode("append")
             .partitionBy(MONTH)
             .parquet(self.path)
@@ -147,7 +152,7 @@ class MonthPartitionedTable:
         if not months:
             return
         stage = work_dir(self.spark, "stage")
-        self.with_part(rows).write.partitionBy(MONTH).parquet(stage)
+        self.arranged(rows).write.partitionBy(MONTH).parquet(stage)
         staged = self.spark.read.schema(self.stored_schema).parquet(stage)
         present = {r[0] for r in staged.select(MONTH).distinct().collect()}
         ordered = sorted(months)

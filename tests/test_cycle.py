@@ -14,19 +14,19 @@ def test_changes_are_counted_by_key_with_nulls_equal(spark):
     assert tuple(cycle.table_changes("t", before.limit(0), after, ["k"]).first()) == ("t", 0, 4, 0, 0, 4)
 
 
-def test_cycle_loads_everything_once(spark, odd):
-    t = Tables(spark, odd)
-    rows = {r.table_name: r for r in cycle.refresh_warehouse(spark, odd).collect()}
+def test_cycle_loads_everything_once(spark, small):
+    t = Tables(spark, small)
+    rows = {r.table_name: r for r in cycle.refresh_warehouse(spark, small).collect()}
     for r in rows.values():
         assert r.rows_after == r.rows_before + r.added - r.removed
         assert r.removed == 0 or r.table_name == "price_worklist"
     assert rows["card"].changed == rows["card_printing"].changed == 0
-    assert rows["card"].rows_after == catalog.ingest_card_file(spark, odd).count()
-    loaded = replies.load_price_replies(spark, odd)
+    assert rows["card"].rows_after == catalog.ingest_card_file(spark, small).count()
+    loaded = replies.load_price_replies(spark, small)
     assert rows["price_history"].rows_after == loaded.count()
-    delta = {r.change: r["count"] for r in replies.price_load_delta(spark, odd).groupBy("change").count().collect()}
+    delta = {r.change: r["count"] for r in replies.price_load_delta(spark, small).groupBy("change").count().collect()}
     assert (rows["price_history"].added, rows["price_history"].changed) == (delta["insert"], delta["update"])
-    printings = catalog.ingest_printing_file(spark, odd)
+    printings = catalog.ingest_printing_file(spark, small)
     assert rows["price_worklist"].rows_after == worklist.worklist(printings, loaded).count()
 
     root = work_dir(spark, "two-cycles")

@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pricelake.session import work_dir
+from pricelake.sources.price_store import MonthPartitionedTable
 from pricelake.functions.text import number
 from pricelake.operators.merge import upsert
 from pricelake.schemas import CARD
@@ -52,3 +54,15 @@ def test_reply_ids_of_long_runs_do_not_meet(spark):
     first = [r.reply_id for r in as_saved_replies(fetched, 7, started).collect()]
     second = [r.reply_id for r in as_saved_replies(fetched, 8, started, max(first)).collect()]
     assert len({*first, *second}) == 4 and min(second) > max(first)
+
+
+def test_files_of_a_month_do_not_grow_with_the_tasks(spark):
+    rows = spark.range(4000).selectExpr(
+        "CAST(id AS double) AS tcgplayer_id", "'S' AS foiling", "'Near Mint' AS condition",
+        "date_add(DATE'2025-01-01', CAST(id % 59 AS int)) AS snapshot_date", "CAST(1 AS decimal(10,2)) AS price",
+    )
+    for tasks in (2, 40):
+        store = MonthPartitionedTable(spark, work_dir(spark, "files"))
+        store.create(rows.repartition(tasks))
+        assert len(store.read().inputFiles()) == 2
+        assert store.read().count() == 4000
