@@ -1,7 +1,8 @@
 """Finds known licences by the digest of their canonical text.
 
 Two copies of a licence differ in case, line breaks, punctuation, spelling and the
-copyright line. All of these are taken out before hashing, so that a licence is found with
+copyright line, notices in the words before the licence's name, and some licences name their
+owner in the text. All of these are taken out before hashing, so that a licence is found with
 one equi-join on digests. Looked up are the whole text of a document and each of its lines,
 which finds notices and licences written on one line inside other text.
 """
@@ -11,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.llm.license_texts import full_texts, known_texts
 from pricelake.sources.tables import Tables
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\s+)?(?:\(c\)|©|copyright)\s*(?:\(c\)|©)?\s*(?:\d{4}|<year>|\[year\]).*$|^\s*all rights reserved\.?\s*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\s+)?(?:\(c\)|©|copyright)\s*(?:\(c\)|©)?\s*(?:\d{4}|<year>|\[year\]|\[yyyy\]|\{yyyy\}).*$|^\s*all rights reserved\.?\s*$"
 # Spellings with the same meaning in licences: each is replaced by the other.
 SPELLINGS = {
     "licence": "license",
@@ -25,6 +27,14 @@ SPELLINGS = {
     "organisation": "organization",
     "whilst": "while",
 }
+# Ways to say that what follows is the licence.
+LEAD_IN = (
+    r"^(?:(?:(?:this|the|these|all) (?:\p{L}+ ){1,3}?(?:is|are) )?(?:made )?"
+    r"(?:licensed|released|distributed|available|published|provided) under |(?:spdx )?license (?:identifier )?(?:is )?(?=\p{L}))"
+    r"(?:the terms of )?(?:the )?"
+)
+# Where a licence text names its owner: the words around the name.
+OWNERS = (("in no event shall", "be liable"), ("software is provided by", "as is"), ("neither the name of", "nor the names of"))
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -45,34 +55,23 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-# Licence texts and the notices that name a licence, by SPDX id.
-KNOWN = (
-    ("MIT", MIT),
-    ("MIT", "MIT License\n" + MIT),
-    ("ISC", ISC),
-    ("ISC", "ISC License\n" + ISC),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Released under CC0 1.0."),
-)
-
 
 def canonical(text: Column) -> Column:
-    """The words of a licence text in lower case, without copyright lines, in one spelling."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
+    """The words of a licence text in lower case, without copyright lines and owners, in one spelling."""
+    lower = F.lower(text)
+    for digit in "0123":  # GPLv2+
+        lower = F.replace(lower, F.lit(f"{digit}+"), F.lit(f"{digit} or later "))
+    words = F.regexp_replace(F.regexp_replace(lower, COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
     for spelling, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(usual))
-    return F.trim(words)
+    for before, after in OWNERS:
+        words = F.regexp_replace(words, f"{before} .{{1,200}}? {after}", f"{before} {after}")
+    return F.regexp_replace(F.trim(words), LEAD_IN, "licensed under ")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(KNOWN), "license string, text string")
+    """(license, text) of the common licences: full texts and the notices that name them."""
+    return spark.createDataFrame(known_texts([("MIT", MIT), ("ISC", ISC), *full_texts()]), "license string, text string")
 
 
 def find_licenses(df: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -82,7 +81,8 @@ def find_licenses(df: DataFrame, known: DataFrame, id_col: str = "doc_id", text_
     rows match alike. Spark sends ``known`` to all tasks if it is small and shuffles
     digests (never texts) if it isn't.
     """
-    digest = F.sha2(canonical(F.col("unit")), 256)
+    # Never null, or Spark computes it once more to filter nulls before the join.
+    digest = F.coalesce(F.sha2(canonical(F.col("unit")), 256), F.lit(""))
     looked_up = (
         known.select("license", F.col("text").alias("unit"))
         .filter(canonical(F.col("unit")) != "")
@@ -96,4 +96,4 @@ def find_licenses(df: DataFrame, known: DataFrame, id_col: str = "doc_id", text_
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every licence found in the documents."""
-    return find_licenses(Tables(spark, base_dir).documents.select("doc_id", "text"), known_licenses(spark))
+    return find_licenses(Tables(spark, base_dir).documents.select("doc_id", "text"), F.broadcast(known_licenses(spark)))

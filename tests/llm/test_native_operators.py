@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from pricelake.llm.license_scan import MIT, find_licenses, known_licenses
+from pricelake.llm.license_texts import full_texts
 from pricelake.llm.line_dedup import document_lines, drop_shared_lines
 from pricelake.llm.source_mixture import copy_numbers, mix, mixed_documents
 
@@ -78,3 +79,35 @@ def test_licenses(spark):
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("license", F.lit("same name"))
     got = {tuple(r) for r in find_licenses(df, known_licenses(spark)).collect()}
     assert got == {(1, 0, "MIT"), (2, 2, "MIT"), (6, 0, "CC-BY-NC-4.0"), (6, 1, "CC-BY-NC-4.0")}
+
+
+def licenses_of(spark, texts):
+    """The licences found in each whole text."""
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_licenses(df, F.broadcast(known_licenses(spark))).filter("line = 0").collect()
+    return [{r.license for r in found if r.doc_id == i} for i in range(len(texts))]
+
+
+def test_full_texts_of_common_licenses(spark):
+    texts = dict(full_texts())
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "Unlicense"} <= set(texts)
+    assert licenses_of(spark, texts.values()) == [{spdx} for spdx in texts]
+    owned = texts["BSD-3-Clause"].replace("the University", "Some Company").replace("THE REGENTS", "SOME COMPANY")
+    without_appendix = texts["Apache-2.0"].split("APPENDIX")[0]
+    old_address = texts["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor", "59 Temple Place, Suite 330").replace("02110-1301", "02111-1307")
+    got = licenses_of(spark, ["BSD 3-Clause License\n\n" + owned, without_appendix, old_address])
+    assert got == [{"BSD-3-Clause"}, {"Apache-2.0"}, {"GPL-2.0-only"}]
+
+
+def test_notices_in_other_words(spark):
+    notices = {
+        "BSD 3-Clause License": "BSD-3-Clause",
+        "Apache License 2.0": "Apache-2.0",
+        "This project is released under the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "GPLv2": "GPL-2.0-only",
+        "GPLv2+": "GPL-2.0-or-later",
+        "Licensed under the GNU Lesser General Public License, version 3 or later": "LGPL-3.0-or-later",
+    }
+    assert licenses_of(spark, notices) == [{spdx} for spdx in notices.values()]
+    assert licenses_of(spark, ["MIT", "License", "This work is not licensed under the MIT License."]) == [set()] * 3
