@@ -1,7 +1,7 @@
 """Finds known licences by the digest of their canonical text.
 
 Two copies of a licence differ in case, line breaks, punctuation, spelling and the
-copyright line, notices in the words before the licence's name, and some licences name their
+copyright statement, notices in the words before the licence's name, and some licences name their
 owner in the text. All of these are taken out before hashing, so that a licence is found with
 one equi-join on digests. Looked up are the whole text of a document and each of its lines,
 which finds notices and licences written on one line inside other text.
@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 from pricelake.llm.license_texts import full_texts, known_texts
 from pricelake.sources.tables import Tables
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\s+)?(?:\(c\)|©|copyright)\s*(?:\(c\)|©)?\s*(?:\d{4}|<year>|\[year\]|\[yyyy\]|\{yyyy\}).*$|^\s*all rights reserved\.?\s*$"
+YEAR = r"(?:\d{4}|<year>|\[year\]|\[yyyy\]|\{yyyy\})"
+# What follows a copyright statement on its line, if a licence does.
+OPENING = (
+    r"\b(?:permission (?:is |to )|redistribution and use|(?:every|any)one is |this (?:\p{L}+ ){1,3}is |"
+    r"(?:licensed|released|distributed|available|published|provided) under |spdx-|licen[sc]e:|"
+    r"(?:the )?(?:mit|isc|bsd|\d-clause bsd|apache|zlib|boost software|mozilla public|eclipse public) licen[sc]e|"
+    r"(?:gnu )?(?:lesser |affero )?general public licen[sc]e|creative commons |cc[ -]by|cc0)"
+)
+# A copyright statement ends where a licence opens, else at the full stop before words on a licence, else with its line.
+COPYRIGHT = (
+    rf"(?:copyright\s*(?:\(c\)|©)(?:\s*{YEAR})?|(?:\(c\)|©|copyright)\s*(?:\(c\)|©|copyright)?\s*{YEAR})"
+    rf"(?:[^\n]{{0,300}}?(?={OPENING})|[^\n]{{0,300}}?(?<!\b\p{{L}})\.\s(?=[^\n]{{0,200}}licen[sc]e)|[^\n]*)|\ball rights reserved\b"
+)
 # Spellings with the same meaning in licences: each is replaced by the other.
 SPELLINGS = {
     "licence": "license",
@@ -57,11 +69,11 @@ PERFORMANCE OF THIS SOFTWARE."""
 
 
 def canonical(text: Column) -> Column:
-    """The words of a licence text in lower case, without copyright lines and owners, in one spelling."""
+    """The words of a licence text in lower case, without copyright statements and owners, in one spelling."""
     lower = F.lower(text)
     for digit in "0123":  # GPLv2+
         lower = F.replace(lower, F.lit(f"{digit}+"), F.lit(f"{digit} or later "))
-    words = F.regexp_replace(F.regexp_replace(lower, COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
+    words = F.regexp_replace(F.regexp_replace(lower, COPYRIGHT, " "), r"[^\p{L}\p{N}]+", " ")
     for spelling, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(usual))
     for before, after in OWNERS:

@@ -111,3 +111,18 @@ def test_notices_in_other_words(spark):
     }
     assert licenses_of(spark, notices) == [{spdx} for spdx in notices.values()]
     assert licenses_of(spark, ["MIT", "License", "This work is not licensed under the MIT License."]) == [set()] * 3
+
+
+def test_licenses_on_the_line_of_a_copyright_statement(spark):
+    # The owners are made up.
+    one_line = " ".join(MIT.split())
+    texts = [
+        "(c) 2021 Acme. Licensed under the MIT License.",
+        "Copyright (c) 2019 Someone " + one_line,
+        "MIT License Copyright (c) 2019 J. Smith, Acme Inc. All rights reserved. " + one_line,
+        "Released under the MIT License. Copyright 2020 Acme",
+    ]
+    assert licenses_of(spark, texts) == [{"MIT"}] * 4
+    known = spark.createDataFrame([("Acme-1", "Acme Licence, first edition")], "license string, text string")
+    df = spark.createDataFrame([(1, "© 2020 J. Acme. Acme Licence, first edition.")], "doc_id long, text string")
+    assert {r.license for r in find_licenses(df, known).collect()} == {"Acme-1"}
