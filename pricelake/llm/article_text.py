@@ -43,7 +43,8 @@ class PageTree(HTMLParser):
         self.linked = [0]
         self.open = [0]
         self.run = -1  # the run of text that goes on, if any
-        self.hidden: list[str] = []
+        self.hidden: list[str] = []  # an unseen element and the open elements inside it
+        self.inline: Counter[str] = Counter()  # open elements that are neither blocks nor unseen
         self.in_link = False
         self.feed(html)
         self.close()
@@ -61,13 +62,15 @@ class PageTree(HTMLParser):
                 self.handle_data(" ")
             return
         if tag in UNSEEN or self.hidden:
-            if tag in UNSEEN and (tag != "head" or not self.hidden):
-                self.hidden.append(tag)
             if tag != "body":
+                if tag != "head" or not self.hidden:
+                    self.hidden.append(tag)
                 return
             self.hidden.clear()  # an unclosed head
         if tag == "a":
             self.in_link = True
+        if tag not in BLOCKS:
+            self.inline[tag] += 1
         if tag not in BLOCKS or tag in ("html", "body"):
             return
         self.run = -1
@@ -81,12 +84,19 @@ class PageTree(HTMLParser):
         self.open.append(self._add(tag, tuple(dict.fromkeys(NAMES.findall(names))), found.get("data-article"), None))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag) :]
+        if tag in self.hidden:
+            # Unseen elements end with all of their kind inside them, others by themselves.
+            last = len(self.hidden) - 1 - self.hidden[::-1].index(tag)
+            del self.hidden[self.hidden.index(tag) if tag in UNSEEN else last :]
             return
+        if self.hidden:
+            if not self.inline[tag] and tag not in (self.tag[i] for i in self.open[1:]):
+                return
+            self.hidden.clear()  # never closed, but an element around it ends
         if tag == "a":
             self.in_link = False
+        if self.inline[tag]:
+            self.inline[tag] -= 1
         if tag in BLOCKS:
             self.run = -1
             for depth in range(len(self.open) - 1, 0, -1):

@@ -56,3 +56,14 @@ def test_odd_pages(spark):
     df = spark.createDataFrame(rows, "id int, html string")
     got = {r.id: r.t for r in df.select("id", article_text(F.col("html"), ArticleModel(labelled_pages(50))).alias("t")).collect()}
     assert [got[i] for i in (1, 2, 4)] == ["", "", ""] and got[5] == long.strip()
+
+
+def test_unseen_elements_that_are_never_closed():
+    def seen(page):
+        return ["".join(x).strip() for x in PageTree(page).text if x]
+
+    for tag in ("button", "select", "svg", "object", "noscript"):
+        assert seen(f"<nav><{tag}>Menu</nav><article><p>Some words.</p></article>") == ["Some words."]
+        assert seen(f"<article><a href='/'><{tag}>Icon</a><p>Some words.</p></article>") == ["Some words."]
+        # End tags of elements inside it, or of none, end nothing.
+        assert seen(f"<div><{tag}><div>a</div>b</i>c</{tag}>Some words.</div>") == ["Some words."]
