@@ -3,9 +3,9 @@
 A phrase can only be frequent if the phrases it contains are. A sample of the texts proposes
 frequent phrases. One pass over all texts then counts them exactly, together with their
 negative border: phrases that weren't proposed although everything inside them was. If part
-of the border turns out frequent, the sample was wrong there, and a further pass counts what
-could now be frequent too, until nothing is left to count. The sample saves work; it never
-changes a result.
+of the border turns out frequent, the sample was wrong there, and a further pass counts every
+phrase that could now be frequent too. What it hasn't seen counted it takes for frequent, so
+nothing is left to count after it. The sample saves work; it never changes a result.
 
 Tasks must know which phrases are proposed. They get a bitmap of a fixed size, whatever the
 size of the corpus. Two phrases can share a bit; then a phrase is counted in vain, but none
@@ -15,9 +15,9 @@ is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -34,6 +34,7 @@ TOP = 2000
 REDUNDANT = 80  # per cent of a phrase's occurrences that lie inside one longer phrase
 SAMPLED = 0.1  # share of the texts that proposes phrases
 BITS = 1 << 27  # size of the bitmap of proposed phrases: 16 MB
+PAGE = 1 << 19  # bits of it put together by one task
 CHUNK = 1 << 22  # bytes of text counted at once
 END = b"\xff"  # stands for the end of a piece; never part of UTF-8 text
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -80,7 +81,7 @@ def proposed(bitmap: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
     if bitmap is None:
         return np.ones(len(codes), bool)
     at = codes & np.uint64(BITS - 1)
-    return (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def count_phrases(
@@ -89,11 +90,12 @@ def count_phrases(
     """(size, codes, starts, counts) of the phrases to count, by number of words.
 
     These are the phrases whose two parts, without the last and without the first word, are
-    in ``bitmap``. Those that the pass before counted by its bitmap ``earlier`` are left out.
-    ``starts`` says where in ``words`` each phrase occurs first.
+    in ``bitmap``. With ``earlier``, the bitmap of the pass before, phrases which that pass
+    counted are left out, and parts which it didn't count pass for frequent. ``starts`` says
+    where in ``words`` each phrase occurs first.
     """
-    numbers: dict[bytes, int] = {END: 0}
-    ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+    numbers = {w: i for i, w in enumerate(dict.fromkeys([END, *words]))}
+    ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
     starts = np.flatnonzero(ids)
     keys = ids[starts]
@@ -116,10 +118,11 @@ def count_phrases(
         starts = starts[here[starts + 1] >= 0]
         left, right = here[starts], here[starts + 1]
         now = proposed(bitmap, codes)
-        both = now[left] & now[right]
         if earlier is not None:
+            now |= ~done[at]
             then = done[at] & proposed(earlier, codes)
             done[starts] = then[left] & then[right]
+        both = now[left] & now[right]
         starts = starts[both]
         keys = left[both] * len(numbers) + ids[starts + size]
         which_before, codes_before = here, codes
@@ -135,7 +138,7 @@ def _chunks_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str
                 yield lang.as_py(), words, repeated
 
 
-def _counted(texts: DataFrame, bitmap: Broadcast, earlier: Broadcast | None) -> DataFrame:
+def _counted(texts: DataFrame, bitmap: Broadcast, earlier: Broadcast | None = None) -> DataFrame:
     """(lang, size, code, phrase, n) of texts (lang, text), several for a phrase."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,14 +164,19 @@ def _sampled(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def _bitmap(codes: DataFrame, earlier: np.ndarray | None = None) -> np.ndarray:
-    """The bitmap of all ``code`` values; at most BITS / 64 rows reach the driver."""
-    at = F.col("code").bitwiseAND(F.lit(BITS - 1))
-    words = codes.select(F.shiftright(at, 6).alias("at"), F.expr("shiftleft(1L, CAST(code & 63 AS INT))").alias("bit"))
-    rows = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bitmap = np.zeros(BITS // 64, np.uint64) if earlier is None else earlier.copy()
-    where = rows["at"].to_numpy(np.int64)
-    bitmap[where] |= rows["bits"].to_numpy(np.int64).view(np.uint64)
+def _bitmap(codes: DataFrame) -> np.ndarray:
+    """The bitmap of all ``code`` values, of BITS whatever their number."""
+
+    def page(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(PAGE, bool)
+        bits[rows["at"].to_numpy() % PAGE] = True
+        return pd.DataFrame({"page": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    at = codes.select(F.col("code").bitwiseAND(F.lit(BITS - 1)).alias("at")).distinct()
+    pages = at.groupBy(F.expr(f"at div {PAGE}").alias("page")).applyInPandas(page, "page long, bits binary").collect()
+    bitmap = np.zeros(BITS // PAGE * PAGE // 8, np.uint8)
+    for number, bits in pages:
+        bitmap[number * PAGE // 8 :][: PAGE // 8] = np.frombuffer(bits, np.uint8)
     return bitmap
 
 
@@ -182,29 +190,24 @@ def frequent_phrases(
     within a piece. A null language is ``und``; null and empty texts have no words; repeated
     rows count each time.
     """
-    spark = df.sparkSession
     texts = df.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     in_sample = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sampled * (1 << 20))
     likely = _sampled(texts.filter(in_sample)).filter(F.col("n") >= max(1, int(0.7 * least * sampled)))
-    bitmap, earlier = _bitmap(likely), None
-    parts: list[DataFrame] = []
-    totals = None
-    while True:
-        now = spark.sparkContext.broadcast(bitmap)
-        past = None if earlier is None else spark.sparkContext.broadcast(earlier)
-        counted = _counted(texts, now, past)
-        counted = counted.groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.first("code").alias("code"), F.sum("n").alias("n"))
-        # Words that are too rare still count towards their language's total.
-        rare = F.col("n") < least
-        kept = counted.select("lang", F.when(~rare, F.col("phrase")).alias("phrase"), "size", F.when(~rare, F.col("code")).alias("code"), "n")
-        part = staged(kept.filter("phrase IS NOT NULL OR size = 1"), "phrases")
-        if totals is None:
-            totals = staged(part.filter("size = 1").groupBy("lang").agg(F.sum("n").alias("words")), "words")
-        part = part.filter("phrase IS NOT NULL")
-        parts.append(part.select("lang", "size", "phrase", "n"))
-        earlier, bitmap = bitmap, _bitmap(part.filter(F.col("size") < LONGEST).select("code"), bitmap)
-        if np.array_equal(earlier, bitmap):
-            return reduce(DataFrame.unionByName, parts), totals
+    shared = df.sparkSession.sparkContext.broadcast
+    guess = shared(_bitmap(likely))
+    counted = _counted(texts, guess).groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.first("code").alias("code"), F.sum("n").alias("n"))
+    # Words that are too rare still count towards their language's total.
+    often = F.col("n") >= least
+    counted = counted.filter(often | (F.col("size") == 1)).select("lang", "size", *(F.when(often, F.col(c)).alias(c) for c in ("phrase", "code")), "n")
+    counted = staged(counted, "phrases")
+    totals = counted.filter("size = 1").groupBy("lang").agg(F.sum("n").alias("words"))
+    frequent = counted.filter("phrase IS NOT NULL")
+    known = _bitmap(frequent.filter(F.col("size") < LONGEST).select("code"))
+    found = frequent.select("lang", "size", "phrase", "n")
+    if (known & ~guess.value).any():  # frequent phrases that the sample didn't propose
+        more = _counted(texts, shared(known), guess).groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.sum("n").alias("n"))
+        found = found.unionByName(staged(more.filter(often), "more-phrases"))
+    return found, totals
 
 
 def _joined(words: Column, start: int | Column, length: int | Column) -> Column:
