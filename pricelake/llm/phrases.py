@@ -1,10 +1,11 @@
 """Collocations: phrases whose words belong together, found with Toivonen's sampling method.
 
 A phrase can only be frequent if the phrases it contains are. A sample of the texts proposes
-frequent phrases. One pass over all texts then counts them exactly, together with their
-negative border: phrases that weren't proposed although everything inside them was. If part
-of the border turns out frequent, the sample was wrong there, and a further pass counts every
-phrase that could now be frequent too. What it hasn't seen counted it takes for frequent, so
+frequent phrases. One pass over all texts then counts them together with their negative
+border: phrases that weren't proposed although everything inside them was. Most are rare, so
+this pass counts hashes only. The second pass counts the words themselves of what proved
+frequent. If part of the border did, the sample was wrong there, and the same pass counts
+every phrase that could now be frequent too: what hasn't been counted passes for frequent, so
 nothing is left to count after it. The sample saves work; it never changes a result.
 
 Tasks must know which phrases are proposed. They get a bitmap of a fixed size, whatever the
@@ -90,9 +91,9 @@ def count_phrases(
     """(size, codes, starts, counts) of the phrases to count, by number of words.
 
     These are the phrases whose two parts, without the last and without the first word, are
-    in ``bitmap``. With ``earlier``, the bitmap of the pass before, phrases which that pass
-    counted are left out, and parts which it didn't count pass for frequent. ``starts`` says
-    where in ``words`` each phrase occurs first.
+    in ``bitmap``. With ``earlier``, the bitmap of the pass before, only phrases that are in
+    ``bitmap`` themselves are counted, and what that pass didn't count passes for frequent.
+    ``starts`` says where in ``words`` each phrase occurs first.
     """
     numbers = {w: i for i, w in enumerate(dict.fromkeys([END, *words]))}
     ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
@@ -110,16 +111,17 @@ def count_phrases(
         codes = mixed(codes_before[which_before[at]], hashes[ids[at + size - 1]])
         # What lies in the repeated words was counted with the last chunk.
         counts = np.bincount(which[starts + size > repeated], minlength=len(found))
-        shown = ~done[at] & (counts > 0)
+        now = proposed(bitmap, codes)
+        if earlier is not None:
+            now |= ~done[at]
+        shown = (counts > 0) & (now if earlier is not None else True)
         yield size, codes[shown].view(np.int64), at[shown], counts[shown]
         # A longer phrase starts where this one and the one after it are proposed.
         here = np.full(len(ids) + 1, -1)
         here[starts] = which
         starts = starts[here[starts + 1] >= 0]
         left, right = here[starts], here[starts + 1]
-        now = proposed(bitmap, codes)
         if earlier is not None:
-            now |= ~done[at]
             then = done[at] & proposed(earlier, codes)
             done[starts] = then[left] & then[right]
         both = now[left] & now[right]
@@ -138,30 +140,35 @@ def _chunks_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str
                 yield lang.as_py(), words, repeated
 
 
-def _counted(texts: DataFrame, bitmap: Broadcast, earlier: Broadcast | None = None) -> DataFrame:
-    """(lang, size, code, phrase, n) of texts (lang, text), several for a phrase."""
+def _counted_codes(texts: DataFrame, bitmap: Broadcast | None = None) -> DataFrame:
+    """(code, n): how often each phrase to count occurs; without a bitmap, all but the longest."""
+    longest = LONGEST if bitmap else LONGEST - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        past = None if earlier is None else earlier.value
         for lang, words, repeated in _chunks_by_language(batches):
-            for size, codes, starts, counts in count_phrases(lang, words, repeated, bitmap.value, past):
-                phrases = pa.array([b" ".join(words[i : i + size]) for i in starts.tolist()], pa.binary()).cast(pa.string())
-                same = (pa.repeat(pa.scalar(x, t), len(codes)) for x, t in ((lang, pa.string()), (size, pa.int32())))
-                yield pa.RecordBatch.from_arrays([*same, pa.array(codes), phrases, pa.array(counts)], ["lang", "size", "code", "phrase", "n"])
+            for size, codes, _, counts in count_phrases(lang, words, repeated, bitmap and bitmap.value):
+                if size <= longest:
+                    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
 
-    return texts.mapInArrow(run, "lang string, size int, code long, phrase string, n long")
+    return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def _sampled(texts: DataFrame) -> DataFrame:
-    """(code, n): how often each phrase occurs in ``texts``, without the phrases themselves."""
+def _counted(texts: DataFrame, bitmap: Broadcast, earlier: Broadcast) -> DataFrame:
+    """(lang, size, phrase, n); size 0 has the number of all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(lang: str, size: int, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+            same = (pa.repeat(pa.scalar(x, t), len(counts)) for x, t in ((lang, pa.string()), (size, pa.int32())))
+            texts = pa.array(phrases, pa.binary()).cast(pa.string())
+            return pa.RecordBatch.from_arrays([*same, texts, pa.array(counts)], ["lang", "size", "phrase", "n"])
+
         for lang, words, repeated in _chunks_by_language(batches):
-            for size, codes, _, counts in count_phrases(lang, words, repeated):
-                if size < LONGEST:  # no phrase is longer, so nothing depends on these
-                    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
+            yield rows(lang, 0, [b""], np.array([len(words) - words.count(END) - repeated + words[:repeated].count(END)]))
+            for size, _, starts, counts in count_phrases(lang, words, repeated, bitmap.value, earlier.value):
+                yield rows(lang, size, [b" ".join(words[i : i + size]) for i in starts.tolist()], counts)
 
-    return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(run, "lang string, size int, phrase string, n long")
+    return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _bitmap(codes: DataFrame) -> np.ndarray:
@@ -192,22 +199,11 @@ def frequent_phrases(
     """
     texts = df.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     in_sample = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sampled * (1 << 20))
-    likely = _sampled(texts.filter(in_sample)).filter(F.col("n") >= max(1, int(0.7 * least * sampled)))
     shared = df.sparkSession.sparkContext.broadcast
-    guess = shared(_bitmap(likely))
-    counted = _counted(texts, guess).groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.first("code").alias("code"), F.sum("n").alias("n"))
-    # Words that are too rare still count towards their language's total.
-    often = F.col("n") >= least
-    counted = counted.filter(often | (F.col("size") == 1)).select("lang", "size", *(F.when(often, F.col(c)).alias(c) for c in ("phrase", "code")), "n")
-    counted = staged(counted, "phrases")
-    totals = counted.filter("size = 1").groupBy("lang").agg(F.sum("n").alias("words"))
-    frequent = counted.filter("phrase IS NOT NULL")
-    known = _bitmap(frequent.filter(F.col("size") < LONGEST).select("code"))
-    found = frequent.select("lang", "size", "phrase", "n")
-    if (known & ~guess.value).any():  # frequent phrases that the sample didn't propose
-        more = _counted(texts, shared(known), guess).groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.sum("n").alias("n"))
-        found = found.unionByName(staged(more.filter(often), "more-phrases"))
-    return found, totals
+    guess = shared(_bitmap(_counted_codes(texts.filter(in_sample)).filter(F.col("n") >= max(1, round(least * sampled)))))
+    known = shared(_bitmap(_counted_codes(texts, guess).filter(F.col("n") >= least)))
+    counted = staged(_counted(texts, known, guess).filter((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
+    return counted.filter("size > 0"), counted.filter("size = 0 AND n > 0").select("lang", F.col("n").alias("words"))
 
 
 def _joined(words: Column, start: int | Column, length: int | Column) -> Column:
