@@ -35,6 +35,7 @@ TOP = 2000
 REDUNDANT = 80  # per cent of a phrase's occurrences that lie inside one longer phrase
 SAMPLED = 0.1  # share of the texts that proposes phrases
 BITS = 1 << 27  # size of the bitmap of proposed phrases: 16 MB
+CODE = (1 << 40) - 1  # what is kept of a phrase's hash: less to shuffle, and rare phrases seldom meet
 PAGE = 1 << 19  # bits of it put together by one task
 CHUNK = 1 << 22  # bytes of text counted at once
 END = b"\xff"  # stands for the end of a piece; never part of UTF-8 text
@@ -148,7 +149,7 @@ def _counted_codes(texts: DataFrame, bitmap: Broadcast | None = None) -> DataFra
         for lang, words, repeated in _chunks_by_language(batches):
             for size, codes, _, counts in count_phrases(lang, words, repeated, bitmap and bitmap.value):
                 if size <= longest:
-                    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(codes & CODE), pa.array(counts)], ["code", "n"])
 
     return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
