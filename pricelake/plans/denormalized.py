@@ -88,10 +88,15 @@ def wide_table(spark: SparkSession, path: str, like: DataFrame) -> MonthPartitio
 
 
 def publish(spark: SparkSession, path: str, prices: DataFrame, printings: DataFrame, cards: DataFrame) -> None:
-    """Replace the published wide table in full."""
+    """Replace the published wide table in full; the old one stays until the new one is
+    complete, and a stop while months are exchanged is made good by the next writer."""
     rows = denormalize(prices, printings, cards)
     table = wide_table(spark, path, rows)
-    table.arranged(rows).write.mode("overwrite").partitionBy("snapshot_month").parquet(path)
+    table.recover()
+    if table.exists():
+        table.replace_months(rows)
+    else:
+        table.create(rows)
 
 
 def refresh_months(

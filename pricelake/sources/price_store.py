@@ -2,18 +2,21 @@
 
 Parquet has no MERGE, and a table cannot be overwritten while it is being read, so
 an upsert (1) reads only the months its updates touch (partition pruning),
-(2) merges them and writes the merged months to a fresh staging folder, then
-(3) replaces those months with dynamic partition overwrite, a chunk of months at a
-time. The snapshot date is part of the key, so a row never changes month. If the
-load stops after some months were replaced, running it again over the same updates
-recomputes the same merged months from the partly updated table (an upsert
-applied twice equals one upsert), so nothing is doubled or lost. One writer at a
-time is assumed; replacement is atomic per month, not across months.
+(2) merges them and writes the merged months to a fresh staging folder, (3) notes the
+complete copy in the table's journal, then (4) replaces those months with dynamic
+partition overwrite, a chunk of months at a time. Spark removes a month before it moves
+the new one into place; a writer stopped in between leaves a table without that month.
+So whoever writes next first finishes what the journal holds (``recover``), from the
+staged copy, before it reads anything. A commit thus happens as a whole or not at all,
+wherever it was stopped. One writer at a time is assumed; readers can see some months
+of a commit before the others.
 """
 
 from __future__ import annotations
 
+import json
 import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +25,6 @@ from pyspark.sql import types as T
 
 from pricelake.operators.merge import upsert, without_keys
 from pricelake.schemas import PRICE_HISTORY
-from pricelake.session import work_dir
 
 MONTH = "snapshot_month"
 
@@ -52,6 +54,18 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     rows.write.mode("append").parquet(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that is there either in full or not at all."""
+    jvm = spark.sparkContext._jvm
+    target, part = (jvm.org.apache.hadoop.fs.Path(x) for x in (path, f"{path}.part"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(part, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.rename(part, target):
+        raise OSError(f"cannot write {path}")
+
+
 class MonthLog:
     """Months that changed in one table and still have to be refreshed in another.
 
@@ -124,6 +138,7 @@ class MonthPartitionedTable:
 
     def create(self, initial: DataFrame | None = None) -> None:
         """Create the table when absent; an existing table keeps its data."""
+        self.recover()
         if self.exists():
             return
         rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
@@ -140,27 +155,68 @@ class MonthPartitionedTable:
     def read(self) -> DataFrame:
         return self.read_with_month().drop(MONTH)
 
+    @property
+    def journal(self) -> str:
+        """Folder of noted commits. Spark's readers skip names that begin with ``_``."""
+        return f"{self.path}/_journal"
+
+    def months(self) -> list[str]:
+        """The months that hold rows; at most one value per calendar month."""
+        return sorted(r[0] for r in self.read_with_month().select(MONTH).distinct().collect())
+
     def replace_months(
         self,
         rows: DataFrame,
-        months: Sequence[str],
+        months: Sequence[str] | None = None,
         months_per_commit: int | None = None,
         stop_after_commits: int | None = None,
     ) -> None:
-        """Stage ``rows`` (holding exactly the new content of ``months``), then
-        replace those months in the table chunk by chunk."""
-        if not months:
+        """Stage ``rows`` (holding exactly the new content of ``months``, by default of the
+        whole table), then replace those months in the table chunk by chunk."""
+        if months is not None and not months:
             return
-        stage = work_dir(self.spark, "stage")
+        self.recover()
+        name = uuid.uuid4().hex
+        stage = self._stage(name)
         self.arranged(rows).write.partitionBy(MONTH).parquet(stage)
-        staged = self.spark.read.schema(self.stored_schema).parquet(stage)
-        present = {r[0] for r in staged.select(MONTH).distinct().collect()}
-        ordered = sorted(months)
-        step = months_per_commit or len(ordered)
-        done = 0
-        for i in range(0, len(ordered), step):
+        present = sorted(r[0] for r in self._staged(name).select(MONTH).distinct().collect())
+        if months is None:
+            months = {*present, *self.months()}
+        note = {"present": present, "months": sorted(months)}
+        write_text(self.spark, f"{self.journal}/{name}", json.dumps(note))
+        self._commit(name, note, months_per_commit, stop_after_commits)
+        # The note goes first: without it the staged copy is never read again.
+        delete_path(self.spark, f"{self.journal}/{name}")
+        delete_path(self.spark, stage)
+
+    def _stage(self, name: str) -> str:
+        return f"{self.path}/_staged-{name}"
+
+    def _staged(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(self._stage(name))
+
+    def recover(self) -> int:
+        """Finish the commits that a stopped writer has left; returns their number.
+
+        They are marked as done. Their staged copies stay, as another run made them.
+        """
+        if not path_exists(self.spark, self.journal):
+            return 0
+        files = self.spark.read.text(self.journal, wholetext=True).select("_metadata.file_name", "value")
+        notes = {name: text for name, text in files.collect()}
+        left = [n for n in notes if "." not in n and f"{n}.done" not in notes]
+        for name in left:
+            self._commit(name, json.loads(notes[name]))
+            write_text(self.spark, f"{self.journal}/{name}.done", "done")
+        return len(left)
+
+    def _commit(self, name: str, note: dict, months_per_commit: int | None = None, stop_after_commits: int | None = None) -> None:
+        """Replace the noted months by their staged copy; doing so again changes nothing."""
+        staged = self._staged(name)
+        ordered = note["months"]
+        step = months_per_commit or max(1, len(ordered))
+        for done, i in enumerate(range(0, len(ordered), step)):
             if stop_after_commits is not None and done >= stop_after_commits:
-                delete_path(self.spark, stage)
                 raise LoadInterrupted(f"stopped after {done} of {len(ordered)} month commits")
             chunk = ordered[i : i + step]
             (
@@ -170,15 +226,12 @@ class MonthPartitionedTable:
                 .partitionBy(MONTH)
                 .parquet(self.path)
             )
-            for emptied in [m for m in chunk if m not in present]:
-                # Every row of this partition went away: dynamic overwrite only
-                # replaces partitions present in the data, so overwrite it empty.
+            for emptied in sorted(set(chunk) - set(note["present"])):
+                # Dynamic overwrite only replaces partitions present in the data.
                 self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
                     f"{self.path}/{MONTH}={emptied}"
                 )
-            done += 1
             self.commits += 1
-        delete_path(self.spark, stage)
 
     def upsert(
         self,
@@ -194,6 +247,7 @@ class MonthPartitionedTable:
         so only months whose content changes are rewritten and a rerun is a no-op.
         ``changes`` notes the months before the first of them is replaced.
         """
+        self.recover()
         names = [f.name for f in self.schema.fields]
         updates = self.with_part(updates)
         # One value per calendar month touched: bounded by the calendar, not the data.
@@ -233,6 +287,7 @@ class MonthPartitionedTable:
         table partitioned by the group itself), ``parts`` names them and no scan is
         needed to find them. Returns the partitions rewritten.
         """
+        self.recover()
         cols = groups.columns
         if parts is None:
             old = self.read_with_month().join(groups, cols, "left_semi").select(MONTH)
