@@ -35,11 +35,14 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-UNEVEN_SPACE = regex.compile(rf" [{SPACE}]|[{SPACE}] |^ | $")
-# Encodings of words kept by each Python worker; it starts anew when full.
-REMEMBERED_WORDS = 200_000
+# A single space between words always starts a word, so a text can be cut before it.
+WORD_START = regex.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
+STRETCH = 1 << 16  # characters cut into words at once
+# Encodings of words that a Python worker gathers before it forgets those not used since the last time.
+REMEMBERED_WORDS = 150_000
 ROWS = 1000  # texts turned into one Arrow batch
 DECODE_STEP = 8192
+NEVER = 1 << 62  # rank of neighbours that don't merge
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -71,7 +74,11 @@ class MergeList:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {as_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.ranks = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(pairs)}
+        # By two neighbours' ids: how early they merge, and below that in one number what they become.
+        self.merges = {}
+        for rank, (a, b) in enumerate((as_bytes(a), as_bytes(b)) for a, b in pairs):
+            self.merges[self.ids[a], self.ids[b]] = rank << 32 | self.ids[a + b]
+        self.single = [self.ids.get(bytes([i])) for i in range(256)]
         self.lookahead = max(map(len, self.ids))
         endings: dict[bytes, set[int]] = {}
         for token in self.ids:
@@ -80,16 +87,21 @@ class MergeList:
         self.lengths = {end: tuple(sorted(n, reverse=True)) for end, n in endings.items()}
         self._fits: dict[tuple[bytes, bytes], bool] = {}
 
-    def merge(self, piece: bytes) -> list[bytes]:
-        """Apply the merges to a short piece, lowest rank first, leftmost first."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            ranked = [(self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:]))]
-            rank, i = min(ranked)
-            if rank == len(self.ranks):
-                break
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+    def merge(self, piece: bytes) -> list[int]:
+        """The ids of a short piece: apply the merges, lowest rank first, leftmost first."""
+        ids, ranked = [self.single[b] for b in piece], self.merges.get
+        if None in ids:
+            raise ValueError("the vocabulary lacks a byte")
+        pairs = [ranked(pair, NEVER) for pair in zip(ids, ids[1:])]
+        while pairs and (first := min(pairs)) != NEVER:
+            i, new = pairs.index(first), first & 0xFFFFFFFF
+            ids[i : i + 2] = [new]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = ranked((ids[i - 1], new), NEVER)
+            if i < len(pairs):
+                pairs[i] = ranked((new, ids[i + 1]), NEVER)
+        return ids
 
     def fits(self, left: bytes, right: bytes) -> bool:
         """Whether ``right`` may follow ``left`` (empty: start of a word)."""
@@ -97,9 +109,7 @@ class MergeList:
         if known is None:
             if len(self._fits) > REMEMBERED_WORDS:
                 self._fits.clear()
-            known = (left, right) not in self.ranks and self.merge(left + right) == (
-                [left, right] if left else [right]
-            )
+            known = self.merge(left + right) == [self.ids[x] for x in (left, right) if x]
             self._fits[left, right] = known
         return known
 
@@ -167,58 +177,43 @@ class Encoder:
     def __init__(self, merges: MergeList):
         self.merges = merges
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         names = sorted(merges.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
 
     def _word(self, word: str) -> bytes:
+        """Words shorter than the lookahead end before anything could be emitted: merge them whole."""
         piece = word.encode()
-        if piece in self.merges.ids and self.merges.fits(b"", piece):
-            return array("i", (self.merges.ids[piece],)).tobytes()
-        encoder = WordEncoder(self.merges)
         if len(piece) <= self.merges.lookahead:
-            return array("i", encoder.finish(piece)).tobytes()
+            return array("i", self.merges.merge(piece)).tobytes()
+        encoder = WordEncoder(self.merges)
         return array("i", encoder.feed(piece) + encoder.finish()).tobytes()
 
-    def _words(self, text: str) -> bytes:
-        out = []
-        for word in WORDS.findall(text):
-            key = word[1:] if word[0] == " " else ""
-            ids = self.known.get(key) if key else None
-            if ids is None:
-                ids = self._word(word)
-                if key:
-                    self._remember(key, ids)
-            out.append(ids)
-        return b"".join(out)
-
-    def _remember(self, key: str, ids: bytes) -> None:
-        """Keep the encoding of a space and ``key``."""
-        if len(key) < 64:
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known.clear()
-            self.known[key] = ids
-
-    def _plain(self, text: str) -> bytes:
-        """Encode a text without special tokens.
-
-        A single space between words always starts a word, so what lies between two of
-        them is encoded by itself and can be looked up.
-        """
-        if not text or UNEVEN_SPACE.search(text):
-            return self._words(text)
-        first, *rest = text.split(" ")
-        found = list(map(self.known.get, rest))
-        for i, ids in enumerate(found):
-            if ids is None:
-                found[i] = self._words(" " + rest[i])
-                self._remember(rest[i], found[i])
-        return self._words(first) + b"".join(found)
+    def _plain(self, text: str) -> Iterator[bytes]:
+        """Encode a text without special tokens, stretch by stretch."""
+        start = 0
+        while start < len(text):
+            cut = WORD_START.search(text, start + STRETCH) if len(text) - start > STRETCH else None
+            stop = cut.start() if cut else len(text)
+            words = WORDS.findall(text, start, stop)
+            known, older = self.known, self.older
+            found = list(map(known.get, words))
+            for i, ids in enumerate(found):
+                if ids is None:
+                    word = words[i]
+                    found[i] = ids = known.get(word) or older.get(word) or self._word(word)
+                    if len(word) < 64:
+                        known[word] = ids
+            if len(known) > REMEMBERED_WORDS:
+                self.known, self.older = {}, known
+            yield b"".join(found)
+            start = stop
 
     def encode(self, text: str) -> np.ndarray:
         parts = self.special.split(text) if self.special else [text]
         special = self.merges.special
         return np.frombuffer(
-            b"".join(array("i", [special[x]]).tobytes() if x in special else self._plain(x) for x in parts), np.int32
+            b"".join(array("i", [special[x]]).tobytes() if x in special else b"".join(self._plain(x)) for x in parts), np.int32
         )
 
 

@@ -1,11 +1,13 @@
 """Encoding and decoding against the tokenizers library."""
 
+import hashlib
 import os
 import random
 
 import pytest
 from tokenizers import Tokenizer
 
+from pricelake.llm import bpe
 from pricelake.llm.bpe import Encoder, MergeList, WordEncoder, decode, encode, tokenized_documents
 
 
@@ -47,6 +49,26 @@ def test_memory_does_not_grow_with_a_word(path):
     assert most < 3 * merges.lookahead
 
 
+def test_long_texts_in_stretches(path, monkeypatch):
+    library, coder = Tokenizer.from_file(path), Encoder(MergeList(open(path, encoding="utf-8").read()))
+    text = "".join(odd_texts() * 3)
+    whole = library.encode(text * 40, add_special_tokens=False).ids
+    assert coder.encode(text * 40).tolist() == whole
+    for stretch in (1, 7, 50):
+        monkeypatch.setattr(bpe, "STRETCH", stretch)
+        assert coder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_documents_equal_the_library(spark, odd, path):
+    library = Tokenizer.from_file(path)
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    for row in tokenized_documents(spark, odd).collect():
+        ids = library.encode(texts[row.doc_id], add_special_tokens=False).ids
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
 def test_round_trip_of_documents(spark, small):
     rows = tokenized_documents(spark, small)
     docs = spark.read.parquet(f"{small}/documents.parquet").selectExpr("doc_id", "sha2(text, 256) AS digest")
