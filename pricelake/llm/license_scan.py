@@ -26,7 +26,7 @@ OPENING = (
 # A copyright statement ends where a licence opens, else at the full stop before words on a licence, else with its line.
 COPYRIGHT = (
     rf"(?:copyright\s*(?:\(c\)|©)(?:\s*{YEAR})?|(?:\(c\)|©|copyright)\s*(?:\(c\)|©|copyright)?\s*{YEAR})"
-    rf"(?:[^\n]{{0,300}}?(?={OPENING})|[^\n]{{0,300}}?(?<!\b\p{{L}})\.\s(?=[^\n]{{0,200}}licen[sc]e)|[^\n]*)|\ball rights reserved\b"
+    rf"(?:[^\n]*?(?={OPENING})|(?>[^\n]*?(?<!\b\p{{L}})\.\s)(?=[^\n]*licen[sc]e)|[^\n]*)|\ball rights reserved\b"
 )
 # Spellings with the same meaning in licences: each is replaced by the other.
 SPELLINGS = {
@@ -68,6 +68,16 @@ AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
 PERFORMANCE OF THIS SOFTWARE."""
 
 
+def _without_owner(words: Column, before: str, after: str) -> Column:
+    """``words`` without what stands between ``before`` and the next ``after``, of any length."""
+
+    def cut(part: Column, i: Column) -> Column:
+        at = F.instr(part, f" {after}")
+        return F.when((i > 0) & (at > 0), part.substr(at, F.length(part))).otherwise(part)
+
+    return F.array_join(F.transform(F.split(words, before), cut), before)
+
+
 def canonical(text: Column) -> Column:
     """The words of a licence text in lower case, without copyright statements and owners, in one spelling."""
     lower = F.lower(text)
@@ -77,7 +87,7 @@ def canonical(text: Column) -> Column:
     for spelling, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(usual))
     for before, after in OWNERS:
-        words = F.regexp_replace(words, f"{before} .{{1,200}}? {after}", f"{before} {after}")
+        words = _without_owner(words, before, after)
     return F.regexp_replace(F.trim(words), LEAD_IN, "licensed under ")
 
 

@@ -126,3 +126,16 @@ def test_licenses_on_the_line_of_a_copyright_statement(spark):
     known = spark.createDataFrame([("Acme-1", "Acme Licence, first edition")], "license string, text string")
     df = spark.createDataFrame([(1, "© 2020 J. Acme. Acme Licence, first edition.")], "doc_id long, text string")
     assert {r.license for r in find_licenses(df, known).collect()} == {"Acme-1"}
+
+
+def test_licenses_behind_long_copyright_lines(spark):
+    # The owners are made up.
+    owners = ", ".join(f"Owner {i} Ltd" for i in range(200))
+    one_line = " ".join(MIT.split())
+    bsd = dict(full_texts())["BSD-3-Clause"]
+    texts = [
+        f"Copyright (c) 2019 {owners} {one_line}",
+        f"(c) 2021 {owners}. Licensed under the MIT License.",
+        bsd.replace("the University", owners).replace("THE REGENTS", owners.upper()),
+    ]
+    assert licenses_of(spark, texts) == [{"MIT"}, {"MIT"}, {"BSD-3-Clause"}]
