@@ -2,16 +2,16 @@
 
 Fixed limits misjudge sources that are unlike the rest: a forum has more capitals than
 an encyclopedia. Here each (language, source) gets its own limits from quantile sketches
-of the measured shares. Sketches merge, so tasks combine them before the shuffle, a
-source with a third of all rows costs one sketch per task, and small groups take the
-merged sketch of their language, or of all rows.
+of the measured shares. A sketch is a histogram of fixed bins. Histograms merge by adding,
+so tasks combine them before the shuffle, a source with a third of all rows costs one per
+task, and the same rows always give the same limits, however they are dealt out.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.staging import staged
@@ -21,7 +21,8 @@ from pricelake.sources.tables import Tables
 # Each share with the slack that is always allowed above the usual values.
 SHARES = {"symbols": 0.02, "duplicate_lines": 0.4, "repeats": 0.15, "capitals": 0.1, "marks": 0.05, "stutters": 0.1}
 SPREADS = 8.0  # limit: median + SPREADS * (upper quartile - median) + slack
-LEAST_ROWS = 100  # groups with fewer rows take the limits of their language
+OWN_ROWS = 10  # with so many rows, a source's own values weigh as much as those of its language
+BINS = 1000  # of each share's histogram
 FEWEST_WORDS = 10
 MOST_REPEATED = 20  # per cent of a text's words
 
@@ -50,40 +51,46 @@ def measure(df: DataFrame, text_col: str = "text", keep: list[str] | None = None
     )
 
 
-def limits(measured: DataFrame, spreads: float = SPREADS, least_rows: int = LEAST_ROWS) -> DataFrame:
+def _quantiles(counts: DataFrame, by: list[str]) -> DataFrame:
+    """(by, share, rows, median, upper) from the merged histograms of ``by``."""
+    merged = counts.groupBy(*by, "share", "bin").agg(F.sum("n").alias("n"))
+    one = Window.partitionBy(*by, "share")  # BINS rows at most
+    upto, rows = F.sum("n").over(one.orderBy("bin")), F.sum("n").over(one)
+    at = {q: F.min(F.when(F.col("upto") >= q * F.col("rows"), F.col("bin"))) / BINS for q in (0.5, 0.75)}
+    return merged.withColumns({"upto": upto, "rows": rows}).groupBy(*by, "share").agg(
+        F.max("rows").alias("rows"), at[0.5].alias("median"), at[0.75].alias("upper")
+    )
+
+
+def limits(measured: DataFrame, spreads: float = SPREADS, own_rows: int = OWN_ROWS) -> DataFrame:
     """(lang, source, <share>_limit...) for every pair of ``measured`` rows (lang, source, shares).
 
-    Only rows that pass the base rules are sketched; a pair without such rows has the
-    limits of its language or of all rows.
+    Only rows that pass the base rules count; a pair without such rows has no limits. The
+    quantiles of a pair are averaged with those of its language, which weigh as much as
+    ``own_rows`` rows, and those of a language likewise with those of all rows. So limits
+    move little with each row, and a new source starts with the limits of its language.
     """
-    shares = list(SHARES)
-    usable = ~F.col("base_failed")
-    own = measured.groupBy("lang", "source").agg(
-        F.count(F.when(usable, 1)).alias("n"),
-        *(F.kll_sketch_agg_double(F.when(usable, F.col(s))).alias(s) for s in shares),
+    binned = F.array(*(F.struct(F.lit(s).alias("share"), F.floor(F.col(s) * BINS).alias("bin")) for s in SHARES))
+    counts = measured.filter("NOT base_failed").select("lang", "source", F.explode(binned).alias("_b")).groupBy(
+        "lang", "source", "_b.share", "_b.bin"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    counts = staged(counts, "histograms")
+    own, by_lang, every = _quantiles(counts, ["lang", "source"]), _quantiles(counts, ["lang"]), _quantiles(counts, [])
+    names = ("rows", "median", "upper")
+    by_lang = by_lang.select(F.col("lang").alias("_lang"), F.col("share").alias("_share"), *(F.col(c).alias(f"lang_{c}") for c in names))
+    every = every.select(F.col("share").alias("_all_share"), *(F.col(c).alias(f"all_{c}") for c in names))  # a row for each share
+    joined = own.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("share") == F.col("_share"))).join(
+        F.broadcast(every), F.col("share") == F.col("_all_share")
     )
-    own = staged(own, "sketches")
-
-    def merged(by: list[str], name: str) -> DataFrame:
-        return own.filter("n > 0").groupBy(*by).agg(
-            F.sum("n").alias(f"{name}_n"), *(F.kll_merge_agg_double(s).alias(f"{name}_{s}") for s in shares)
-        )
-
-    # ``every`` is one row.
-    by_lang = merged(["lang"], "lang").withColumnRenamed("lang", "_lang")
-    every = F.broadcast(merged([], "all"))
-    joined = own.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(every, how="left", on=F.lit(True))
 
-    def limit(share: str) -> Column:
-        sketch = (
-            F.when(F.col("n") >= least_rows, F.col(share))
-            .when(F.col("lang_n") >= least_rows, F.col(f"lang_{share}"))
-            .when(F.col("all_n") > 0, F.col(f"all_{share}"))
-        )
-        median, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return median + spreads * (upper - median) + SHARES[share]
+    def blended(c: str) -> Column:
+        in_lang = (F.col("lang_rows") * F.col(f"lang_{c}") + own_rows * F.col(f"all_{c}")) / (F.col("lang_rows") + own_rows)
+        return (F.col("rows") * F.col(c) + own_rows * in_lang) / (F.col("rows") + own_rows)
 
-    return joined.select("lang", "source", *(limit(s).alias(f"{s}_limit") for s in shares))
+    limit = blended("median") + spreads * (blended("upper") - blended("median"))
+    return joined.groupBy("lang", "source").agg(
+        *(F.max(F.when(F.col("share") == s, limit + slack)).alias(f"{s}_limit") for s, slack in SHARES.items())
+    )
 
 
 def judge(measured: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:

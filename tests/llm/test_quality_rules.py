@@ -60,3 +60,14 @@ def test_documents_marked_good_stay(spark, medium):
     marked = document_quality(spark, medium).filter("not base_failed").join(labels, "doc_id")
     shares = {r.quality: r.share for r in marked.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
     assert shares[1] > 0.98 and shares[0] < 0.1
+
+
+def test_limits_repeat_and_move_little(spark):
+    # Made-up texts around one more row of a small source.
+    rows = rows_of(spark, "plain", 400, 0) + rows_of(spark, "code", 99, 12)
+    names = "doc_id string, text string, lang string, source string"
+    verdicts = []
+    for more, tasks in ((0, 1), (0, 7), (1, 3)):
+        df = spark.createDataFrame(rows + rows_of(spark, "code", 100, 12)[99 : 99 + more], names).repartition(tasks)
+        verdicts.append({r.doc_id: r.kept for r in judge(measure(df)).select("_row.doc_id", "kept").collect()})
+    assert verdicts[0] == verdicts[1] and verdicts[0].items() <= verdicts[2].items()
