@@ -88,14 +88,15 @@ def signatures(df: DataFrame, width: int, percent: int, id_col: str, text_col: s
     return rows_in.mapInPandas(sign, f"id {kind}, n long, node binary, bands array<long>, marks binary")
 
 
-def _sets(df: DataFrame, width: int) -> DataFrame:
-    """(node, shingles) of rows with a node and a text."""
+def _sets(texts: DataFrame, width: int) -> DataFrame:
+    """(node, shingles): the packed set of each text under its digest."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "shingles": [shingles(x, width).tobytes() for x in batch["text"]]})
+            packed = [shingles(x, width).tobytes() for x in batch["text"]]
+            yield pd.DataFrame({"node": [xxhash.xxh3_128_digest(x) for x in packed], "shingles": packed})
 
-    return df.select("node", "text").mapInPandas(pack, "node binary, shingles binary")
+    return texts.select("text").mapInPandas(pack, "node binary, shingles binary")
 
 
 @F.pandas_udf(DoubleType())
@@ -155,26 +156,16 @@ def _tiled(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), tiles)
     placed = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
     tile = (F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    packed = (
-        placed.select("band", "key", *tile, "node", "component")
-        .join(sets, "node")
-        .groupBy("band", "key", "low", "high")
-        .agg(F.collect_list(F.struct("node", "component", "shingles")).alias("docs"))
-        .select("docs")
-    )
+    kind = sets.schema["node"].dataType.simpleString()
 
-    def link(batches: Iterator) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for docs in batch["docs"]:
-                docs = list(docs)
-                found = tile_links(
-                    [np.frombuffer(d["shingles"], np.uint64) for d in docs], [bytes(d["component"]) for d in docs], percent
-                )
-                out += [(docs[i]["node"], docs[j]["node"]) for i, j in found]
-            yield pd.DataFrame(out, columns=["src", "dst"])
+    def link(docs: pd.DataFrame) -> pd.DataFrame:
+        found = tile_links([np.frombuffer(x, np.uint64) for x in docs["shingles"]], list(map(bytes, docs["component"])), percent)
+        nodes = docs["node"].tolist()
+        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in found], columns=["src", "dst"])
 
-    return packed.mapInPandas(link, "src binary, dst binary")
+    # One tile at a time comes to a worker, so that its memory doesn't depend on the number of tiles.
+    in_tile = placed.select("band", "key", *tile, "node", "component").join(sets, "node")
+    return in_tile.groupBy("band", "key", "low", "high").applyInPandas(link, f"src {kind}, dst {kind}")
 
 
 def near_duplicates(
@@ -201,7 +192,10 @@ def near_duplicates(
 
     texts = df.select(F.col(id_col).alias("least"), F.col(text_col).alias("text"))
     compared = members.select("node").distinct().join(nodes.select("node", "least"), "node")
-    sets = staged(_sets(texts.join(compared, "least"), width).dropDuplicates(["node"]), "sets")
+    # An id can have several texts, and a text no id, so sets are known by what they hold.
+    asked = compared.select(F.col("least").alias("_least")).distinct()
+    held = _sets(texts.join(asked, F.col("least").eqNullSafe(F.col("_least")), "left_semi"), width)
+    sets = staged(held.dropDuplicates(["node"]).join(compared, "node", "left_semi"), "sets")
 
     n_marks = banding(percent)[0] * rows
     least_agreement = percent / 100 - SLACK * math.sqrt(percent / 100 * (1 - percent / 100) / n_marks)

@@ -89,3 +89,11 @@ def test_tile_links_connect_all_similar_sets():
         label = {i: label[a] if x == label[b] else x for i, x in label.items()}
     groups = lambda of: {frozenset(i for i in of if of[i] == x) for x in of.values()}
     assert groups(label) == groups(plain)
+
+
+def test_ids_with_two_texts_and_texts_without_id(spark):
+    # Made-up texts: each pair differs in one word.
+    pairs = [[" ".join([f"{p}{i}" for i in range(60)] + [end]) for end in ("one", "two")] for p in "abc"]
+    rows = [(1, pairs[0][0]), (1, pairs[1][0]), (2, pairs[0][1]), (3, pairs[1][1]), (None, pairs[2][0]), (None, pairs[2][1])]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.id: r.component_id for r in got} == {1: 1, 2: 1, 3: 1, None: None}
