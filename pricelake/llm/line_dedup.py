@@ -1,7 +1,8 @@
 """Removes long lines that many documents share, keeping each in one document.
 
 Only hashes travel: lines become (hash, document, position) rows, dealt out by ranges of
-hash and document, so that a line found in a third of all documents fills several tasks.
+hash and document, so that a line found in a third of all documents fills several tasks,
+there and in the join that finds its copies.
 Every shared line stays in the document with the largest id. What a document loses comes
 back as a sparse bitmap: 64 positions a word, words without a dropped line left out.
 """
@@ -53,17 +54,21 @@ def dropped_lines(
         .filter("key IS NOT NULL")
         .select("key.*", "id", "digest", "at")
         .repartitionByRange("h", "id")
+        .withColumn("range", F.spark_partition_id())
         .sortWithinPartitions("h", "g", F.desc("id"), "at")
     )
     lines = staged(lines, "lines")
+    # A document's copies of a line lie in one range, so the ranges' counts add up.
+    in_range = lines.groupBy("range", "h", "g").agg(F.count_distinct("id").alias("documents"), F.max("id").alias("keeper"))
     shared = (
-        lines.groupBy("h", "g")
-        .agg(F.count_distinct("id").alias("documents"), F.max("id").alias("keeper"))
+        in_range.groupBy("h", "g")
+        .agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"), F.collect_list("range").alias("ranges"))
         .filter(F.col("documents") >= least_documents)
+        .select("h", "g", "keeper", F.explode("ranges").alias("range"))
     )
     bit = F.expr("shiftleft(1L, at % 64)")
     return (
-        lines.join(shared, ["h", "g"])
+        lines.join(shared, ["range", "h", "g"])
         .filter("id < keeper")
         .groupBy("id", "digest", F.expr("at div 64").alias("word"))
         .agg(F.bit_or(bit).alias("bits"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.license_scan import MIT, find_licenses, known_licenses
 from pricelake.llm.license_texts import full_texts
-from pricelake.llm.line_dedup import document_lines, drop_shared_lines
+from pricelake.llm.line_dedup import document_lines, drop_shared_lines, without_shared_lines
 from pricelake.llm.source_mixture import copy_numbers, mix, mixed_documents
 
 
@@ -30,6 +30,20 @@ def test_shared_lines(spark, odd):
     assert sorted(map(tuple, document_lines(spark, odd).collect())) == sorted(plain_line_dedup(rows))
 
 
+def test_common_line_over_several_ranges(spark):
+    common = "A line so common that it fills several ranges by itself"  # made up
+    rows = [(i, f"{common}\nown {i}\n{common}") for i in range(400)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        done = without_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+        got = done.select("_row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256)).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(map(tuple, got)) == sorted(plain_line_dedup(rows))
+
+
 def test_lines_of_odd_rows(spark):
     line = "A line that is long enough to count as shared by all"  # made up
     rows = [(i, f"own {i}\n  {line.upper() if i % 2 else line}\t\n{line}\n" + "x\n" * 70 + line) for i in range(6)]
