@@ -231,17 +231,6 @@ SELECT unique_id, card_id, foiling, finish_rank FROM r
 WHERE (card_id, finish_rank) IN (SELECT card_id, min(finish_rank) FROM r GROUP BY card_id)
 """
 
-PRICE_WORKLIST_SQL = """
-WITH r AS (
-  SELECT *, CASE foiling WHEN 'S' THEN 0 WHEN 'R' THEN 1 WHEN 'C' THEN 2 WHEN 'G' THEN 3 ELSE 4 END AS finish_rank
-  FROM card_printing),
-m AS (SELECT card_id, min(finish_rank) AS mr FROM r WHERE card_id IS NOT NULL GROUP BY card_id)
-SELECT DISTINCT r.tcgplayer_id, r.foiling
-FROM r JOIN m ON r.card_id = m.card_id AND r.finish_rank = m.mr
-WHERE r.rarity IN ('M', 'L', 'F') AND r.set_id IN ('SEA', 'SUP', 'PEN', 'MPG')
-  AND (r.tcgplayer_id, r.foiling) NOT IN (SELECT DISTINCT tcgplayer_id, foiling FROM price_history)
-"""
-
 WORKLIST_EXCLUSIONS_SQL = """
 WITH r AS (
   SELECT *, CASE foiling WHEN 'S' THEN 0 WHEN 'R' THEN 1 WHEN 'C' THEN 2 WHEN 'G' THEN 3 ELSE 4 END AS finish_rank

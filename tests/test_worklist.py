@@ -2,7 +2,6 @@
 
 import json
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,14 +87,39 @@ def test_exclusion_reasons_fixture(spark):
     assert "p6" not in got and "p12" not in got
 
 
+def plain_worklist(printings, priced):
+    """Pairs to request; a pair stays out if a priced pair equals it in every part that both know."""
+    finish = {"S": 0, "R": 1, "C": 2, "G": 3}
+    best = {}
+    for p in printings:
+        rank = finish.get(p.foiling, 4)
+        best[p.card_id] = min(rank, best.get(p.card_id, rank))
+    wanted = {
+        (p.tcgplayer_id, p.foiling)
+        for p in printings
+        if p.card_id is not None
+        and finish.get(p.foiling, 4) == best[p.card_id]
+        and p.rarity in ("M", "L", "F")
+        and p.set_id in ("SEA", "SUP", "PEN", "MPG")
+    }
+
+    def may_equal(pair, other):
+        return all(x is None or y is None or x == y for x, y in zip(pair, other, strict=True))
+
+    return {pair for pair in wanted if not any(may_equal(pair, other) for other in priced)}
+
+
 @pytest.mark.parametrize("which", ["medium", "odd"])
-def test_worklist_equals_sql_not_in(spark, request, which):
+def test_worklist_equals_a_plain_one(spark, request, which):
     base = request.getfixturevalue(which)
-    con = duckdb.connect()
-    for t in ("card_printing", "price_history"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
-    want = sorted(con.execute(worklist.PRICE_WORKLIST_SQL).fetchall(), key=key)
-    assert sorted(_pairs(worklist.price_worklist(spark, base)), key=key) == want
+    printings = spark.read.parquet(f"{base}/card_printing.parquet").collect()
+    priced = spark.read.parquet(f"{base}/price_history.parquet").select("tcgplayer_id", "foiling").distinct().collect()
+    want = plain_worklist(printings, priced)
+    assert sorted(_pairs(worklist.price_worklist(spark, base)), key=key) == sorted(want, key=key)
+    # Without the priced pairs that hold a null, which rule out most others.
+    history = spark.read.parquet(f"{base}/price_history.parquet").dropna(subset=["tcgplayer_id", "foiling"])
+    got = _pairs(worklist.worklist(spark.read.parquet(f"{base}/card_printing.parquet"), history))
+    assert sorted(got, key=key) == sorted(plain_worklist(printings, [x for x in priced if None not in x]), key=key)
 
 
 def test_global_index_is_dense_and_ordered(spark):
