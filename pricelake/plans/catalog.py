@@ -298,16 +298,24 @@ def parse_printing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_card_file(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The card table after loading the delivered card files (mode skip)."""
+    """Load the delivered card files into a copy of the card table (mode skip); invalid rows
+    go to a quarantine beside it. Returns the loaded table."""
     t = Tables(spark, base_dir)
-    return cards_after_load(t.card, t.card_file_rows)
+    root = work_dir(spark, "cards")
+    t.card.select(*CARD.columns).write.parquet(f"{root}/{CARD.name}")
+    load_cards(spark, root, t.card_file_rows, "skip", f"{root}/quarantine")
+    return _table(spark, f"{root}/{CARD.name}", CARD)
 
 
 def ingest_printing_file(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The printing table after loading cards, then the delivered printing files."""
+    """Load the delivered card files, then the printing files, into copies of their tables
+    (mode skip); returns the loaded printing table."""
     t = Tables(spark, base_dir)
-    cards = cards_after_load(t.card, t.card_file_rows)
-    return printings_after_load(t.card_printing, t.printing_file_rows, cards)
+    root = work_dir(spark, "printings")
+    t.card.select(*CARD.columns).write.parquet(f"{root}/{CARD.name}")
+    t.card_printing.select(*CARD_PRINTING.columns).write.parquet(f"{root}/{CARD_PRINTING.name}")
+    load_catalog_files(spark, root, t.card_file_rows, t.printing_file_rows, "skip", f"{root}/quarantine")
+    return _table(spark, f"{root}/{CARD_PRINTING.name}", CARD_PRINTING)
 
 
 def catalog_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -427,6 +435,15 @@ def _load_entity(
     return classified.filter(F.col("status") == "inserted").count()
 
 
+def load_cards(
+    spark: SparkSession, root: str, card_rows: DataFrame, mode: str = "fail", quarantine_root: str | None = None
+) -> int:
+    """Load delivered card rows into the card table under ``root``; returns how many were new."""
+    path = f"{root}/{CARD.name}"
+    classified = classify(typed_card_rows(card_rows), _table(spark, path, CARD))
+    return _load_entity(classified, CARD, path, quarantine_root and f"{quarantine_root}/{CARD.name}", mode)
+
+
 def load_catalog_files(
     spark: SparkSession,
     root: str,
@@ -443,15 +460,17 @@ def load_catalog_files(
     in mode ``skip`` invalid rows go to ``quarantine_root`` with their reason.
     """
     create_catalog_tables(spark, root)
-    card_path, printing_path = f"{root}/{CARD.name}", f"{root}/{CARD_PRINTING.name}"
-    q = (lambda name: f"{quarantine_root}/{name}") if quarantine_root else (lambda name: None)
-    cards_classified = classify(typed_card_rows(card_rows), _table(spark, card_path, CARD))
-    added_cards = _load_entity(cards_classified, CARD, card_path, q(CARD.name), mode)
-    cards = _table(spark, card_path, CARD)
+    added_cards = load_cards(spark, root, card_rows, mode, quarantine_root)
+    cards = _table(spark, f"{root}/{CARD.name}", CARD)
+    printing_path = f"{root}/{CARD_PRINTING.name}"
     printings_classified = classified_printings(
         _table(spark, printing_path, CARD_PRINTING), printing_rows, cards
     )
     added_printings = _load_entity(
-        printings_classified, CARD_PRINTING, printing_path, q(CARD_PRINTING.name), mode
+        printings_classified,
+        CARD_PRINTING,
+        printing_path,
+        quarantine_root and f"{quarantine_root}/{CARD_PRINTING.name}",
+        mode,
     )
     return {CARD.name: added_cards, CARD_PRINTING.name: added_printings}

@@ -74,9 +74,13 @@ def denormalize(prices: DataFrame, printings: DataFrame, cards: DataFrame) -> Da
 
 
 def denormalized_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the wide price table from ``price_history``, ``card_printing`` and ``card``."""
+    """Publish the wide price table of ``price_history``, ``card_printing`` and ``card``;
+    returns what was published."""
     t = Tables(spark, base_dir)
-    return denormalize(t.price_history, t.card_printing, t.card)
+    sources = t.price_history, t.card_printing, t.card
+    path = work_dir(spark, "published") + "/wide_prices"
+    publish(spark, path, *sources)
+    return wide_table(spark, path, denormalize(*sources)).read()
 
 
 WIDE_KEY = ["tcgplayer_id", "foiling", "condition", "snapshot_date", "card_printing_unique_id"]

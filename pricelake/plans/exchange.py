@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pricelake.functions.text import number
 from pricelake.functions.values import to_price
 from pricelake.operators.keyed import last_per_key
-from pricelake.operators.merge import upsert_touched_months
 from pricelake.schemas import CARD, CARD_PRINTING, PRICE_HISTORY, PRICE_KEY, TABLES
 from pricelake.session import work_dir
 from pricelake.sources.exchange import csv_fields, export_csv, load_csv, write_table
@@ -63,16 +62,23 @@ def export_updates(parsed: DataFrame) -> DataFrame:
 
 
 def load_price_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every exported price line, accepted with typed values or rejected with a reason."""
-    return parse_price_lines(Tables(spark, base_dir).price_export_lines)
+    """Load the exported price lines: accepted rows go to a warehouse table, rejected lines
+    to another. Returns every line, typed or with the reason of its rejection."""
+    lines = Tables(spark, base_dir).price_export_lines
+    root = work_dir(spark, "export-load")
+    parsed = parse_price_lines(lines).checkpoint()
+    keep_parsed(parsed, lines, f"{root}/prices", f"{root}/rejected")
+    return parsed
 
 
 def upsert_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Price history after upserting the accepted exported price rows."""
+    """Upsert the accepted exported price rows into a copy of price history, rewriting only
+    the months that change; returns the table."""
     t = Tables(spark, base_dir)
-    # Read three times by the upsert (touched months, keys, rows): parse once.
-    updates = export_updates(parse_price_lines(t.price_export_lines)).checkpoint()
-    return upsert_touched_months(t.price_history.select(*PRICE_HISTORY.columns), updates, PRICE_KEY)
+    history = MonthPartitionedTable(spark, work_dir(spark, "export-upsert") + "/price_history")
+    history.create(t.price_history)
+    upsert_export_into(history, t.price_export_lines)
+    return history.read()
 
 
 def append_accepted(parsed: DataFrame, warehouse_path: str) -> None:
@@ -80,6 +86,15 @@ def append_accepted(parsed: DataFrame, warehouse_path: str) -> None:
     write_table(parsed.filter(F.col("accepted")).select(*PRICE_HISTORY.columns), warehouse_path, "append")
 
 
+def keep_parsed(parsed: DataFrame, lines: DataFrame, warehouse_path: str, rejects_path: str) -> None:
+    """Append accepted rows to the warehouse table and rejected lines, with their reason, to another."""
+    append_accepted(parsed, warehouse_path)
+    rejected = parsed.filter(~F.col("accepted")).join(
+        lines.select("file_name", "line_no", "line"), ["file_name", "line_no"]
+    )
+    rejected.select("file_name", "line_no", "line", "reason").write.mode("append").parquet(rejects_path)
+
+
 def load_export_lines(
     spark: SparkSession, lines: DataFrame, warehouse_path: str, rejects_path: str
 ) -> dict[str, int]:
@@ -90,11 +105,7 @@ def load_export_lines(
     same parse; accepted plus rejected equals the data lines.
     """
     parsed = parse_price_lines(lines).checkpoint()
-    append_accepted(parsed, warehouse_path)
-    rejected = parsed.filter(~F.col("accepted")).join(
-        lines.select("file_name", "line_no", "line"), ["file_name", "line_no"]
-    )
-    rejected.select("file_name", "line_no", "line", "reason").write.mode("append").parquet(rejects_path)
+    keep_parsed(parsed, lines, warehouse_path, rejects_path)
     counts = parsed.agg(
         F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
         F.count(F.when(~F.col("accepted"), 1)).alias("rejected"),
@@ -105,7 +116,8 @@ def load_export_lines(
 def upsert_export_into(store: MonthPartitionedTable, lines: DataFrame) -> list[str]:
     """Upsert accepted exported rows into a month-partitioned price table,
     rewriting only the months whose rows change."""
-    return store.upsert(export_updates(parse_price_lines(lines)), only_changed=True)
+    # The upsert reads its updates several times: parse once.
+    return store.upsert(export_updates(parse_price_lines(lines)).checkpoint(), only_changed=True)
 
 
 def replicate(

@@ -244,9 +244,14 @@ def reply_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_price_replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Price history after loading the saved replies (mode skip)."""
+    """Load the saved replies into a copy of price history, partitioned by month (mode skip);
+    invalid points go to a quarantine beside it. Returns the loaded table."""
     t = Tables(spark, base_dir)
-    return history_after_replies(t.price_history, t.price_replies)
+    root = work_dir(spark, "reply-load")
+    history = MonthPartitionedTable(spark, f"{root}/price_history")
+    history.create(t.price_history)
+    load_replies_into(history, t.price_replies, quarantine=f"{root}/quarantine")
+    return history.read()
 
 
 def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:

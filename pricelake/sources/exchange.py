@@ -1,14 +1,15 @@
 """CSV exchange: whole-table exports and typed, bad-row-tolerant bulk loads.
 
 Exports are headed, comma-separated, quotes doubled, NULL as an empty unquoted
-field and an empty string as ``""``; arrays travel as JSON text. Loads bind
+field and an empty string as ``""``; arrays travel as JSON text. One file is loaded
+by many tasks, also when its fields hold newlines (``csv_records``). Loads bind
 columns by position, parse every column once as text, and split rows into
 accepted and rejected (with a reason) instead of stopping at the first bad row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,14 +34,11 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 READ_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": NULL_SENTINEL,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
-    "encoding": "UTF-8",
 }
 
 
@@ -63,6 +61,46 @@ def export_csv(df: DataFrame, spec: TableSpec, path: str) -> None:
     to_exchange_text(df, spec).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of CSV files as text (``record``), with ``file`` and their ``number`` in it.
+
+    Files are read in blocks, by as many tasks as Spark has splits. A line starts a record if
+    an even number of quotes stands before it in the file. Within a block, lines are told
+    apart by the quotes since the block's start; sums over the blocks before it, one row
+    each, then tell which of them start records and how many came earlier. Only lines of
+    records that hold newlines are brought together.
+    """
+    block = ["file", "_block"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
+        F.col("value").alias("record"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("_quotes"),
+    )
+    in_block = Window.partitionBy(*block).orderBy("_line").rowsBetween(Window.unboundedPreceding, 0)
+    odd = (F.sum("_quotes").over(in_block) - F.col("_quotes")) % 2
+    lines = lines.withColumn("_odd", odd).withColumn("_odd_lines", F.sum("_odd").over(in_block)).withColumn(
+        "_even_lines", F.sum(1 - F.col("_odd")).over(in_block)
+    )
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.when(F.col("_inside") == 0, F.col("_even")).otherwise(F.col("_all") - F.col("_even"))
+    blocks = (
+        lines.groupBy(*block)
+        .agg(F.sum("_quotes").alias("_q"), F.sum(1 - F.col("_odd")).alias("_even"), F.count(F.lit(1)).alias("_all"))
+        .withColumn("_inside", F.coalesce(F.sum("_q").over(earlier), F.lit(0)) % 2)
+        .withColumn("_before", F.coalesce(F.sum(starts).over(earlier), F.lit(0)))
+        .select(*block, "_inside", "_before")
+    )
+    started = F.when(F.col("_inside") == 0, F.col("_even_lines")).otherwise(F.col("_odd_lines"))
+    numbered = lines.join(blocks, block).withColumn("number", F.col("_before") + started)
+    whole = (F.col("_odd") == F.col("_inside")) & (F.col("_quotes") % 2 == 0)
+    parts = F.array_sort(F.collect_list(F.struct("_block", "_line", "record")))
+    joined = numbered.filter(~whole).groupBy("file", "number").agg(F.array_join(parts["record"], "\n").alias("record"))
+    records = numbered.filter(whole).select("file", "number", "record").unionByName(joined)
+    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
 def read_exchange_text(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     """Read exported CSV by column position, every column as text, plus the raw
     record of rows with the wrong number of fields."""
@@ -70,7 +108,8 @@ def read_exchange_text(spark: SparkSession, spec: TableSpec, path: str) -> DataF
         [T.StructField(f.name, T.StringType()) for f in spec.schema.fields]
         + [T.StructField(CORRUPT, T.StringType())]
     )
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    rows = csv_records(spark, path).filter("number > 1 AND record <> ''")
+    return rows.select(F.from_csv("record", schema.toDDL(), READ_OPTIONS).alias("_row")).select("_row.*")
 
 
 def _typed(c: Column, t: T.DataType) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.plans import exchange
 from pricelake.schemas import CARD, PRICE_HISTORY, PRICE_KEY
-from pricelake.sources.exchange import csv_fields, export_csv, load_csv
+from pricelake.sources.exchange import csv_fields, csv_records, export_csv, load_csv
 from pricelake.sources.price_store import MonthPartitionedTable
 from pricelake.sources.tables import Tables
 from pricelake.session import work_dir
@@ -172,3 +172,27 @@ def test_export_lines_load_accounts_for_every_line(spark, small):
     rejects = spark.read.parquet(f"{root}/rejects")
     assert rejects.count() == counts["rejected"]
     assert rejects.filter("reason IS NULL").count() == 0
+
+
+def test_one_large_file_is_loaded_by_many_tasks(spark, medium):
+    text = CARD.columns.index("functional_text")
+    cards = [list(r) for r in Tables(spark, medium).card.select(*CARD.columns).collect()]
+    for i, row in enumerate(cards):  # made-up texts: quotes and newlines, some of many lines
+        if i % 3 == 0:
+            row[text] = f'"{i}",\n\n"quoted"\n' + "line, of text\n" * (40 if i % 50 == 0 else 1)
+    df = spark.createDataFrame([tuple(r) for r in cards], CARD.schema)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/card"
+    export_csv(df.coalesce(1), CARD, path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500b")
+    try:
+        lines = spark.read.text(path)
+        assert lines.select("_metadata.file_path").distinct().count() == 1
+        assert lines.select("_metadata.file_block_start").distinct().count() > 10
+        loaded = load_csv(spark, CARD, path).collect()
+        numbers = sorted(r.number for r in csv_records(spark, path).select("number").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert all(r.reason is None for r in loaded)
+    assert sorted((tuple(r)[:-1] for r in loaded), key=repr) == _rows(df)
+    assert numbers == list(range(1, len(cards) + 2))
