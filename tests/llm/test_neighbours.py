@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 
+from pricelake.llm import vantage_trees
 from pricelake.llm.near_duplicates import document_groups, keep_one_of_each, near_duplicates, shingles, tile_links
 from pricelake.llm.vantage_trees import build, embedding_neighbours, nearest, build_trees, search
 
@@ -32,6 +33,24 @@ def test_recall(spark, medium):
     assert len(got) == len(hits) and np.mean(hits) >= 0.9
 
 
+def test_cells_are_searched_exactly_at_factor_one(spark, monkeypatch):
+    # Made-up clusters, one of them a single vector repeated under many ids.
+    monkeypatch.setattr(vantage_trees, "SHARD", 100)
+    rng = np.random.default_rng(5)
+    points = np.concatenate([rng.normal(i % 7, 0.3, (1, 6)) for i in range(900)] + [np.ones((400, 6))])
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame([*rows, rows[3], rows[3], (5000, None)], "id long, vector array<double>")
+    forest = build_trees(vectors)
+    assert forest.trees.count() > 8 and forest.trees.select("cell").distinct().count() > 3
+    got = nearest(forest, vectors.filter("id % 50 = 3"), 10, 1.0).orderBy("query_id", "rank").collect()
+    want = []
+    for q in range(3, len(points), 50):
+        far = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        far[q] = np.inf
+        want += [(q, int(i)) for i in np.lexsort((np.arange(len(points)), far))[:10]]
+    assert [(r.query_id, r.id) for r in got] == want
+
+
 def test_odd_vectors(spark, odd):
     rows = embedding_neighbours(spark, odd).toPandas()
     assert np.isfinite(rows["score"]).all() and (rows["query_id"] != rows["vec_id"]).all()
