@@ -21,26 +21,26 @@ UNKNOWN = "und"
 GRAMS = 1 << 16  # trigrams share this many counters
 PENALTY = 3.0
 ROUNDS = 25
+STRETCH = 1 << 18  # characters of a text turned into trigrams at once
 
 _LETTERS: list[np.ndarray] = []
 
 
 def trigrams(text: str | None) -> np.ndarray:
     """The counter of each trigram of the lower-cased text; other characters part words."""
-    if not text:
-        return np.empty(0, np.int64)
     if not _LETTERS:
         _LETTERS.append(np.array([chr(i).isalpha() for i in range(0x110000)]))
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    letters = _LETTERS[0][codes]
-    if not letters.any():
-        return np.empty(0, np.int64)
-    kept = letters.copy()
-    kept[1:] |= letters[:-1]  # of other characters, the first after a word
-    codes = np.concatenate([[0], np.where(letters, codes, 0)[kept], [0]]).astype(np.uint32)
+    lowered = f" {(text or '').lower()} "
+    return np.concatenate([np.empty(0, np.uint16), *(_trigrams(lowered[i : i + STRETCH + 2]) for i in range(0, len(lowered) - 2, STRETCH))])
+
+
+def _trigrams(text: str) -> np.ndarray:
+    """Counters of the trigrams around each letter but the first and last character."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    codes = np.where(_LETTERS[0][codes], codes, np.uint32(0))
     mixed = (codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1]) * np.uint32(0x85EBCA77) + codes[2:]
     mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0xC2B2AE35)
-    return (mixed >> np.uint32(16)).astype(np.int64)[codes[1:-1] > 0]
+    return (mixed >> np.uint32(16)).astype(np.uint16)[codes[1:-1] > 0]
 
 
 def gram_counts(df: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -74,37 +74,39 @@ class Mixture:
 
     def proportions(self, text: str | None) -> dict[str, float]:
         """The languages of ``text`` with their shares of its trigrams; none without letters."""
-        grams = trigrams(text)
+        # Each different trigram counts once with its number: no more than GRAMS rows, however long the text.
+        grams, times = np.unique(trigrams(text), return_counts=True)
         if not len(grams) or not self.languages:
             return {}
-        totals = self.log[grams].sum(axis=0, dtype=np.float64)
+        length = int(times.sum())
+        totals = times @ self.log[grams].astype(np.float64)
         chosen, best = [int(np.argmax(totals))], float(totals.max())
         shares = np.ones(1)
         if len(self.languages) > 1:
             seen = self.likelihood[grams].astype(np.float64)
-            cost = PENALTY * np.log(len(grams) + 1)
+            cost = PENALTY * np.log(length + 1)
             while len(chosen) < len(self.languages):
                 mixed = seen[:, chosen] @ shares
                 # The log likelihood is concave in the shares, so its slope bounds the gain.
-                gains = (seen / mixed[:, None]).sum(axis=0) - len(grams)
+                gains = (times / mixed) @ seen - length
                 gains[chosen] = -np.inf
                 new = int(np.argmax(gains))
                 if gains[new] <= cost:
                     break
-                tried, value = self._fit(seen[:, [*chosen, new]])
+                tried, value = self._fit(seen[:, [*chosen, new]], times)
                 if value - best <= cost:
                     break
                 chosen, shares, best = [*chosen, new], tried, value
         return {self.languages[i]: float(s) for i, s in zip(chosen, shares, strict=True)}
 
     @staticmethod
-    def _fit(seen: np.ndarray) -> tuple[np.ndarray, float]:
+    def _fit(seen: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, float]:
         """Shares of the columns of ``seen`` by expectation-maximisation, and the log likelihood."""
         shares = np.full(seen.shape[1], 1 / seen.shape[1])
         for _ in range(ROUNDS):
             weighted = seen * shares
-            shares = (weighted / weighted.sum(axis=1, keepdims=True)).mean(axis=0)
-        return shares, float(np.log(seen @ shares).sum())
+            shares = (times / weighted.sum(axis=1)) @ weighted / times.sum()
+        return shares, float(times @ np.log(seen @ shares))
 
 
 def language_shares(text: Column, model: Mixture, spark: SparkSession) -> Column:

@@ -1,9 +1,13 @@
 """Held-out accuracy of the language and quality models, and their odd rows."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from pricelake.llm.language_mixture import Mixture, document_languages, gram_counts, predict
+from pricelake.llm import language_mixture
+from pricelake.llm.language_mixture import GRAMS, Mixture, document_languages, gram_counts, predict, trigrams
 from pricelake.llm.quality_classifier import STATISTICS, document_scores, fit, tree_rules, with_statistics
 
 
@@ -27,6 +31,38 @@ def test_mixed_text_gets_both_languages(spark):
     assert predict(spark.createDataFrame([(1, "abc")], "id int, text string"), Mixture(gram_counts(train.limit(0)).toPandas())).first().lang_pred == "und"
 
 
+def plain_trigrams(text):
+    """Runs of letters with one blank around them, cut into threes."""
+    words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+    return [f" {w} "[i : i + 3] for w in words for i in range(len(w))]
+
+
+def test_trigrams_of_stretches_equal_plain_ones(monkeypatch):
+    text = "One two3three, ÉTÉ été  x\n\u4e2d\u6587\u5b57 one"
+    want = plain_trigrams(text)
+    found = trigrams(text)
+    number = dict(zip(want, found.tolist(), strict=True))
+    assert [number[g] for g in want] == found.tolist()
+    for length in (1, 2, 7):
+        monkeypatch.setattr(language_mixture, "STRETCH", length)
+        assert trigrams(text).tolist() == found.tolist()
+    assert not len(trigrams(None)) and not len(trigrams("")) and not len(trigrams("1 2"))
+
+
+def test_memory_of_a_very_long_text():
+    # Made-up languages: random words over their own letters.
+    rng = np.random.default_rng(7)
+    names = [f"l{i}" for i in range(12)]
+    counts = pd.DataFrame([(name, int(g), 5) for name in names for g in rng.choice(GRAMS, 3000)], columns=["lang", "gram", "n"])
+    model = Mixture(counts.groupby(["lang", "gram"], as_index=False)["n"].sum())
+    text = " ".join("".join(w) for w in rng.choice(list("etaoinshrdlucm"), (100_000, 9))) * 10
+    tracemalloc.start()
+    found = model.proportions(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert abs(sum(found.values()) - 1) < 1e-6 and peak < 12 * len(text)
+
+
 def test_quality_of_held_out_documents(spark, medium):
     labels = spark.read.parquet(f"{medium}/labels.parquet").select("doc_id", "quality")
     found = document_scores(spark, medium).join(labels, "doc_id").filter("held_out")
