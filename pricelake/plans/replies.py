@@ -27,6 +27,7 @@ from pricelake.operators.merge import upsert_touched_months
 from pricelake.plans.series import outliers
 from pricelake.schemas import PRICE_HISTORY, PRICE_KEY
 from pricelake.sources.price_store import LoadInterrupted, MonthLog, MonthPartitionedTable, append_new
+from pricelake.sources.priced_pairs import PricedPairs
 from pricelake.session import work_dir
 from pricelake.sources.tables import Tables
 
@@ -208,19 +209,23 @@ def load_replies_into(
     only_changed: bool = False,
     quarantine: str | None = None,
     changes: MonthLog | None = None,
+    index: PricedPairs | None = None,
 ) -> list[str]:
     """Upsert the winning points of saved replies into a month-partitioned store.
 
     Returns the months rewritten; no valid points writes nothing. With
     ``only_changed`` months whose rows would not change are left alone. Invalid points
     are added with their reason to the table at ``quarantine``, once however often the
-    same replies are loaded. ``changes`` notes the months before any is replaced.
+    same replies are loaded. ``changes`` notes the months before any is replaced,
+    and ``index`` learns the pairs that get a price.
     """
     points = prefix_points(replies)
     bad = check_points(points, mode)
     if quarantine:
         append_new(distinct_points(bad).select(*POINT_POSITION, "reason"), quarantine, POINT_POSITION)
     updates = point_updates(points).checkpoint()
+    if index:
+        index.add(updates)
     return store.upsert(updates, months_per_commit, stop_after_commits, only_changed, changes)
 
 

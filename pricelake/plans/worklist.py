@@ -18,6 +18,9 @@ from pricelake.functions.finishes import FINISH_LABELS, finish_label, finish_ran
 from pricelake.functions.values import id_to_text
 from pricelake.operators.batching import fixed_size_batches, global_index
 from pricelake.operators.joins import not_in_pairs, pairs_dropped_by_not_in
+from pricelake.session import work_dir
+from pricelake.sources.price_store import MonthPartitionedTable
+from pricelake.sources.priced_pairs import PricedPairs, unpriced
 from pricelake.sources.tables import Tables
 
 # Rarities and sets whose products are priced by default.
@@ -47,6 +50,13 @@ def _wanted(df: DataFrame, rarities: Sequence[str], sets: Sequence[str]) -> Data
     return df.filter(F.col("rarity").isin(list(rarities)) & F.col("set_id").isin(list(sets)))
 
 
+def wanted_pairs(
+    printings: DataFrame, rarities: Sequence[str] = WANTED_RARITIES, sets: Sequence[str] = WANTED_SETS
+) -> DataFrame:
+    """Distinct (tcgplayer_id, foiling) of the wanted best-finish printings, priced or not."""
+    return _wanted(best_finish(printings), rarities, sets).select("tcgplayer_id", "foiling").distinct()
+
+
 def worklist(
     printings: DataFrame,
     prices: DataFrame,
@@ -58,12 +68,7 @@ def worklist(
     "Not yet priced" is SQL ``NOT IN`` against the stored pairs, NULLs included; one
     stored price of any day or condition removes a pair for good.
     """
-    pairs = (
-        _wanted(best_finish(printings), rarities, sets)
-        .select("tcgplayer_id", "foiling")
-        .distinct()
-    )
-    return not_in_pairs(pairs, prices, "tcgplayer_id", "foiling")
+    return not_in_pairs(wanted_pairs(printings, rarities, sets), prices, "tcgplayer_id", "foiling")
 
 
 def best_finish_printings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,6 +151,24 @@ def worklist_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return worklist_delta(t.card_printing, t.price_history, after)
 
 
+def worklist_after_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price worklist once the saved replies are loaded, from the index of priced pairs.
+
+    The load keeps the index up to date, so the worklist reads price history only in the
+    months that the index names for a wanted pair.
+    """
+    from pricelake.plans.replies import load_replies_into
+
+    t = Tables(spark, base_dir)
+    root = work_dir(spark, "priced-pairs")
+    history = MonthPartitionedTable(spark, f"{root}/price_history")
+    history.create(t.price_history)
+    index = PricedPairs(spark, f"{root}/priced_pairs")
+    index.add(history.read())
+    load_replies_into(history, t.price_replies, only_changed=True, index=index)
+    return unpriced(wanted_pairs(t.card_printing), index, history)
+
+
 def null_id_items(items: DataFrame) -> DataFrame:
     """Worklist rows that cannot be requested because their product id is NULL."""
     return items.filter(F.col("tcgplayer_id").isNull())
