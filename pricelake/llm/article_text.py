@@ -1,7 +1,7 @@
 """Main text of web pages by message passing on the page's tree.
 
-Each element and each run of text is either part of the article or not. Its tag, class
-names, length and links speak for one or the other, and what holds for an element mostly
+Each element and each run of text is either part of the article or not. Its tag, place by the
+main heading, class names, length and links speak for one or the other, and what holds for an element mostly
 holds for what lies inside it. Both are probabilities counted on labelled pages. Messages
 from the leaves to the root and back then give every run of text its exact marginal, in
 time proportional to the page.
@@ -48,6 +48,9 @@ class PageTree(HTMLParser):
         self.in_link = False
         self.feed(html)
         self.close()
+        self.titled: set[int] = set()  # elements around the main heading
+        self.place = self._places()
+        self.lists = self._lists()
 
     def _add(self, tag: str, names: tuple[str, ...], mark: str | None, text: list[str] | None) -> int:
         for column, value in (
@@ -115,15 +118,53 @@ class PageTree(HTMLParser):
         if self.in_link:
             self.linked[self.run] += len(data)
 
+    def _places(self) -> dict[int, str]:
+        """Where the page's branches lie: in the element that holds the last main heading, or outside of it.
+
+        Only the first element of a branch is named, as what holds for it holds for all inside.
+        """
+        heading = max((i for i, tag in enumerate(self.tag) if tag == "h1"), default=0)
+        if not heading:
+            return {}
+        above = [heading]
+        while above[-1]:
+            above.append(self.parent[above[-1]])
+        holder = next(i for i in above[1:] if self.tag[i] != "header")
+        self.titled.update(above[1:])
+        outer = set(above[above.index(holder) + 1 :])
+        places = {holder: "holds heading"} if holder else {}
+        for i in range(1, len(self.parent)):
+            if self.parent[i] in outer and i != holder and i not in outer:
+                places[i] = "before heading" if i < heading else "after heading"
+        return places
+
+    def _lists(self) -> dict[int, str]:
+        """Whether each list is one of links; its items have "" as they say no more than the list does."""
+        inside, sizes = [0] * len(self.parent), {}
+        for i in range(1, len(self.parent)):
+            inside[i] = inside[self.parent[i]] or (i if self.tag[i] in ("ul", "ol") else 0)
+            if inside[i] and self.text[i] is not None:
+                size = sizes.setdefault(inside[i], [0, 0])
+                size[0] += self.linked[i]
+                size[1] += sum(map(len, self.text[i]))
+        signs = {i: "list of links" if 2 * linked > length else "list" for i, (linked, length) in sizes.items()}
+        return {i: signs.get(i, "") for i in range(len(inside)) if inside[i]}
+
     def kind(self, i: int) -> str:
-        """The tag, and whether the element lies directly in the page."""
+        """The tag, and whether the element holds the main heading or else lies directly in the page."""
+        if i in self.titled:
+            return "titled " + self.tag[i]
         return self.tag[i] if self.parent[i] > 0 else "top " + self.tag[i]
 
     def signs(self, i: int) -> Iterable[str]:
         """What speaks for or against element ``i``."""
+        if i in self.place:
+            yield self.place[i]
+        if self.lists.get(i):
+            yield self.lists[i]
         if self.text[i] is None:
             yield from self.names[i]
-        else:
+        elif i not in self.lists:
             text = "".join(self.text[i])
             yield f"length {min(len(text), 2000).bit_length() // 2}"
             yield "linked" if 2 * self.linked[i] > len(text) else "plain"

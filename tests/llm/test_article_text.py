@@ -3,14 +3,19 @@
 import html
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelake.llm.article_text import ArticleModel, PageTree, article_text, page_articles
 from pricelake.llm.labelled_pages import labelled_pages
 
 
-def test_held_out_pages():
-    model = ArticleModel(labelled_pages(seed=1))
+@pytest.fixture(scope="module")
+def model():
+    return ArticleModel(labelled_pages())
+
+
+def test_held_out_pages(model):
     right = total = 0
     for page in map(PageTree, labelled_pages(100, seed=2)):
         label = [0]
@@ -58,6 +63,25 @@ def test_odd_pages(spark):
     assert [got[i] for i in (1, 2, 4)] == ["", "", ""] and got[5] == long.strip()
 
 
+TEXT = "The harbour was quiet when the boats returned, and nobody had expected so many of them after the storm. "
+BODY = f"<h1>Storm over</h1><p>{TEXT * 3}</p>"
+# Made-up pages on which names say little: the articles end in "Last words", and "Out" lies outside.
+UNUSUAL = {
+    "sources": f"<nav><a href=/>Out</a></nav><article>{BODY}<ul><li><a href=a>Harbour office</a></li><li><a href=b>Last words</a></li></ul></article>",
+    "own header": f"<header><a href=/>Out</a></header><article><header><h1>Storm over</h1></header><p>{TEXT * 3}</p><p>Last words</p></article>",
+    "comments after it": f'<article>{BODY}Last words</article><div id="disqus_thread"><p>Out, I saw this too, and very well written!</p></div>',
+    "comments inside": f'<main>{BODY}<p>Last words</p><div id="disqus_thread"><div><p>Out, I saw this too, and very well written!</p></div></div></main>',
+    "unknown footer": f'<article>{BODY}Last words</article><div class="colophon"><p>Out of copyright since 2020.</p><a href=x>Out</a></div>',
+    "unknown names": f'<div class="zone-a">{BODY}<p>Last words</p></div><div class="zone-q"><p>Out of copyright since 2020.</p></div>',
+}
+
+
+@pytest.mark.parametrize("page", UNUSUAL)
+def test_pages_with_unusual_layouts(page, model):
+    text = model.article(UNUSUAL[page])
+    assert text.startswith("Storm over The harbour") and text.endswith("Last words") and "Out" not in text
+
+
 def test_unseen_elements_that_are_never_closed():
     def seen(page):
         return ["".join(x).strip() for x in PageTree(page).text if x]
