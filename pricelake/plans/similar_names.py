@@ -2,7 +2,9 @@
 
 Two names with most trigrams in common share one of the first few, if all names list their
 trigrams in the same order. So each name is looked up by a few of its trigrams, the rarest
-ones, and only names that meet there are compared.
+ones. Most names that meet there are told apart by a sketch of their trigrams, a few numbers
+in which every trigram flips one bit: where two sketches differ, so do the names. Only the
+rest are compared trigram by trigram.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from pricelake.plans.catalog import typed_card_rows
 from pricelake.plans.catalog_prices import name_key
 from pricelake.sources.tables import Tables
 
+SKETCH = 4  # longs that sum up the trigrams of a name
+MEETING = 4096  # names of a trigram that meet the others in one task
+
 
 def trigrams(name: Column) -> Column:
     """The distinct runs of three characters; a shorter name is one by itself."""
@@ -28,18 +33,47 @@ def similar_pairs(names: DataFrame, percent: int = 70) -> DataFrame:
     names = names.select("name").filter("name IS NOT NULL").distinct().checkpoint()
     grams = names.select("name", F.explode(trigrams(F.col("name"))).alias("gram"))
     usual = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
-    listed = grams.join(usual, "gram").groupBy("name").agg(F.array_sort(F.collect_list(F.struct("names", "gram"))).alias("grams"))
-    size = F.size("grams")
-    # A similar name has at least ``percent`` of these trigrams, so it has one of the others or the next.
-    looked_up = F.slice("grams", 1, size - F.expr(f"(size(grams) * {percent} + 99) div 100").cast("int") + 1)
-    entries = listed.select("name", size.alias("size"), F.explode(F.transform(looked_up, lambda g: g["gram"])).alias("gram"))
-    a, b = (entries.select("gram", F.col("name").alias(f"name_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
-    near = (F.col("name_a") < F.col("name_b")) & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    met = a.join(b, "gram").filter(near).select("name_a", "name_b").distinct()
-    ours, theirs = trigrams(F.col("name_a")), trigrams(F.col("name_b"))
-    shared = F.size(F.array_intersect(ours, theirs))
+    bit = F.pmod(F.xxhash64("gram"), F.lit(64 * SKETCH)).cast("int")
+    one = F.expr("shiftleft(1L, _bit % 64)")
+    sketch = [F.bit_xor(F.when(F.floor(F.col("_bit") / 64) == i, one).otherwise(F.lit(0))).alias(f"bits{i}") for i in range(SKETCH)]
+    listed = (
+        grams.join(usual.hint("merge"), "gram")
+        .withColumn("_bit", bit)
+        .groupBy("name")
+        .agg(F.array_sort(F.collect_list(F.struct("names", "gram"))).alias("grams"), *sketch)
+        .withColumn("size", F.size("grams"))
+        .checkpoint()
+    )
+
+    def entries(side: str, least_shared: Column) -> DataFrame:
+        """Each name by its first trigrams: a similar name has ``least_shared`` of them all, so
+        it has one of the others or the next."""
+        first = F.slice("grams", 1, F.col("size") - least_shared.cast("int") + 1)
+        found = listed.select("name", "size", *(f"bits{i}" for i in range(SKETCH)), F.posexplode(first).alias("at", "_g"))
+        parts = F.ceil(F.col("_g.names") / MEETING)
+        part = F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)) if side == "y" else F.pmod(F.xxhash64("name"), parts)
+        renamed = [F.col(c).alias(f"{c}_{side}") for c in found.columns if c != "_g"]
+        return found.select(F.col("_g.gram").alias("gram"), part.alias("part"), *renamed)
+
+    # The name with fewer trigrams, y, shares a greater part of them.
+    x = entries("x", F.expr(f"(size * {percent} + 99) div 100"))
+    y = entries("y", F.expr(f"(size * {2 * percent} + {99 + percent}) div {100 + percent}"))
+    both = F.col("size_x") + F.col("size_y")
+    differ = sum((F.bit_count(F.col(f"bits{i}_x").bitwiseXOR(F.col(f"bits{i}_y"))) for i in range(SKETCH)), F.lit(0))
+    near = (
+        ((F.col("size_y") < F.col("size_x")) | ((F.col("size_y") == F.col("size_x")) & (F.col("name_y") < F.col("name_x"))))
+        # Up to here no trigram was shared, so the rest must do.
+        & ((100 + percent) * (F.col("size_x") - F.col("at_x")) >= percent * both)
+        & ((100 + percent) * (F.col("size_y") - F.col("at_y")) >= percent * both)
+        & ((100 + percent) * (both - differ) >= 2 * percent * both)
+    )
+    ends = F.least("name_x", "name_y").alias("name_a"), F.greatest("name_x", "name_y").alias("name_b")
+    # Stored, or Spark would compare the trigrams of all that meet before it looks at ``near``.
+    met = x.join(y.hint("merge"), ["gram", "part"]).filter(near).select(*ends, both.alias("both")).distinct().checkpoint()
+    shared = F.size(F.array_intersect(trigrams(F.col("name_a")), trigrams(F.col("name_b"))))
     return (
-        met.withColumns({"shared": shared, "total": F.size(F.array_union(ours, theirs))})
+        met.withColumn("shared", shared)
+        .select("name_a", "name_b", "shared", (F.col("both") - F.col("shared")).alias("total"))
         .filter(100 * F.col("shared") >= percent * F.col("total"))
         .withColumn("similarity", F.col("shared") / F.col("total"))
     )

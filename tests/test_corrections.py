@@ -54,3 +54,13 @@ def test_pairs_just_at_the_limit(spark):
         got = similar_pairs(spark.createDataFrame([(n,) for n in names], "name string"), percent).collect()
         assert {tuple(r)[:4] for r in got} == set(plain_pairs({n for n in names if n is not None}, percent))
     assert similar_pairs(spark.createDataFrame([], "name string")).count() == 0
+
+
+def test_names_are_compared_in_full_only_after_the_cheap_tests(spark):
+    names = [(f"{a}{b} of the {c}",) for a in ("Ash", "Iron", "Tide") for b in ("en", "fall") for c in ("Vale", "Vales", "North")]
+    pairs = similar_pairs(spark.createDataFrame(names, "name string"))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" in plan and "Join" not in plan
+    assert ("ashen of the vale", "ashen of the vales") in {
+        (r.name_a.lower(), r.name_b.lower()) for r in pairs.collect()
+    }
