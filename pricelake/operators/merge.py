@@ -15,10 +15,13 @@ def new_keys_only(target: DataFrame, candidates: DataFrame, keys: Sequence[str])
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key is not among ``others``; a null key part equals a null."""
+    """Rows whose key is not among ``others``; a null key part equals a null.
+
+    Price tables are small files but many rows, so Spark must not broadcast them by file size.
+    """
     found = others.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
     same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys))
-    return rows.join(found, same, "left_anti")
+    return rows.join(found.hint("merge"), same, "left_anti")
 
 
 def insert_if_absent(target: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:

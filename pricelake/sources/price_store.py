@@ -256,12 +256,7 @@ class MonthPartitionedTable:
             return []
         current = self.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
         if only_changed:
-            values = [c for c in names if c not in self.key]
-            stored = current.select(*[F.col(c).alias(f"_old_{c}") for c in names])
-            same = F.lit(True)
-            for c in [*self.key, *values]:
-                same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-            updates = updates.join(stored, same, "left_anti")
+            updates = without_keys(updates, current, names).checkpoint()
             months = sorted(r[0] for r in updates.select(MONTH).distinct().collect())
             if not months:
                 return []

@@ -48,10 +48,12 @@ class PricedPairs:
         # One value per calendar month touched: bounded by the calendar, not the data.
         touched = [r.month for r in new.select("month").distinct().collect()]
         stored = self.table.read_with_month().filter(F.col(MONTH).isin(touched)).drop(MONTH)
-        merged = stored.unionByName(new).groupBy("month", "bucket").agg(F.bitmap_or_agg("bits").alias("bits")).checkpoint()
-        changed = merged.join(stored, ["month", "bucket", "bits"], "left_anti").select("month").distinct()
+        both = stored.withColumn("_had", F.bitmap_count("bits")).unionByName(new.withColumn("_had", F.lit(0).cast("bigint")))
+        merged = both.groupBy("month", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"), F.max("_had").alias("_had")).checkpoint()
+        # Bits are only ever added, so a bitmap that changed has more of them.
+        changed = merged.filter(F.bitmap_count("bits") > F.col("_had")).select("month").distinct()
         months = sorted(r.month for r in changed.collect())
-        self.table.replace_months(merged.filter(F.col("month").isin(months)), months)
+        self.table.replace_months(merged.drop("_had").filter(F.col("month").isin(months)), months)
         return months
 
     def possible_months(self, pairs: DataFrame) -> DataFrame:
@@ -59,7 +61,8 @@ class PricedPairs:
         asked = self._placed(pairs.select(*PAIR).distinct())
         byte = F.conv(F.hex(F.expr("substring(bits, cast(_at div 8 + 1 as int), 1)")), 16, 10).cast("int")
         hit = F.getbit(byte, (F.col("_at") % 8).cast("int")) == 1
-        found = asked.join(self.table.read(), "bucket", "left").withColumn("month", F.when(hit, F.col("month")))
+        # Stored bitmaps are small files but megabytes a month once read: too much to broadcast.
+        found = asked.join(self.table.read().hint("merge"), "bucket", "left").withColumn("month", F.when(hit, F.col("month")))
         months = F.sort_array(F.collect_list("month"), asc=False)  # no more than there are calendar months
         return found.groupBy(*PAIR).agg(months.alias("months"))
 

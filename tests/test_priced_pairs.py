@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from pricelake.operators.merge import upsert
 from pricelake.plans import worklist
 from pricelake.plans.replies import history_after_replies
 from pricelake.schemas import PRICE_HISTORY
@@ -78,3 +79,12 @@ def test_worklist_after_load(spark, request, which):
     after = history_after_replies(table("price_history"), table("price_replies"))
     want = worklist.worklist(table("card_printing"), after)
     assert pairs(worklist.worklist_after_load(spark, base)) == pairs(want)
+
+
+def test_stored_rows_and_bitmaps_are_not_broadcast(spark):
+    history, index = stored(spark, PRICES)
+    index.add(history.read())
+    asked = spark.createDataFrame(ASKED, "tcgplayer_id double, foiling string")
+    for df in (index.possible_months(asked), upsert(history.read(), history.read(), PRICE_HISTORY.key)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
