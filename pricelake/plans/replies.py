@@ -172,6 +172,19 @@ def distinct_points(points: DataFrame) -> DataFrame:
     return points.dropDuplicates(POINT_POSITION)
 
 
+def flatten_once(replies: DataFrame) -> DataFrame:
+    """``flatten_points`` with one row per point of a call, however often the call was saved.
+
+    Only points of calls saved several times are compared. The others, nearly all, leave the
+    task that parses them. The ids of the repeated calls are few numbers beside their bodies.
+    """
+    saved = replies.groupBy("reply_id").agg(F.count(F.lit(1)).alias("_saved"))
+    again = F.broadcast(saved.filter("_saved > 1").select(F.col("reply_id").alias("_again")))
+    is_again = F.col("reply_id").eqNullSafe(F.col("_again"))
+    once, repeated = (flatten_points(replies.join(again, is_again, how)) for how in ("left_anti", "left_semi"))
+    return once.unionByName(distinct_points(repeated))
+
+
 def point_updates(points: DataFrame) -> DataFrame:
     """The winning valid point per price key (one row per key)."""
     valid = points.filter(F.col("valid")).select(*PRICE_KEY, "price", *POINT_ORDER)
@@ -239,7 +252,7 @@ def flatten_price_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     successful = Tables(spark, base_dir).price_replies.filter(
         (F.col("status") == OK) & F.col("body").isNotNull()
     )
-    return distinct_points(flatten_points(successful).select(*FLAT_COLUMNS))
+    return flatten_once(successful).select(*FLAT_COLUMNS)
 
 
 def reply_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -283,3 +283,13 @@ def test_reply_bodies_are_not_shuffled(spark, small):
     text = plan._jdf.queryExecution().executedPlan().toString()
     above_scans = text.split("Generate")[0]
     assert "from_json" not in above_scans and "body" not in above_scans
+
+
+def test_only_calls_saved_twice_have_their_points_compared(spark, small):
+    from pricelake.sources.tables import Tables
+
+    calls = Tables(spark, small).price_replies.filter("status = 200 AND body IS NOT NULL").dropDuplicates(["reply_id"]).limit(6).checkpoint()
+    twice = calls.unionByName(calls.limit(2))
+    assert replies.flatten_once(twice).count() == replies.flatten_points(calls).count() > 0
+    plan = replies.flatten_price_replies(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union")
