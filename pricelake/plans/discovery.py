@@ -14,6 +14,7 @@ from pricelake.sources.tables import Tables
 FOUND_SCHEMA = "kind string, table_name string, columns array<string>, target_table string, target_column string"
 POSITION_COLUMNS = ("file_name", "line_no")
 MAX_COLUMNS = 62  # a set of columns is kept in the bits of one long
+GROUPS = 64  # groups of equal rows that are looked at for each set of columns
 
 
 def refine(candidates: set[int], agreed: int, width: int) -> set[int]:
@@ -27,15 +28,38 @@ def refine(candidates: set[int], agreed: int, width: int) -> set[int]:
 def agreements(rows: DataFrame, columns: list[str], sets: Iterable[int]) -> set[int]:
     """For each of ``sets`` that is no key, in which columns some rows agree that it can't tell apart.
 
-    A group of such rows shows its two extremes in two orders. What comes back are column
-    sets, so their number depends on the columns and not on the rows.
+    All rows are first grouped by a digest of each set, so that whole rows are only compared in
+    some of the groups that hold several. If digests are equal and no such rows agree, the
+    values themselves decide. What comes back are column sets, so their number depends on the
+    columns and not on the rows.
     """
-    names = [[c for i, c in enumerate(columns) if s >> i & 1] for s in sets]
-    used = sorted({c for group in names for c in group})
+    names = {s: [c for i, c in enumerate(columns) if s >> i & 1] for s in sets}
+    digests = [
+        F.struct(F.lit(s).cast("bigint").alias("_set"), F.xxhash64(*(F.col(c).isNull() for c in group), *group).alias("_digest"))
+        for s, group in names.items()
+        if group
+    ]
+    if not digests:
+        return _agreements(rows, columns, list(names.values()))
+    place = ["_set", "_digest"]
+    several = rows.select(F.inline(F.array(*digests))).groupBy(*place).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    looked_at = several.groupBy("_set", F.pmod("_digest", F.lit(GROUPS))).agg(F.min("_digest").alias("_digest")).select(*place).checkpoint()
+    chosen = rows.select("*", F.inline(F.array(*digests))).join(F.broadcast(looked_at), place)
+    found = _agreements(chosen, columns, [place])
+    doubtful = [r[0] for r in looked_at.select("_set").distinct().collect() if not any(r[0] & ~a == 0 for a in found)]
+    if doubtful:
+        found |= _agreements(rows, columns, [names[s] for s in doubtful])
+    return found
+
+
+def _agreements(rows: DataFrame, columns: list[str], groupings: list[list[str]]) -> set[int]:
+    """In which columns rows agree that are equal in one of ``groupings``; a group shows its two
+    extremes in two orders."""
+    used = sorted({c for group in groupings for c in group})
     orders = {"_up": columns, "_down": columns[::-1]}
     whole = rows.select("*", *[F.struct(*order).alias(name) for name, order in orders.items()])
     ends = [f(name).alias(f"{name}_{f.__name__}") for name in orders for f in (F.min, F.max)]
-    groups = whole.groupingSets(names, *used).agg(F.count(F.lit(1)).alias("_n"), *ends).filter("_n > 1")
+    groups = whole.groupingSets(groupings, *used).agg(F.count(F.lit(1)).alias("_n"), *ends).filter("_n > 1")
 
     def agreed(order: str) -> Column:
         bits = (

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.plans import discovery, reconcile, regimes, request_prices
 from pricelake.plans.exchange import load_price_export
@@ -140,3 +141,22 @@ def test_keys_of_tiny_and_repeated_tables(spark):
     assert discovery.minimal_keys(spark.createDataFrame([], schema)) == [[]]
     assert discovery.minimal_keys(spark.createDataFrame([("x", None), ("x", None)], schema)) == []
     assert discovery.minimal_keys(spark.createDataFrame([("x", None), ("x", "y"), ("z", None)], schema)) == [["a", "b"]]
+
+
+def test_whole_rows_are_compared_only_where_a_key_repeats(spark, monkeypatch):
+    rows = spark.range(40).selectExpr("id AS a", "id % 7 AS b", "id div 7 AS c", "if(id < 2, 'x', string(id)) AS d")
+    keys = [["a"], ["b", "c"], ["b", "d"]]
+    compared, whole = [], discovery._agreements
+
+    def counted(rows, columns, groupings):
+        compared.append(rows.count())
+        return whole(rows, columns, groupings)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(discovery, "_agreements", counted)
+        assert discovery.agreements(rows, ["a", "b", "c", "d"], [0b0001, 0b1000]) == {0b1100}
+    assert compared == [2]
+    assert discovery.minimal_keys(rows) == keys
+    # If all digests are equal, the values decide.
+    monkeypatch.setattr(discovery.F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
+    assert discovery.minimal_keys(rows) == keys
