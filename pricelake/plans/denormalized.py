@@ -65,12 +65,12 @@ def denormalize(prices: DataFrame, printings: DataFrame, cards: DataFrame) -> Da
 
     The dimension side (printings with their card) is joined first: it is bounded by
     the catalog, while prices grow with time. The fan-out of pairs shared by several
-    printings is part of the result; nothing is deduplicated. AQE picks a broadcast
-    of the dimension side from its measured size, otherwise a sort-merge join.
+    printings is part of the result; nothing is deduplicated. The dimension
+    side is never broadcast: small as a file, its texts take hundreds of megabytes once read.
     """
     dims = printings_with_cards(printings, cards)
     facts = prices.select(*PRICE_COLUMNS)
-    return facts.join(dims, ["tcgplayer_id", "foiling"], "inner").select(*WIDE_COLUMNS)
+    return facts.join(dims.hint("merge"), ["tcgplayer_id", "foiling"], "inner").select(*WIDE_COLUMNS)
 
 
 def denormalized_prices(spark: SparkSession, base_dir: str) -> DataFrame:
