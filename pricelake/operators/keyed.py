@@ -1,6 +1,6 @@
 """Per-key selection by an explicit order, as partially aggregated hash aggregates.
 
-``min_by``/``max_by`` over a struct combine map-side, so a key that holds a third of
+``min``/``max`` of a struct combine map-side, so a key that holds a third of
 all rows is reduced inside each task before the shuffle, unlike a window that has
 to sort every row of the key in one task.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn) -> DataFrame:
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
-    row = fn(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order]))
+    # The order leads the row itself, so its columns are shuffled once.
+    row = fn(F.struct(*order, *[c for c in others if c not in order]))
     return df.groupBy(*keys).agg(row.alias("_picked")).select(
         *keys, *[F.col(f"_picked.{c}").alias(c) for c in others]
     )
@@ -24,9 +25,9 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn) -> DataF
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the least ``order`` per key (order columns must be non-null and unique per key)."""
-    return _pick(df, keys, order, F.min_by)
+    return _pick(df, keys, order, F.min)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` per key; NULL values are kept, not skipped."""
-    return _pick(df, keys, order, F.max_by)
+    return _pick(df, keys, order, F.max)

@@ -256,7 +256,7 @@ class MonthPartitionedTable:
             return []
         current = self.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
         if only_changed:
-            updates = without_keys(updates, current, names).checkpoint()
+            updates = self.with_part(without_keys(updates.drop(MONTH), current, names).checkpoint())
             months = sorted(r[0] for r in updates.select(MONTH).distinct().collect())
             if not months:
                 return []

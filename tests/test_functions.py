@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.finishes import finish_label, finish_rank, label_finish
 from pricelake.functions.text import bool_word, null_tokens, split_list, text_length
 from pricelake.functions.values import id_to_text, to_price
-from pricelake.operators.keyed import first_per_key
+from pricelake.operators.keyed import first_per_key, last_per_key
 from pricelake.operators.merge import insert_if_absent
 
 
@@ -53,3 +53,10 @@ def test_first_write_wins(spark):
     candidates = first_per_key(incoming, ["k"], ["pos"]).select("k", "v")
     got = sorted(tuple(r) for r in insert_if_absent(stored, candidates, ["k"]).collect())
     assert got == [("c1", "old"), ("c2", "first")]
+
+
+def test_order_columns_are_carried_once(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (2, 5, "b")], "k int, pos int, v string")
+    last = last_per_key(rows, ["k"], ["pos"])
+    assert sorted(map(tuple, last.select("k", "pos", "v").collect())) == [(1, 2, None), (2, 5, "b")]
+    assert "max_by" not in last._jdf.queryExecution().optimizedPlan().toString()
