@@ -41,7 +41,8 @@ REQUEST_SCHEMA = (
     "array<struct<tcgplayerId:string,condition:string,priceHistoryDuration:string,printing:string>>"
 )
 OK = 200
-POINT_ORDER = ["run_started_at", "run_id", "batch_no", "item_pos", "variant_pos", "point_pos"]
+RUN_ORDER = ["run_started_at", "run_id", "batch_no"]
+POINT_ORDER = [*RUN_ORDER, "item_pos", "variant_pos", "point_pos"]
 POINT_POSITION = ["reply_id", "item_pos", "variant_pos", "point_pos"]
 DEFAULT_KNOWN_AT = _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
 
@@ -105,6 +106,7 @@ def flatten_points(calls: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         *carry,
         "item_pos",
         F.col("_item.tcgplayerId").alias("id_text"),
+        number(F.col("_item.tcgplayerId")).alias("tcgplayer_id"),
         F.posexplode("_item.variants").alias("variant_pos", "_v"),
     )
     points = variants.select(
@@ -113,7 +115,9 @@ def flatten_points(calls: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "item_pos",
         "variant_pos",
         "id_text",
+        "tcgplayer_id",
         F.col("_v.printing").alias("printing"),
+        label_finish(F.col("_v.printing")).alias("foiling"),
         F.col("_v.condition").alias("condition"),
         F.posexplode("_v.priceHistory").alias("point_pos", "_p"),
     )
@@ -126,8 +130,8 @@ def flatten_points(calls: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "point_pos",
         "id_text",
         "printing",
-        number(F.col("id_text")).alias("tcgplayer_id"),
-        label_finish(F.col("printing")).alias("foiling"),
+        "tcgplayer_id",
+        "foiling",
         "condition",
         epoch_to_date(F.col("_p.t").try_cast("double")).alias("snapshot_date"),
         to_price(p_text).alias("price"),
@@ -163,7 +167,7 @@ def prefix_points(replies: DataFrame) -> DataFrame:
     Bodies are flattened where they are read, so only points are shuffled. A call saved
     twice gives its points twice; where that matters, use ``distinct_points``.
     """
-    points = flatten_points(replies, ["run_started_at", "run_id", "batch_no"])
+    points = flatten_points(replies, RUN_ORDER)
     return before_cut(points, replies)
 
 
@@ -172,7 +176,7 @@ def distinct_points(points: DataFrame) -> DataFrame:
     return points.dropDuplicates(POINT_POSITION)
 
 
-def flatten_once(replies: DataFrame) -> DataFrame:
+def flatten_once(replies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``flatten_points`` with one row per point of a call, however often the call was saved.
 
     Only points of calls saved several times are compared. The others, nearly all, leave the
@@ -181,10 +185,19 @@ def flatten_once(replies: DataFrame) -> DataFrame:
     saved = replies.groupBy("reply_id").agg(F.count(F.lit(1)).alias("_saved"))
     again = F.broadcast(saved.filter("_saved > 1").select(F.col("reply_id").alias("_again")))
     is_again = F.col("reply_id").eqNullSafe(F.col("_again"))
-    once, repeated = (flatten_points(replies.join(again, is_again, how)) for how in ("left_anti", "left_semi"))
+    once, repeated = (flatten_points(replies.join(again, is_again, how), carry) for how in ("left_anti", "left_semi"))
     return once.unionByName(distinct_points(repeated))
 
 
+def stored_points(replies: DataFrame) -> DataFrame:
+    """``prefix_points``, one row per point however often its call was saved, written once to the
+    shared folder: a load reads them several times, and parsing the bodies is its longest step."""
+    points = before_cut(flatten_once(replies, RUN_ORDER), replies).drop("id_text", "printing")
+    path = work_dir(replies.sparkSession, "points")
+    points.write.parquet(path)
+    return replies.sparkSession.read.schema(points.schema).parquet(path)
+
+
 def point_updates(points: DataFrame) -> DataFrame:
     """The winning valid point per price key (one row per key)."""
     valid = points.filter(F.col("valid")).select(*PRICE_KEY, "price", *POINT_ORDER)
@@ -232,10 +245,10 @@ def load_replies_into(
     same replies are loaded. ``changes`` notes the months before any is replaced,
     and ``index`` learns the pairs that get a price.
     """
-    points = prefix_points(replies)
+    points = stored_points(replies)
     bad = check_points(points, mode)
     if quarantine:
-        append_new(distinct_points(bad).select(*POINT_POSITION, "reason"), quarantine, POINT_POSITION)
+        append_new(bad.select(*POINT_POSITION, "reason"), quarantine, POINT_POSITION)
     updates = point_updates(points).checkpoint()
     if index:
         index.add(updates)

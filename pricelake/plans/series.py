@@ -156,10 +156,16 @@ def outliers(prices: DataFrame, days: int = 7, factor: int = 2) -> DataFrame:
     series within ``days`` days on either side, where that window holds 3 prices or more.
 
     A window holds at most one price for each of its days. Limits are compared in decimals.
+    A price within ``factor`` of both ends of its window is within it of the median too, so
+    only the few other windows are sorted.
     """
     near = Window.partitionBy(*SERIES_KEY).orderBy(F.unix_date("snapshot_date")).rangeBetween(-days, days)
-    windows = priced(prices).select(
-        *SERIES_KEY, "snapshot_date", "price", F.sort_array(F.collect_list("price").over(near)).alias("_near")
+    in_window = (f("price").over(near).alias(n) for f, n in ((F.collect_list, "_all"), (F.min, "_low"), (F.max, "_high")))
+    windows = (
+        priced(prices)
+        .select(*SERIES_KEY, "snapshot_date", "price", *in_window)
+        .filter((F.col("price") > factor * F.col("_low")) | (factor * F.col("price") < F.col("_high")))
+        .withColumn("_near", F.sort_array("_all"))
     )
     n = F.size("_near")
     middle = F.get("_near", F.floor((n - 1) / 2).cast("int")) + F.get("_near", F.floor(n / 2).cast("int"))

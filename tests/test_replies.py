@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricelake.plans import replies
 from pricelake.sources.price_store import MonthPartitionedTable
 from pricelake.session import work_dir
+from pricelake.sources.tables import Tables
 
 LABELS = {"Normal": "S", "Rainbow Foil": "R", "Cold Foil": "C"}
 
@@ -293,3 +294,20 @@ def test_only_calls_saved_twice_have_their_points_compared(spark, small):
     assert replies.flatten_once(twice).count() == replies.flatten_points(calls).count() > 0
     plan = replies.flatten_price_replies(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Union")
+
+
+def test_a_load_parses_reply_bodies_once(spark, small, monkeypatch):
+    plans = []
+
+    def noted(points):
+        plans.append(points._jdf.queryExecution().optimizedPlan().toString().lower())
+        return point_updates(points)
+
+    point_updates = replies.point_updates
+    monkeypatch.setattr(replies, "point_updates", noted)
+    root = work_dir(spark, "parsed-once")
+    t = Tables(spark, small)
+    store = MonthPartitionedTable(spark, f"{root}/price_history")
+    store.create(t.price_history)
+    replies.load_replies_into(store, t.price_replies, quarantine=f"{root}/bad")
+    assert len(plans) == 1 and "from_json" not in plans[0] and "jsontostructs" not in plans[0]
