@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from pricelake.plans.catalog import load_catalog_files
 from pricelake.plans.denormalized import WIDE_KEY, denormalize, publish, wide_table
@@ -23,16 +24,31 @@ from pricelake.sources.price_store import MonthPartitionedTable
 from pricelake.sources.tables import Tables
 
 
+def text_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A number for the texts and lists in ``columns``; nulls count, also inside lists."""
+    parts = [F.lit(0)]
+    for c in columns:
+        parts += [F.col(c).isNull(), F.col(c)]
+        if isinstance(df.schema[c].dataType, ArrayType):
+            parts.append(F.transform(c, lambda x: x.isNull()))
+    return F.xxhash64(*parts)
+
+
 def table_changes(name: str, before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts the keys added, changed and removed between two states of a table.
 
-    Keys and values are equal if both are null.
+    Keys and values are equal if both are null. Texts and lists take part as a digest of 64
+    bits, so that wide rows are compared without being shuffled. Only the two states of one key
+    are compared, so a change is overlooked once in 2^64 cases.
     """
     rest = [c for c in before.columns if c not in key]
-    values = F.struct(*rest) if rest else F.lit(True)
+    long = [c for c in rest if isinstance(before.schema[c].dataType, (StringType, ArrayType))]
+    short = [c for c in rest if c not in long]
+    values = [f"_v{i}" for i in range(len(short) + 1)]
 
     def side(df: DataFrame, is_after: bool) -> DataFrame:
-        return df.select(*key, values.alias("_values"), F.lit(is_after).alias("_after"))
+        found = [*map(F.col, short), text_digest(df, long)]
+        return df.select(*key, *(v.alias(n) for v, n in zip(found, values, strict=True)), F.lit(is_after).alias("_after"))
 
     old, new = ~F.col("_after"), F.col("_after")
     keys = (
@@ -42,14 +58,15 @@ def table_changes(name: str, before: DataFrame, after: DataFrame, key: Sequence[
         .agg(
             F.count_if(old).alias("was"),
             F.count_if(new).alias("is"),
-            F.max(F.when(old, F.col("_values"))).alias("old"),
-            F.max(F.when(new, F.col("_values"))).alias("new"),
+            *(F.max(F.when(old, F.col(v))).alias(f"old{v}") for v in values),
+            *(F.max(F.when(new, F.col(v))).alias(f"new{v}") for v in values),
         )
     )
+    differs = reduce(Column.__or__, (~F.col(f"old{v}").eqNullSafe(F.col(f"new{v}")) for v in values))
     return keys.agg(
         F.coalesce(F.sum("was"), F.lit(0)).alias("rows_before"),
         F.count_if(F.col("was") == 0).alias("added"),
-        F.count_if((F.col("was") > 0) & (F.col("is") > 0) & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
+        F.count_if((F.col("was") > 0) & (F.col("is") > 0) & differs).alias("changed"),
         F.count_if(F.col("is") == 0).alias("removed"),
         F.coalesce(F.sum("is"), F.lit(0)).alias("rows_after"),
     ).select(F.lit(name).alias("table_name"), "*")

@@ -14,6 +14,18 @@ def test_changes_are_counted_by_key_with_nulls_equal(spark):
     assert tuple(cycle.table_changes("t", before.limit(0), after, ["k"]).first()) == ("t", 0, 4, 0, 0, 4)
 
 
+def test_lists_and_texts_are_compared_without_being_shuffled(spark):
+    kind = "k int, a string, b string, l array<string>, n int"
+    old = [(1, "x", None, ["p", None], 1), (2, "x", "y", [], 1), (3, "xy", "", None, 1), (4, "x", "y", ["p"], 1), (5, "x", "y", ["p"], None)]
+    new = [(1, "x", None, [None, "p"], 1), (2, "x", "y", None, 1), (3, "x", "y", None, 1), (4, "x", "y", ["p"], 2), (5, "x", "y", ["p"], None)]
+    before, after = (spark.createDataFrame(rows, kind) for rows in (old, new))
+    found = cycle.table_changes("t", before, after, ["k"])
+    assert tuple(found.first()) == ("t", 5, 0, 4, 0, 5)
+    assert tuple(cycle.table_changes("t", before, before, ["k"]).first()) == ("t", 5, 0, 0, 0, 5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan  # as it would be for texts, which then are sorted and shuffled too
+
+
 def test_cycle_loads_everything_once(spark, small):
     t = Tables(spark, small)
     rows = {r.table_name: r for r in cycle.refresh_warehouse(spark, small).collect()}
