@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ MISSED = 1e-4
 ROWS = 8  # minima that must agree; fewer fill buckets with texts that only share a passage
 TILE = 512  # nodes compared at once
 COLUMNS = 4096  # shingles counted at once
+PIECE = 256  # texts held as Python objects at once; Spark hands over thousands
 SLACK = 4.5  # standard errors below the threshold at which a signature still counts
 
 
@@ -65,6 +67,13 @@ def minima(sets: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndar
     return least
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``PIECE`` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PIECE):
+            yield batch.slice(start, PIECE)
+
+
 def signatures(df: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """(id, n, node, bands, marks): set size, set digest, band hashes and a byte of each minimum."""
     bands, rows = banding(percent)
@@ -72,31 +81,33 @@ def signatures(df: DataFrame, width: int, percent: int, id_col: str, text_col: s
     factors = random.integers(0, 1 << 31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     shifts = random.integers(0, 1 << 32, bands * rows, dtype=np.uint32)
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
             out = []
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 found = shingles(text, width)
                 least = minima(found, factors, shifts)
                 keys = [xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63) for x in least.reshape(bands, rows)]
                 out.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), keys, least.astype(np.uint8).tobytes()))
-            signed = pd.DataFrame(out, columns=["n", "node", "bands", "marks"])
-            yield pd.concat([batch[["id"]].reset_index(drop=True), signed], axis=1)
+            kinds = {"n": pa.int64(), "node": pa.binary(), "bands": pa.list_(pa.int64()), "marks": pa.binary()}
+            signed = {name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), zip(*out), strict=True)}
+            yield pa.RecordBatch.from_pydict({"id": batch["id"], **signed})
 
     kind = df.schema[id_col].dataType.simpleString()
     rows_in = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows_in.mapInPandas(sign, f"id {kind}, n long, node binary, bands array<long>, marks binary")
+    return rows_in.mapInArrow(sign, f"id {kind}, n long, node binary, bands array<long>, marks binary")
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
     """(node, shingles): the packed set of each text under its digest."""
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            packed = [shingles(x, width).tobytes() for x in batch["text"]]
-            yield pd.DataFrame({"node": [xxhash.xxh3_128_digest(x) for x in packed], "shingles": packed})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            packed = [shingles(x, width).tobytes() for x in batch["text"].to_pylist()]
+            nodes = [xxhash.xxh3_128_digest(x) for x in packed]
+            yield pa.RecordBatch.from_pydict({"node": pa.array(nodes, pa.binary()), "shingles": pa.array(packed, pa.binary())})
 
-    return texts.select("text").mapInPandas(pack, "node binary, shingles binary")
+    return texts.select("text").mapInArrow(pack, "node binary, shingles binary")
 
 
 @F.pandas_udf(DoubleType())

@@ -153,3 +153,14 @@ def test_licenses_behind_long_copyright_lines(spark):
         bsd.replace("the University", owners).replace("THE REGENTS", owners.upper()),
     ]
     assert licenses_of(spark, texts) == [{"MIT"}, {"MIT"}, {"BSD-3-Clause"}]
+
+
+def test_texts_are_taken_in_small_pieces():
+    import pyarrow as pa
+
+    from pricelake.llm import near_duplicates
+
+    batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(1000)]})
+    taken = [x["text"].to_pylist() for x in near_duplicates.pieces(iter([batch, batch]))]
+    assert max(map(len, taken)) == near_duplicates.PIECE < 1000
+    assert sum(taken, []) == 2 * batch["text"].to_pylist()
