@@ -311,3 +311,9 @@ def test_a_load_parses_reply_bodies_once(spark, small, monkeypatch):
     store.create(t.price_history)
     replies.load_replies_into(store, t.price_replies, quarantine=f"{root}/bad")
     assert len(plans) == 1 and "from_json" not in plans[0] and "jsontostructs" not in plans[0]
+
+
+def test_stored_points_hold_a_call_saved_twice_once(spark, small):
+    calls = Tables(spark, small).price_replies.dropDuplicates(["reply_id"])
+    points = replies.stored_points(calls.unionByName(calls.filter("reply_id % 3 = 0")))
+    assert points.count() == points.select(*replies.POINT_POSITION).distinct().count() == replies.prefix_points(calls).count() > 0
