@@ -19,7 +19,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,13 +226,30 @@ class MonthPartitionedTable:
                 .partitionBy(MONTH)
                 .parquet(self.path)
             )
-            for emptied in sorted(set(chunk) - set(note["present"])):
-                # Dynamic overwrite only replaces partitions present in the data.
-                self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
-                    f"{self.path}/{MONTH}={emptied}"
-                )
+            self._empty(set(chunk) - set(note["present"]))
             self.commits += 1
 
+    def _empty(self, months: set[str]) -> None:
+        """Leave ``months`` without rows; dynamic overwrite only replaces partitions present in the data."""
+        for month in sorted(months):
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.path}/{MONTH}={month}")
+
+    def overwrite_months(self, rows: DataFrame, months: Sequence[str] | None = None) -> None:
+        """Replace ``months`` (by default those of ``rows``) in a single write, without a staged copy.
+
+        For tables derived from others: ``rows`` (with their partition) must not read this table,
+        and a writer that is stopped has to derive the same months again.
+        """
+        written = Observation()
+        (
+            rows.observe(written, F.collect_set(MONTH).alias("months"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH)
+            .parquet(self.path)
+        )
+        self._empty(set(months or ()) - set(written.get["months"]))
+
     def upsert(
         self,
         updates: DataFrame,

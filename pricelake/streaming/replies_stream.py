@@ -5,38 +5,32 @@ that lands late can cut calls that were already loaded, and two runs can write
 the same price key, so a micro-batch cannot simply be appended. Each micro-batch
 (``foreachBatch``):
 
-1. appends its rows to a reply log, written per epoch so a retried epoch rewrites
-   the same files (the stream's checkpoint records which files were read);
-2. recomputes, for the runs it touches only, the successful prefix and the valid
-   points, and replaces those runs' rows in a month-partitioned points table
-   (and their invalid points in a quarantine table);
-3. rebuilds the price history of the months whose keys gained or lost points, as
-   the stored base history of those months upserted with the last point per key
-   over all runs;
-4. recomputes the price moves of those series inside those months, and the first
-   move after each rewritten run of months, from a per-series, per-month index of
-   first and last priced rows (never from the whole history).
-
-The set of affected keys is saved before anything is replaced, so an epoch that
-fails half-way redoes the same months when it is retried. After all files have
+1. parses its bodies once and stores their points, invalid ones in a quarantine, and
+   the first failed call of each run. Each epoch has its own folders, so that a retried
+   epoch rewrites the same files (the stream's checkpoint records which files were read);
+2. finds the months in which points arrived, or were cut off by a failed call;
+3. rebuilds the price history of those months from the stored base history and all
+   points before their run's cut, the last point per key winning. One shuffle and one
+   sort give the history and each price's predecessor in its month;
+4. derives the price moves: inside those months from the predecessors, between months
+   from an index of the first and last priced row per series and month.
+
+Every table is derived from the stored points, never from itself. So an epoch that fails
+half-way finds and rebuilds the same months when it is retried. After all files have
 arrived the tables equal the batch load over the whole reply table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.keyed import last_per_key
-from pricelake.operators.merge import upsert
-from pricelake.plans.replies import POINT_ORDER, POINT_POSITION, distinct_points, prefix_points, runs_summary
-from pricelake.plans.series import change_events, month_edges, moves_from_pairs, priced
-from pricelake.schemas import PRICE_HISTORY, PRICE_KEY, SERIES_KEY
-from pricelake.sources.price_store import MONTH, MonthPartitionedTable, delete_path
+from pricelake.plans.replies import POINT_ORDER, POINT_POSITION, RUN_ORDER, distinct_points, flatten_points, run_cuts, runs_summary
+from pricelake.plans.series import month_edges, moves_from_pairs
+from pricelake.schemas import PRICE_HISTORY, SERIES_KEY
+from pricelake.sources.price_store import MONTH, MonthPartitionedTable, path_exists, write_text
 
 REPLY_SCHEMA = T.StructType(
     [
@@ -61,18 +55,20 @@ POINT_SCHEMA = T.StructType(
         T.StructField("item_pos", T.IntegerType()),
         T.StructField("variant_pos", T.IntegerType()),
         T.StructField("point_pos", T.IntegerType()),
-    ]
-)
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
         T.StructField("reply_id", T.LongType()),
-        T.StructField("item_pos", T.IntegerType()),
-        T.StructField("variant_pos", T.IntegerType()),
-        T.StructField("point_pos", T.IntegerType()),
         T.StructField("reason", T.StringType()),
+        T.StructField(MONTH, T.StringType()),
     ]
 )
+QUARANTINE_SCHEMA = T.StructType(
+    [f for f in POINT_SCHEMA.fields if f.name in ("run_id", "batch_no", *POINT_POSITION, "reason")]
+)
+CUT_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("cut", T.LongType())])
+# A stored price with the priced row before it in its series and month.
+LINKED_SCHEMA = T.StructType(
+    PRICE_HISTORY.schema.fields
+    + [T.StructField("prev_date", T.DateType()), T.StructField("prev_price", T.DecimalType(10, 2))]
+)
 MOVES_SCHEMA = T.StructType(
     [
         T.StructField("tcgplayer_id", T.DoubleType()),
@@ -109,11 +105,9 @@ EDGES_SCHEMA = T.StructType(
         T.StructField("last_price", T.DecimalType(10, 2)),
     ]
 )
-RUN_MONTHS_SCHEMA = T.StructType(
-    [T.StructField("run_id", T.LongType()), T.StructField("month", T.StringType())]
-)
 RUN_BUCKETS = 64
-KEYS_SCHEMA = T.StructType([f for f in PRICE_HISTORY.schema.fields if f.name in PRICE_KEY])
+SHARES = 32  # a month's series are dealt over up to this many tasks, each writing one file of it
+BETWEEN = "between"  # the partition of moves from one month to a later one
 
 
 def _run_bucket(buckets: int = RUN_BUCKETS):
@@ -163,194 +157,142 @@ class ReplyLog:
         return log.select(*REPLY_COLUMNS)
 
 
+class EpochTable:
+    """Rows added by each epoch, in a folder of its own that a retried epoch rewrites."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
+
+    def create(self) -> None:
+        self.write(self.spark.createDataFrame([], self.schema), -1)
+
+    def read(self) -> DataFrame:
+        """All rows, with their ``epoch``."""
+        schema = T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])
+        return self.spark.read.schema(schema).parquet(self.path)
+
+
 class ReplyLoadState:
     """Tables kept by the continuous reply load under ``root``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        base_history: DataFrame,
-        threshold: float = 0.2,
-        run_buckets: int = RUN_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, root: str, base_history: DataFrame, threshold: float = 0.2):
         self.spark = spark
         self.root = root
         self.base = base_history.select(*PRICE_HISTORY.columns)
         self.threshold = threshold
-        self.log = ReplyLog(spark, root, run_buckets)
-        self.points = MonthPartitionedTable(spark, f"{root}/points", POINT_SCHEMA, PRICE_KEY + POINT_ORDER)
-        self.history = MonthPartitionedTable(spark, f"{root}/history")
+        self.points = EpochTable(spark, f"{root}/points", POINT_SCHEMA)
+        self.quarantine = EpochTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+        self.cuts = EpochTable(spark, f"{root}/cuts", CUT_SCHEMA)
         # The stored history before any reply, partitioned by month so a micro-batch
         # reads back only the months it rebuilds (a retracted point restores it).
         self.base_months = MonthPartitionedTable(spark, f"{root}/base")
+        self.history = MonthPartitionedTable(spark, f"{root}/history")
+        # The same files, with the predecessors that the price history leaves out.
+        self.linked = MonthPartitionedTable(spark, f"{root}/history", LINKED_SCHEMA)
         self.moves = MonthPartitionedTable(
             spark, f"{root}/moves", MOVES_SCHEMA, SERIES_KEY + ["snapshot_date"]
         )
-        self.quarantine = MonthPartitionedTable(
-            spark, f"{root}/quarantine", QUARANTINE_SCHEMA, POINT_POSITION, partition=_run_bucket(run_buckets)
-        )
-        # First and last priced snapshot per series and month: lets a micro-batch
-        # find the neighbours of the months it rewrites without reading the rest
-        # of the price history.
+        # First and last priced snapshot per series and month: gives the moves between
+        # months without reading the price history.
         self.edges = MonthPartitionedTable(
             spark, f"{root}/edges", EDGES_SCHEMA, SERIES_KEY + ["first_date"], date_col="first_date"
         )
-        # Which months hold points of which run, so a micro-batch reads only the
-        # months of the runs it touches instead of the whole points table.
-        self.run_months = MonthPartitionedTable(
-            spark, f"{root}/run_months", RUN_MONTHS_SCHEMA, ["run_id", "month"], partition=_run_bucket(run_buckets)
-        )
 
     def create(self) -> None:
         """Create the state tables when absent (a restart keeps them)."""
+        created = f"{self.root}/created"
+        if path_exists(self.spark, created):
+            return
         self.base_months.create(self.base)
-        self.history.create(self.base)
-        self.points.create()
-        self.run_months.create()
-        self.quarantine.create()
-        self.moves.create(change_events(self.base, self.threshold).select(*MOVES_SCHEMA.names))
-        self.edges.create(month_edges(self.base))
-
-    def _pending_keys(self, epoch: int, keys: DataFrame) -> tuple[DataFrame, str]:
-        """Save the affected keys of ``epoch`` before any table changes; a retried
-        epoch adds what its earlier, unfinished attempts saved. Returns the keys and
-        the folder this attempt wrote."""
-        folder = f"{self.root}/pending/epoch={epoch}"
-        attempt = f"{folder}/attempt={uuid.uuid4().hex}"
-        keys.write.parquet(attempt)
-        saved = self.spark.read.schema(KEYS_SCHEMA).option("basePath", folder).parquet(folder)
-        return saved.select(*PRICE_KEY).distinct(), attempt
+        for table in (self.points, self.quarantine, self.cuts):
+            table.create()
+        self._rebuild()
+        write_text(self.spark, created, "created")
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        buckets = self.log.append(batch, epoch)
-        bucket_parts = [str(b) for b in buckets]
-        touched = self.log.epoch(epoch).select("run_id").distinct()
-        calls = self.log.read(buckets).join(touched, "run_id", "left_semi")
-        # Parsed once per micro-batch: the points feed several writes below.
-        points = distinct_points(prefix_points(calls)).checkpoint()
-        valid = points.filter(F.col("valid")).select(*POINT_SCHEMA.names)
-        invalid = points.filter(~F.col("valid")).select(*QUARANTINE_SCHEMA.names)
-
-        old_months = [
-            r[0]
-            for r in self.run_months.read_with_month()
-            .filter(F.col(MONTH).isin(bucket_parts))
-            .join(touched, "run_id", "left_semi")
-            .select("month")
-            .distinct()
-            .collect()
-        ]
-        old_points = (
-            self.points.read_with_month()
-            .filter(F.col(MONTH).isin(old_months))
-            .drop(MONTH)
-            .join(touched, "run_id", "left_semi")
-        )
-        keys, attempt = self._pending_keys(
-            epoch, old_points.select(*PRICE_KEY).unionByName(valid.select(*PRICE_KEY)).distinct()
-        )
-        months = sorted(
-            r[0] for r in keys.select(F.date_format("snapshot_date", "yyyy-MM")).distinct().collect()
-        )
-
-        kept = (
-            self.points.read_with_month()
-            .filter(F.col(MONTH).isin(months))
-            .drop(MONTH)
-            .join(touched, "run_id", "left_anti")
-        )
-        self.points.replace_months(kept.unionByName(valid), months)
-        self.run_months.replace_groups(
-            touched,
-            valid.select("run_id", F.date_format("snapshot_date", "yyyy-MM").alias("month")).distinct(),
-            parts=bucket_parts,
-        )
-        self.quarantine.replace_groups(touched, invalid, parts=bucket_parts)
-
-        all_points = self.points.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
-        winners = last_per_key(all_points, PRICE_KEY, POINT_ORDER).select(*PRICE_KEY, "price")
-        base = self.base_months.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
-        self.history.replace_months(upsert(base, winners, PRICE_KEY), months)
-
-        self._update_moves(keys.select(*SERIES_KEY).distinct(), months)
-        delete_path(self.spark, attempt)
-
-    def _update_moves(self, series: DataFrame, months: list[str]) -> None:
-        """Recompute the moves that the rewritten ``months`` can change, reading only
-        those months of the history plus the per-month edge index.
-
-        A move inside the months links a priced row to the previous priced row,
-        which is either inside the months or the last priced row of an earlier
-        month (from the index). Outside the months, only the first priced row after
-        a rewritten run of months can get a new predecessor.
-        """
-        if not months:
-            return
-        rewritten = self.history.read_with_month().filter(F.col(MONTH).isin(months)).drop(MONTH)
-        self.edges.replace_months(month_edges(rewritten), months)
-        month = F.date_format("first_date", "yyyy-MM")
-        edges = self.edges.read().join(series, SERIES_KEY, "left_semi").withColumn("month", month)
-
-        own = priced(rewritten).join(series, SERIES_KEY, "left_semi").select(
-            *SERIES_KEY, "snapshot_date", "price", F.lit(True).alias("_own")
-        )
-        anchors = edges.filter(~F.col("month").isin(months)).select(
-            *SERIES_KEY,
-            F.col("last_date").alias("snapshot_date"),
-            F.col("last_price").alias("price"),
-            F.lit(False).alias("_own"),
-        )
-        w = Window.partitionBy(*SERIES_KEY).orderBy("snapshot_date")
-        linked = own.unionByName(anchors).select(
-            *SERIES_KEY,
-            F.lag("snapshot_date").over(w).alias("prev_date"),
-            "snapshot_date",
-            F.lag("price").over(w).alias("prev_price"),
-            "price",
-            "_own",
+        self.cuts.write(run_cuts(batch), epoch)
+        points = flatten_points(batch, RUN_ORDER).withColumn(MONTH, F.date_format("snapshot_date", "yyyy-MM"))
+        self.points.write(points, epoch)
+        added = self.points.read().filter(F.col("epoch") == epoch)
+        self.quarantine.write(added.filter("reason IS NOT NULL"), epoch)
+        months = self._changed_months(epoch)
+        if months:
+            self._rebuild(months)
+
+    def _changed_months(self, epoch: int) -> list[str]:
+        """Months with points of this epoch, or with earlier points that its failed calls cut off."""
+        valid = self.points.read().filter("reason IS NULL")
+        cuts = self.cuts.read()
+        earlier = cuts.filter(F.col("epoch") < epoch).groupBy("run_id").agg(F.min("cut").alias("_before"))
+        fallen = (
+            cuts.filter(F.col("epoch") == epoch)
+            .join(earlier, "run_id", "left")
+            .filter("_before IS NULL OR cut < _before")
+            .select("run_id", "cut")
         )
-        inside = moves_from_pairs(linked.filter(F.col("_own")).drop("_own"), self.threshold)
-        self.moves.replace_groups(series, inside.select(*MOVES_SCHEMA.names), parts=months)
-
-        by_month = Window.partitionBy(*SERIES_KEY).orderBy("month")
-        rewritten_months = F.array(*[F.lit(m) for m in months])
-        steps = edges.select(
+        lost = valid.filter(F.col("epoch") < epoch).join(fallen, "run_id").filter("batch_no >= cut")
+        months = valid.filter(F.col("epoch") == epoch).select(MONTH).unionByName(lost.select(MONTH))
+        # One value per calendar month.
+        return sorted(r[0] for r in months.distinct().collect())
+
+    def _before_cut(self, points: DataFrame) -> DataFrame:
+        """Points of calls made before their run's first failed call, as far as calls have arrived."""
+        cuts = self.cuts.read().groupBy("run_id").agg(F.min("cut").alias("cut"))
+        return points.join(cuts, "run_id", "left").filter("cut IS NULL OR batch_no < cut").select(*points.columns)
+
+    def _rebuild(self, months: list[str] | None = None) -> None:
+        """Derive history, edges and moves of ``months`` (by default of all) from base and points."""
+
+        def chosen(df: DataFrame) -> DataFrame:
+            return df if months is None else df.filter(F.col(MONTH).isin(months))
+
+        valid = self.points.read().filter("reason IS NULL").select(*PRICE_HISTORY.columns, *POINT_ORDER, MONTH)
+        loaded = self._before_cut(chosen(valid))
+        self.linked.overwrite_months(_linked(chosen(self.base_months.read_with_month()), loaded), months)
+
+        linked = chosen(self.linked.read_with_month())
+        self.edges.overwrite_months(self.edges.arranged(month_edges(linked)), months)
+        inside = moves_from_pairs(linked.filter("prev_date IS NOT NULL AND price IS NOT NULL"), self.threshold)
+        by_date = Window.partitionBy(*SERIES_KEY).orderBy("first_date")
+        steps = self.edges.read().select(
             *SERIES_KEY,
-            "month",
-            "first_date",
-            "first_price",
-            F.lag("month").over(by_month).alias("_prev_month"),
-            F.lag("last_date").over(by_month).alias("prev_date"),
-            F.lag("last_price").over(by_month).alias("prev_price"),
-        )
-        crosses = F.exists(
-            rewritten_months,
-            lambda m: (m < F.col("month")) & (F.col("_prev_month").isNull() | (m >= F.col("_prev_month"))),
-        )
-        tails = steps.filter(~F.col("month").isin(months) & crosses).checkpoint()
-        # At most one row per series and rewritten month; the months are calendar values.
-        tail_months = [r[0] for r in tails.select("month").distinct().collect()]
-        if not tail_months:
-            return
-        tail_moves = moves_from_pairs(
-            tails.select(
-                *SERIES_KEY,
-                "prev_date",
-                F.col("first_date").alias("snapshot_date"),
-                "prev_price",
-                F.col("first_price").alias("price"),
-            ),
-            self.threshold,
-        )
-        self.moves.replace_groups(
-            tails.select(*SERIES_KEY, F.col("first_date").alias("snapshot_date")),
-            tail_moves.select(*MOVES_SCHEMA.names),
-            parts=tail_months,
+            F.lag("last_date").over(by_date).alias("prev_date"),
+            F.col("first_date").alias("snapshot_date"),
+            F.lag("last_price").over(by_date).alias("prev_price"),
+            F.col("first_price").alias("price"),
         )
+        between = moves_from_pairs(steps, self.threshold).withColumn(MONTH, F.lit(BETWEEN))
+        columns = [*MOVES_SCHEMA.names, MONTH]
+        moves = inside.select(*columns).unionByName(between.select(*columns)).hint("rebalance", F.col(MONTH))
+        self.moves.overwrite_months(moves, months and [*months, BETWEEN])
 
     def invalid_points(self) -> DataFrame:
-        return self.quarantine.read().drop("run_id")
+        found = distinct_points(self._before_cut(self.quarantine.read()))
+        return found.select(*POINT_POSITION, "reason")
+
+
+def _linked(base: DataFrame, points: DataFrame) -> DataFrame:
+    """Stored prices after the upsert of ``points``, each with the priced row before it in its month.
+
+    Rows of a month's series come to one task, sorted once for both steps.
+    """
+    rows = base.withColumn("_loaded", F.lit(False)).unionByName(points.withColumn("_loaded", F.lit(True)), True)
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*SERIES_KEY), F.lit(SHARES))).repartition(MONTH, "_share")
+    series = [MONTH, "_share", *SERIES_KEY]
+    latest_first = [F.desc(c) for c in ("_loaded", *POINT_ORDER, "price")]
+    of_key = Window.partitionBy(*series, "snapshot_date").orderBy(*latest_first).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = dealt.withColumns({"_nth": F.count(F.lit(1)).over(of_key), "_replaced": F.first("_loaded").over(of_key)})
+    won = ranked.filter("_nth = 1 OR NOT _replaced")
+    earlier = Window.partitionBy(*series).orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    priced_row = F.when(F.col("price").isNotNull(), F.struct("snapshot_date", "price"))
+    return won.withColumn("_prev", F.last(priced_row, True).over(earlier)).select(
+        *PRICE_HISTORY.columns, F.col("_prev.snapshot_date").alias("prev_date"), F.col("_prev.price").alias("prev_price"), MONTH
+    )
 
 
 class RunMonitorState:

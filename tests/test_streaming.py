@@ -1,14 +1,20 @@
 """Continuous reply load: the end state equals the batch load, and a restart from the
 checkpoint neither loses nor doubles anything."""
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricelake.plans import replies, series
+from pricelake.schemas import PRICE_HISTORY
 from pricelake.session import work_dir
 from pricelake.sources.tables import Tables
+from pricelake.streaming import replies_stream
 from pricelake.streaming.replies_stream import (
     REPLY_COLUMNS,
+    REPLY_SCHEMA,
     ReplyLoadState,
     RunMonitorState,
     reply_stream,
@@ -85,3 +91,45 @@ def test_reply_stream_in_shuffled_order_equals_batch(spark, small):
     assert _table(state.history.read()) == _table(final)
     moves = series.change_events(final).select(*state.moves.read().columns)
     assert _table(state.moves.read()) == _table(moves)
+
+
+def _points(day_prices):
+    history = ",".join(f'{{"t": {day * 86400}, "p": {price}}}' for day, price in day_prices)
+    variant = f'{{"printing": "Normal", "condition": "Near Mint", "priceHistory": [{history}]}}'
+    return f'{{"data": [{{"tcgplayerId": "7", "variants": [{variant}]}}]}}'
+
+
+def test_failed_call_that_lands_late_takes_back_months_and_moves(spark, monkeypatch):
+    """Made-up calls: the second one's month is emptied again by a failure before it."""
+    parsed = []
+
+    def parse(calls, carry):
+        parsed.append(sorted(r["batch_no"] for r in calls.collect()))
+        return replies.flatten_points(calls, carry)
+
+    monkeypatch.setattr(replies_stream, "flatten_points", parse)
+    at = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    jan, feb, mar = (dt.date(2025, m, 5) for m in (1, 2, 3))
+    day = {d: (d - dt.date(1970, 1, 1)).days for d in (jan, feb, mar)}
+
+    def call(number, status, body):
+        return (number, 1, at, number, at, at, status, "[]", body)
+
+    root = work_dir(spark, "test-late-failure")
+    stored = spark.createDataFrame([(7.0, "S", "Near Mint", mar, Decimal("9.00"))], PRICE_HISTORY.schema)
+    state = ReplyLoadState(spark, root, stored)
+    state.create()
+    batches = [
+        [call(1, 200, _points([(day[jan], 1)])), call(3, 200, _points([(day[feb], 4), (day[mar], 4)]))],
+        [call(2, 500, None)],
+    ]
+    found = []
+    for epoch, rows in enumerate(batches):
+        for _ in range(2):  # a retried epoch changes nothing
+            state.apply(spark.createDataFrame(rows, REPLY_SCHEMA), epoch)
+        prices = {r["snapshot_date"]: float(r["price"]) for r in state.history.read().collect()}
+        moves = {(r["prev_date"], r["snapshot_date"]) for r in state.moves.read().collect()}
+        found.append((prices, moves))
+    assert found[0] == ({jan: 1, feb: 4, mar: 4}, {(jan, feb)})
+    assert found[1] == ({jan: 1, mar: 9}, {(jan, mar)})
+    assert parsed == [[1, 3], [1, 3], [2], [2]]  # no body is parsed again for a later batch
