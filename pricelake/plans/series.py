@@ -74,7 +74,7 @@ def month_edges(prices: DataFrame) -> DataFrame:
     snapshot of the month and their prices."""
     return (
         priced(prices)
-        .groupBy(*SERIES_KEY, F.date_format("snapshot_date", "yyyy-MM").alias("_month"))
+        .groupBy(*SERIES_KEY, F.trunc("snapshot_date", "month").alias("_month"))
         .agg(
             F.min("snapshot_date").alias("first_date"),
             F.min_by("price", "snapshot_date").alias("first_price"),
