@@ -34,7 +34,8 @@ from pricelake.sources.tables import Tables
 MISSED = 1e-4
 ROWS = 8  # minima that must agree; fewer fill buckets with texts that only share a passage
 TILE = 512  # nodes compared at once
-COLUMNS = 4096  # shingles counted at once
+COLUMNS = 1024  # shingles counted at once
+LINES = 64  # nodes of a tile whose pairs are judged at once
 PIECE = 256  # texts held as Python objects at once; Spark hands over thousands
 SLACK = 4.5  # standard errors below the threshold at which a signature still counts
 
@@ -142,8 +143,6 @@ def tile_links(sets: list[np.ndarray], groups: list, percent: int) -> list[tuple
         marks = np.zeros((len(sets), COLUMNS), np.float32)
         marks[owner[a:b], place[a:b] - start] = 1
         both += marks @ marks.T
-    inter = both.astype(np.int64)
-    similar = 100 * inter >= percent * (sizes[:, None] + sizes[None] - inter)
     parent = {g: g for g in groups}
 
     def root(g):
@@ -153,11 +152,15 @@ def tile_links(sets: list[np.ndarray], groups: list, percent: int) -> list[tuple
         return g
 
     links = []
-    for i, j in zip(*np.nonzero(np.triu(similar, 1)), strict=True):
-        a, b = root(groups[i]), root(groups[j])
-        if a != b:
-            parent[a] = b
-            links.append((int(i), int(j)))
+    for start in range(0, len(sets), LINES):
+        inter = both[start : start + LINES].astype(np.int64)
+        similar = 100 * inter >= percent * (sizes[start : start + LINES, None] + sizes[None] - inter)
+        for i, j in zip(*np.nonzero(np.triu(similar, start + 1)), strict=True):
+            i += start
+            a, b = root(groups[i]), root(groups[j])
+            if a != b:
+                parent[a] = b
+                links.append((int(i), int(j)))
     return links
 
 
@@ -220,7 +223,8 @@ def near_duplicates(
         .filter(agreement("m_src", "m_dst") >= least_agreement)
         .select("src", "dst", "n_src", "n_dst")
     )
-    both = likely.join(s, "src").join(t, "dst").withColumn("common", common("s_src", "s_dst"))
+    # Written between the two Python steps, so that a task never keeps a worker for each at once.
+    both = staged(likely, "likely").join(s, "src").join(t, "dst").withColumn("common", common("s_src", "s_dst"))
     links = both.filter(100 * F.col("common") >= percent * (F.col("n_src") + F.col("n_dst") - F.col("common"))).select("src", "dst")
     joined = staged(connected_components(links), "components")
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from pricelake.session import prepare, work_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS = 1000  # whole texts handed to Python at once; executors keep buffers as large as the largest batch
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
@@ -16,5 +19,10 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     prepare(spark)
     path = work_dir(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(min(TEXTS, int(before)) if int(before) > 0 else TEXTS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -3,9 +3,11 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from pricelake.llm import vantage_trees
 from pricelake.llm.near_duplicates import document_groups, keep_one_of_each, near_duplicates, shingles, tile_links
+from pricelake.llm.staging import staged
 from pricelake.llm.vantage_trees import build, embedding_neighbours, nearest, build_trees, search
 
 
@@ -116,3 +118,15 @@ def test_ids_with_two_texts_and_texts_without_id(spark):
     rows = [(1, pairs[0][0]), (1, pairs[1][0]), (2, pairs[0][1]), (3, pairs[1][1]), (None, pairs[2][0]), (None, pairs[2][1])]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
     assert {r.id: r.component_id for r in got} == {1: 1, 2: 1, 3: 1, None: None}
+
+
+def test_staged_steps_hand_few_texts_to_python_at_once(spark):
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    counts = [r["n"] for r in staged(spark.range(0, 2500, 1, 1).mapInArrow(count, "n long"), "test-batches").collect()]
+    assert sum(counts) == 2500 and max(counts) <= 1000
+    assert spark.conf.get(setting) == before
