@@ -18,12 +18,14 @@ import codecs
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -231,32 +233,41 @@ def _encoder(tokenizer_json: str) -> Encoder:
     return Encoder(MergeList(tokenizer_json))
 
 
-def _mapped(df: DataFrame, col: str, out: str, kind: T.DataType, convert) -> DataFrame:
-    """``df`` with ``out`` (replaced if there) computed from ``col`` by Arrow batches."""
-    kept = [f for f in df.schema.fields if f.name != out]
-    at = df.columns.index(col)
+class Step(NamedTuple):
+    """A column ``out`` (replaced if there) that ``convert`` computes from ``col``, batch by batch."""
+
+    col: str
+    out: str
+    kind: T.DataType
+    convert: Callable[[pa.Array], pa.Array]
+
+
+def _mapped(df: DataFrame, *steps: Step) -> DataFrame:
+    """``df`` after ``steps``, all taken by one Python worker for each task."""
+    fields, places = df.schema.fields, []
+    for step in steps:
+        places.append([f.name for f in fields].index(step.col))
+        fields = [*(f for f in fields if f.name != step.out), T.StructField(step.out, step.kind)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
-            names = batch.schema.names
-            arrays = [batch.column(i) for i, name in enumerate(names) if name != out]
-            yield pa.RecordBatch.from_arrays(
-                [*arrays, convert(batch.column(at))], names=[*(n for n in names if n != out), out]
-            )
+            names, arrays = batch.schema.names, batch.columns
+            for step, at in zip(steps, places, strict=True):
+                made = step.convert(arrays[at])
+                kept = [i for i, name in enumerate(names) if name != step.out]
+                names, arrays = [*(names[i] for i in kept), step.out], [*(arrays[i] for i in kept), made]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    return df.mapInArrow(run, T.StructType([*kept, T.StructField(out, kind)]))
+    return df.mapInArrow(run, T.StructType(fields))
 
 
-def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "input_ids") -> DataFrame:
-    """Add ``ids_col`` (array<int>): the token ids of the whole text.
-
-    Null and empty texts have no ids. Strings of special tokens in a text become those
-    tokens. All other columns stay. The tokenizer file is read here and sent to the
-    tasks; it is a few MB whatever the data.
-    """
+def _shared(df: DataFrame, tokenizer_path: str) -> Broadcast[str]:
+    """The tokenizer file, read here and sent to the tasks; it is a few MB whatever the data."""
     with open(tokenizer_path, encoding="utf-8") as f:
-        shared = df.sparkSession.sparkContext.broadcast(f.read())
+        return df.sparkSession.sparkContext.broadcast(f.read())
+
 
+def _encoding(shared: Broadcast[str], text_col: str, ids_col: str) -> Step:
     def convert(texts: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value)
         ends, parts = [0], []
@@ -266,19 +277,41 @@ def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col:
         values = np.concatenate([np.empty(0, np.int32), *parts])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
-    return _mapped(df, text_col, ids_col, T.ArrayType(T.IntegerType()), convert)
+    return Step(text_col, ids_col, T.ArrayType(T.IntegerType()), convert)
 
 
-def decode(df: DataFrame, tokenizer_path: str, ids_col: str = "input_ids", text_col: str = "decoded") -> DataFrame:
-    """Add ``text_col``: the text of ``ids_col``, special tokens included; null for null ids."""
-    with open(tokenizer_path, encoding="utf-8") as f:
-        shared = df.sparkSession.sparkContext.broadcast(f.read())
-
+def _decoding(shared: Broadcast[str], ids_col: str, text_col: str) -> Step:
     def convert(ids: pa.Array) -> pa.Array:
         bytes_of = token_bytes(shared.value)
         return pa.array([None if x is None else decode_ids(x, bytes_of) for x in _lists(ids)], pa.string())
 
-    return _mapped(df, ids_col, text_col, T.StringType(), convert)
+    return Step(ids_col, text_col, T.StringType(), convert)
+
+
+def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "input_ids") -> DataFrame:
+    """Add ``ids_col`` (array<int>): the token ids of the whole text.
+
+    Null and empty texts have no ids. Strings of special tokens in a text become those
+    tokens. All other columns stay.
+    """
+    return _mapped(df, _encoding(_shared(df, tokenizer_path), text_col, ids_col))
+
+
+def decode(df: DataFrame, tokenizer_path: str, ids_col: str = "input_ids", text_col: str = "decoded") -> DataFrame:
+    """Add ``text_col``: the text of ``ids_col``, special tokens included; null for null ids."""
+    return _mapped(df, _decoding(_shared(df, tokenizer_path), ids_col, text_col))
+
+
+def encode_and_decode(
+    df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "input_ids", decoded_col: str = "decoded"
+) -> DataFrame:
+    """``decode`` of ``encode``, in one pass.
+
+    One after the other, they would keep two Python workers for each task, and Spark holds
+    on to workers, with their tokenizer tables, while later jobs run.
+    """
+    shared = _shared(df, tokenizer_path)
+    return _mapped(df, _encoding(shared, text_col, ids_col), _decoding(shared, ids_col, decoded_col))
 
 
 def _lists(ids: pa.Array) -> Iterator[list[int] | None]:
@@ -290,7 +323,7 @@ def tokenized_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str |
     """Encode and decode every document; return token counts and digests of both."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = Tables(spark, base_dir).documents.select("doc_id", "text")
-    done = decode(encode(docs, path).drop("text"), path)
+    done = encode_and_decode(docs, path)
     return done.select(
         "doc_id",
         F.size("input_ids").cast("long").alias("n_tokens"),

@@ -7,8 +7,9 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pricelake.llm import bpe
-from pricelake.llm.bpe import Encoder, MergeList, WordEncoder, decode, encode, tokenized_documents
+from pricelake.llm.bpe import Encoder, MergeList, WordEncoder, decode, encode, encode_and_decode, tokenized_documents
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,20 @@ def test_equals_the_library(spark, path):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_one_pass_equals_two(spark, path):
+    df = spark.createDataFrame([*enumerate(odd_texts()), (99, None)], "id int, text string")
+    one, two = encode_and_decode(df, path), decode(encode(df, path), path)
+    assert one.schema == two.schema
+    assert sorted(one.collect(), key=lambda r: r.id) == sorted(two.collect(), key=lambda r: r.id)
+
+
+def test_a_task_keeps_one_python_worker(spark, small, capsys):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    for done in (corpus_pipeline.tokens(spark, docs, small), tokenized_documents(spark, small)):
+        done.explain()
+        assert capsys.readouterr().out.count("MapInArrow") == 1  # each such step has a worker of its own
+
+
 def test_memory_does_not_grow_with_a_word(path):
     merges = MergeList(open(path, encoding="utf-8").read())
     rng = random.Random(7)
