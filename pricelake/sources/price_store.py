@@ -17,7 +17,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from pricelake.operators.merge import upsert, without_keys
 from pricelake.schemas import PRICE_HISTORY
 
 MONTH = "snapshot_month"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_MONTHS = 12
 
 
 class LoadInterrupted(RuntimeError):
@@ -66,6 +69,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"cannot write {path}")
 
 
+@contextmanager
+def months_written_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Writes in this context keep up to ``OPEN_MONTHS`` files open in a task.
+
+    By default Spark keeps one open, and sorts all rows of a task by month before it writes
+    the first. A task that meets more months sorts only the rows that are left.
+    """
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, OPEN_MONTHS)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 class MonthLog:
     """Months that changed in one table and still have to be refreshed in another.
 
@@ -142,12 +160,8 @@ class MonthPartitionedTable:
         if self.exists():
             return
         rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
-        (
-            self.arranged(rows)
-            .write.mode("append")
-            .partitionBy(MONTH)
-            .parquet(self.path)
-        )
+        with months_written_side_by_side(self.spark):
+            self.arranged(rows).write.mode("append").partitionBy(MONTH).parquet(self.path)
 
     def read_with_month(self) -> DataFrame:
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
@@ -178,7 +192,8 @@ class MonthPartitionedTable:
         self.recover()
         name = uuid.uuid4().hex
         stage = self._stage(name)
-        self.arranged(rows).write.partitionBy(MONTH).parquet(stage)
+        with months_written_side_by_side(self.spark):
+            self.arranged(rows).write.partitionBy(MONTH).parquet(stage)
         present = sorted(r[0] for r in self._staged(name).select(MONTH).distinct().collect())
         if months is None:
             months = {*present, *self.months()}
@@ -219,13 +234,14 @@ class MonthPartitionedTable:
             if stop_after_commits is not None and done >= stop_after_commits:
                 raise LoadInterrupted(f"stopped after {done} of {len(ordered)} month commits")
             chunk = ordered[i : i + step]
-            (
-                staged.filter(F.col(MONTH).isin(chunk))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(MONTH)
-                .parquet(self.path)
-            )
+            with months_written_side_by_side(self.spark):
+                (
+                    staged.filter(F.col(MONTH).isin(chunk))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy(MONTH)
+                    .parquet(self.path)
+                )
             self._empty(set(chunk) - set(note["present"]))
             self.commits += 1
 

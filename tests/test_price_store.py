@@ -5,6 +5,7 @@ import shutil
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from pricelake.schemas import PRICE_HISTORY
 from pricelake.session import work_dir
@@ -60,3 +61,24 @@ def test_replaced_whole(spark, table):
         table.replace_months(prices(spark, [2, 5], 7), months_per_commit=1, stop_after_commits=1)
     assert table.recover() == 1
     assert content(table) == [(2, 1, 7), (2, 2, 7), (5, 1, 7), (5, 2, 7)]
+
+
+def test_months_are_written_without_sorting_rows_first(spark, monkeypatch):
+    """Also more months than a task keeps files open for; the session's own setting comes back."""
+    open_files, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(self, path, *args, **options)
+
+    days = [dt.date(2023 + m // 12, m % 12 + 1, d) for d in (1, 2) for m in range(30)]
+    rows = [(1.0, "S", None, day, None if i % 7 == 0 else Decimal(i)) for i, day in enumerate(days)]
+    own = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    table = MonthPartitionedTable(spark, work_dir(spark, "test-many-months"))
+    table.create(spark.createDataFrame(rows, PRICE_HISTORY.schema).coalesce(1))
+    table.replace_months(table.read())
+    assert len(open_files) == 3 and min(open_files) > 1
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == own
+    assert len(table.months()) == 30
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, spark.createDataFrame(rows, PRICE_HISTORY.schema).collect()))
