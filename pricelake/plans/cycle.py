refresh_warehouse: table states are compared by one sort, not by a state per key

Symptom: counting what a cycle changed in the price history and the wide table spills to disk.
Evidence: rows were combined by key before the shuffle, though hardly a key repeats, so every task held a state for each of its rows, and again after the shuffle. Over ten times the sf0.1 tables, in a local session with a tenth of the usual task memory, these steps spilled 272 MB.
Fix: rows are only shuffled and sorted by key; running values of a key's last row give its state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3212 -> 3062 s, shuffle 14.00 -> 14.25 GB, spill 3.15 -> 0.09 GB, read 3.74 -> 3.66 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 940 -> 839 MB; at 6 GB of input CPU 16490 -> 14676 s, shuffle 91.71 -> 93.13 GB, spill 30.90 -> 5.17 GB, read 27.27 -> 26.89 GB, longest task 78 -> 74 s, peak JVM execution memory of a task 1812 -> 1242 MB; with hot keys, at 1 GB of input CPU 3083 -> 3568 s, shuffle 13.99 -> 14.24 GB, spill 3.14 -> 0.18 GB, read 3.71 -> 3.65 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 906 -> 805 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -51,16 +51,19 @@ def table_changes(name: str, before: DataFrame, after: DataFrame, key: Sequence[
         return df.select(*key, *(v.alias(n) for v, n in zip(found, values, strict=True)), F.lit(is_after).alias("_after"))
 
     old, new = ~F.col("_after"), F.col("_after")
+    # Hardly a key repeats within a table, so combining rows before the shuffle would fill each
+    # task with a state for every key and save nothing. Here rows are only sorted, after it: the
+    # running values of a key's last row are those of the key.
+    of_key = Window.partitionBy(*key).orderBy("_after")
+    so_far = of_key.rowsBetween(Window.unboundedPreceding, 0)
+    found = {"was": F.count_if(old), "is": F.count_if(new)}
+    for v in values:
+        found |= {f"old{v}": F.max(F.when(old, F.col(v))), f"new{v}": F.max(F.when(new, F.col(v)))}
     keys = (
         side(before, False)
         .unionByName(side(after, True))
-        .groupBy(*key)
-        .agg(
-            F.count_if(old).alias("was"),
-            F.count_if(new).alias("is"),
-            *(F.max(F.when(old, F.col(v))).alias(f"old{v}") for v in values),
-            *(F.max(F.when(new, F.col(v))).alias(f"new{v}") for v in values),
-        )
+        .select(*(c.over(so_far).alias(n) for n, c in found.items()), F.lead(F.lit(False), 1, True).over(of_key).alias("_last"))
+        .filter("_last")
     )
     differs = reduce(Column.__or__, (~F.col(f"old{v}").eqNullSafe(F.col(f"new{v}")) for v in values))
     return keys.agg(

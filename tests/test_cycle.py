@@ -14,6 +14,16 @@ def test_changes_are_counted_by_key_with_nulls_equal(spark):
     assert tuple(cycle.table_changes("t", before.limit(0), after, ["k"]).first()) == ("t", 0, 4, 0, 0, 4)
 
 
+def test_repeated_keys_are_compared_by_their_greatest_values(spark):
+    kind = "k int, v string, n int"
+    before = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "a", 1), (None, "a", 1), (None, "a", 1)], kind)
+    after = spark.createDataFrame([(1, "a", 2), (1, "b", 1), (2, "a", 1), (2, "a", 3), (None, "a", 1), (3, "a", None), (3, None, 1)], kind)
+    found = cycle.table_changes("t", before, after, ["k"])
+    assert tuple(found.first())[1:] == (5, 1, 1, 0, 7)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" not in plan  # a task would hold a state for every key of its rows
+
+
 def test_lists_and_texts_are_compared_without_being_shuffled(spark):
     kind = "k int, a string, b string, l array<string>, n int"
     old = [(1, "x", None, ["p", None], 1), (2, "x", "y", [], 1), (3, "xy", "", None, 1), (4, "x", "y", ["p"], 1), (5, "x", "y", ["p"], None)]
