@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.values import month_start
@@ -56,17 +56,20 @@ def change_events(prices: DataFrame, threshold: float = 0.2) -> DataFrame:
     return moves_from_pairs(pairs, threshold)
 
 
-def moves_from_pairs(pairs: DataFrame, threshold: float = 0.2) -> DataFrame:
-    """Keep consecutive (prev_price, price) pairs whose relative change reaches the
-    threshold, and add ``change``.
+def is_move(threshold: float) -> Column:
+    """Whether ``price`` differs from ``prev_price`` by ``threshold`` of it or more.
 
     Decimals are compared without dividing, so the threshold is exact: a move from 1.00
     to 1.20 is a fifth, although the same ratio in floating point is 0.19999999999999996.
     """
     size = F.abs(F.col("price") - F.col("prev_price"))
-    return pairs.filter(
-        (F.col("prev_price") != 0) & (size >= F.lit(Decimal(str(threshold))) * F.abs("prev_price"))
-    ).withColumn("change", (F.col("price") / F.col("prev_price") - 1).cast("double"))
+    return (F.col("prev_price") != 0) & (size >= F.lit(Decimal(str(threshold))) * F.abs("prev_price"))
+
+
+def moves_from_pairs(pairs: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Keep consecutive (prev_price, price) pairs whose relative change reaches the
+    threshold, and add ``change``."""
+    return pairs.filter(is_move(threshold)).withColumn("change", (F.col("price") / F.col("prev_price") - 1).cast("double"))
 
 
 def month_edges(prices: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ the same price key, so a micro-batch cannot simply be appended. Each micro-batch
    points before their run's cut, the last point per key winning. One shuffle and one
    sort give the history and each price's predecessor in its month;
 4. derives the price moves: inside those months from the predecessors, between months
-   from an index of the first and last priced row per series and month.
+   from an index of the first and last priced row per series and month. Both come from one
+   scan of the rebuilt history, which keeps only the rows that they need.
 
 Every table is derived from the stored points, never from itself. So an epoch that fails
 half-way finds and rebuilds the same months when it is retried. After all files have
@@ -22,13 +23,14 @@ arrived the tables equal the batch load over the whole reply table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.plans.replies import POINT_ORDER, POINT_POSITION, RUN_ORDER, distinct_points, flatten_points, run_cuts, runs_summary
-from pricelake.plans.series import month_edges, moves_from_pairs
+from pricelake.plans.series import is_move, month_edges, moves_from_pairs
 from pricelake.schemas import PRICE_HISTORY, SERIES_KEY
 from pricelake.sources.price_store import MONTH, MonthPartitionedTable, path_exists, write_text
 
@@ -64,10 +66,15 @@ QUARANTINE_SCHEMA = T.StructType(
     [f for f in POINT_SCHEMA.fields if f.name in ("run_id", "batch_no", *POINT_POSITION, "reason")]
 )
 CUT_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("cut", T.LongType())])
-# A stored price with the priced row before it in its series and month.
+# A stored price with the priced row before it in its series and month, and whether it is the
+# first or last priced row there.
 LINKED_SCHEMA = T.StructType(
     PRICE_HISTORY.schema.fields
-    + [T.StructField("prev_date", T.DateType()), T.StructField("prev_price", T.DecimalType(10, 2))]
+    + [
+        T.StructField("prev_date", T.DateType()),
+        T.StructField("prev_price", T.DecimalType(10, 2)),
+        T.StructField("is_edge", T.BooleanType()),
+    ]
 )
 MOVES_SCHEMA = T.StructType(
     [
@@ -219,14 +226,16 @@ class ReplyLoadState:
         points = flatten_points(batch, RUN_ORDER).withColumn(MONTH, F.date_format("snapshot_date", "yyyy-MM"))
         self.points.write(points, epoch)
         added = self.points.read().filter(F.col("epoch") == epoch)
+        read = Observation()
+        added = added.observe(read, F.collect_set(F.when(F.col("reason").isNull(), F.col(MONTH))).alias("months"))
         self.quarantine.write(added.filter("reason IS NOT NULL"), epoch)
-        months = self._changed_months(epoch)
+        # One value per calendar month.
+        months = sorted({*read.get["months"], *self._lost_months(epoch)})
         if months:
             self._rebuild(months)
 
-    def _changed_months(self, epoch: int) -> list[str]:
-        """Months with points of this epoch, or with earlier points that its failed calls cut off."""
-        valid = self.points.read().filter("reason IS NULL")
+    def _lost_months(self, epoch: int) -> list[str]:
+        """Months with points of earlier epochs that failed calls of this one cut off."""
         cuts = self.cuts.read()
         earlier = cuts.filter(F.col("epoch") < epoch).groupBy("run_id").agg(F.min("cut").alias("_before"))
         fallen = (
@@ -235,10 +244,9 @@ class ReplyLoadState:
             .filter("_before IS NULL OR cut < _before")
             .select("run_id", "cut")
         )
-        lost = valid.filter(F.col("epoch") < epoch).join(fallen, "run_id").filter("batch_no >= cut")
-        months = valid.filter(F.col("epoch") == epoch).select(MONTH).unionByName(lost.select(MONTH))
-        # One value per calendar month.
-        return sorted(r[0] for r in months.distinct().collect())
+        earlier_points = self.points.read().filter((F.col("epoch") < epoch) & F.col("reason").isNull())
+        lost = earlier_points.join(fallen, "run_id").filter("batch_no >= cut")
+        return [r[0] for r in lost.select(MONTH).distinct().collect()]
 
     def _before_cut(self, points: DataFrame) -> DataFrame:
         """Points of calls made before their run's first failed call, as far as calls have arrived."""
@@ -255,9 +263,18 @@ class ReplyLoadState:
         loaded = self._before_cut(chosen(valid))
         self.linked.overwrite_months(_linked(chosen(self.base_months.read_with_month()), loaded), months)
 
-        linked = chosen(self.linked.read_with_month())
-        self.edges.overwrite_months(self.edges.arranged(month_edges(linked)), months)
-        inside = moves_from_pairs(linked.filter("prev_date IS NOT NULL AND price IS NOT NULL"), self.threshold)
+        # Few rows of a month are at its edges or sharp moves; on disk, they take no memory from tasks.
+        needed = chosen(self.linked.read_with_month()).filter(F.col("is_edge") | is_move(self.threshold))
+        needed = needed.persist(StorageLevel.DISK_ONLY)
+        try:
+            self._rebuild_moves(needed, months)
+        finally:
+            needed.unpersist()
+
+    def _rebuild_moves(self, needed: DataFrame, months: list[str] | None) -> None:
+        """Derive edges and moves from the rows of ``months`` that are either."""
+        self.edges.overwrite_months(self.edges.arranged(month_edges(needed.filter("is_edge"))), months)
+        inside = moves_from_pairs(needed.filter("prev_date IS NOT NULL AND price IS NOT NULL"), self.threshold)
         by_date = Window.partitionBy(*SERIES_KEY).orderBy("first_date")
         steps = self.edges.read().select(
             *SERIES_KEY,
@@ -288,10 +305,20 @@ def _linked(base: DataFrame, points: DataFrame) -> DataFrame:
     of_key = Window.partitionBy(*series, "snapshot_date").orderBy(*latest_first).rowsBetween(Window.unboundedPreceding, 0)
     ranked = dealt.withColumns({"_nth": F.count(F.lit(1)).over(of_key), "_replaced": F.first("_loaded").over(of_key)})
     won = ranked.filter("_nth = 1 OR NOT _replaced")
-    earlier = Window.partitionBy(*series).orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy(*series).orderBy("snapshot_date")
     priced_row = F.when(F.col("price").isNotNull(), F.struct("snapshot_date", "price"))
-    return won.withColumn("_prev", F.last(priced_row, True).over(earlier)).select(
-        *PRICE_HISTORY.columns, F.col("_prev.snapshot_date").alias("prev_date"), F.col("_prev.price").alias("prev_price"), MONTH
+    near = {
+        "_first": F.first(F.when(F.col("price").isNotNull(), F.col("snapshot_date")), True).over(by_date.rowsBetween(Window.unboundedPreceding, 0)),
+        "_prev": F.last(priced_row, True).over(by_date.rowsBetween(Window.unboundedPreceding, -1)),
+        "_next": F.expr("lead(price) IGNORE NULLS").over(by_date),
+    }
+    at_end = (F.col("snapshot_date") == F.col("_first")) | F.col("_next").isNull()
+    return won.withColumns(near).select(
+        *PRICE_HISTORY.columns,
+        F.col("_prev.snapshot_date").alias("prev_date"),
+        F.col("_prev.price").alias("prev_price"),
+        (F.col("price").isNotNull() & at_end).alias("is_edge"),
+        MONTH,
     )
 
 

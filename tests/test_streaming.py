@@ -133,3 +133,35 @@ def test_failed_call_that_lands_late_takes_back_months_and_moves(spark, monkeypa
     assert found[0] == ({jan: 1, feb: 4, mar: 4}, {(jan, feb)})
     assert found[1] == ({jan: 1, mar: 9}, {(jan, mar)})
     assert parsed == [[1, 3], [1, 3], [2], [2]]  # no body is parsed again for a later batch
+
+
+def test_history_is_scanned_once_for_edges_and_moves(spark, monkeypatch):
+    """Made-up prices: months that begin and end without a price, a single price, a stored row twice."""
+    plans = []
+
+    def noted(step):
+        def run(rows, *args):
+            plans.append(rows._jdf.queryExecution().toString())
+            return step(rows, *args)
+
+        return run
+
+    for name in ("month_edges", "moves_from_pairs"):
+        monkeypatch.setattr(replies_stream, name, noted(getattr(replies_stream, name)))
+    days = {(1, 1): None, (1, 5): 1, (1, 9): 2, (1, 20): None, (2, 3): None, (3, 2): 2, (4, 1): 0, (4, 2): 5, (4, 3): 5, (4, 30): None, (5, 6): 6}
+    rows = [(i, "S", None, dt.date(2025, m, d), None if p is None else Decimal(p)) for (m, d), p in days.items() for i in (1.0, None)]
+    stored = spark.createDataFrame([*rows, rows[2]], PRICE_HISTORY.schema)
+    state = ReplyLoadState(spark, work_dir(spark, "test-one-scan"), stored)
+    state.create()
+    assert _table(state.history.read()) == _table(stored)
+    moves = series.change_events(stored).select(*state.moves.read().columns)
+    assert _table(state.moves.read()) == _table(moves) and moves.count() == 6
+    edges, inside, _ = plans
+    assert "InMemoryRelation" in edges and "InMemoryRelation" in inside
+
+    # A key stored with two prices, on the first and on the last day of a month.
+    twice = [(1.0, "S", None, dt.date(2025, 1, d), Decimal(p)) for d, p in ((1, 5), (1, 3), (2, 4), (3, 2), (3, 9))]
+    state = ReplyLoadState(spark, work_dir(spark, "test-two-prices"), spark.createDataFrame(twice, PRICE_HISTORY.schema))
+    state.create()
+    edge = state.edges.read().first()
+    assert (edge.first_price, edge.last_price) == (3, 2)
